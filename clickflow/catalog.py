@@ -332,3 +332,10 @@ def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return wx.reading_quantiles(_weather(spark, root))
+
+
+def incremental_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The continuous session table maintained folder by folder."""
+    from clickflow.streaming.sessions import incremental_sessions as run
+
+    return run(spark, _clicks(spark, root), fresh_dir(spark, "incremental-sessions"))

@@ -144,3 +144,12 @@ def session_length_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFram
         F.get(F.col("r.p"), 1).alias("p90"),
         F.get(F.col("r.p"), 2).alias("p99"),
     )
+
+
+def session_table_from_events(
+    ev: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """The session table over already projected events
+    (``anonymousId``, ``event_at``, ``messageId``)."""
+    marked = mark_sessions(ev, [VISITOR], EVENT_AT, TIEBREAK, gap_seconds, bucket_seconds)
+    return session_starts(marked, VISITOR, EVENT_AT)
