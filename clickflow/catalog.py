@@ -200,6 +200,10 @@ def cross_folder_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ss.cross_folder_sessions(_clicks(spark, root))
 
 
+def session_event_log(spark: SparkSession, root: str) -> DataFrame:
+    return ss.session_event_log(_clicks(spark, root))
+
+
 def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ss.session_length_quantiles(_clicks(spark, root))
 

@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.time import DAY_MILLIS, batch_calendar, next_batch
-from clickflow.operators.audit import audit_report, label_audit_rows, reconcile, reconcile_batch
+from clickflow.operators.audit import (
+    audit_report,
+    distinct_key_count,
+    label_audit_rows,
+    reconcile,
+    reconcile_batch,
+)
 from clickflow.operators.landing import batch_readiness, is_data_file, landing_inventory
 from clickflow.plans.logs import click_event_log, procedure_log
 from clickflow.plans.sessions import session_table
 from clickflow.schemas import AUDIT_SCHEMA, BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 from clickflow.sources.feeds import read_click_events, read_procedure_events
-from clickflow.sources.storage import read_back, write_batch
+from clickflow.sources.storage import JSON_OPTIONS, read_back, write_batch
 from clickflow.sources.workspace import path_exists, read_text, write_text
 
 AUDIT_COLUMNS = ["batch", "table_name", "side", "metric", "value"]
@@ -70,13 +76,20 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str) -> Dat
             return _empty(spark, _audit_schema())
         log = click_event_log(raw)
         write_batch(log, out_root, LOG_TABLE)
-        sessions = session_table(raw, scope=(BATCH_COLUMN,))
-        write_batch(sessions, out_root, SESSION_TABLE)
-        log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present)
-        ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present)
-        audit = reconcile_batch(raw, log_back, sessions, ses_back, by=[BATCH_COLUMN])
-        audit = audit.select(F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN)
-        write_batch(audit.coalesce(1), out_root, AUDIT_TABLE)
+        # Sessions are written and then counted for the audit; keep them
+        # rather than sessionizing the input twice.
+        sessions = session_table(raw, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(sessions, out_root, SESSION_TABLE)
+            log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present)
+            ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present)
+            audit = reconcile_batch(raw, log_back, sessions, ses_back, by=[BATCH_COLUMN])
+            audit = audit.select(
+                F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN
+            )
+            write_batch(audit.coalesce(1), out_root, AUDIT_TABLE)
+        finally:
+            sessions.unpersist()
         return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present).select(*AUDIT_COLUMNS)
     finally:
         raw.unpersist()
@@ -88,6 +101,26 @@ def daily_click_batch(spark: SparkSession, landing_root: str, out_root: str, bat
     return run_click_batches(spark, read_folders(spark, landing_root, [batch], CLICK_SCHEMA), out_root)
 
 
+def run_daily(
+    spark: SparkSession,
+    files: DataFrame,
+    landing_root: str,
+    out_root: str,
+    batch: str,
+    procedure_root: str | None = None,
+) -> DataFrame:
+    """The whole daily run for one folder: gate it on the landing listing,
+    then run the click job (and the procedure job when its landing area is
+    given). A folder that is not ready is not processed: no rows return.
+    """
+    if not is_ready(files, batch):
+        return _empty(spark, _audit_schema())
+    audit = daily_click_batch(spark, landing_root, out_root, batch)
+    if procedure_root is not None:
+        procedure_batch_job(spark, read_folders(spark, procedure_root, [batch], PROCEDURE_SCHEMA), out_root, batch)
+    return audit
+
+
 def click_log_audit_job(spark: SparkSession, raw: DataFrame, out_root: str, batch: str) -> DataFrame:
     """The event-log job: the log keeping the ``context`` struct, written for
     the batch, read back, with six count-audit rows (zeros for no input)."""
@@ -202,8 +235,6 @@ def log_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFra
     its known schema, and audited in six rows."""
     log = click_event_log(raw, keep_context=True)
     path = f"{out_root.rstrip('/')}/{CONTEXT_LOG_TABLE}"
-    from clickflow.sources.storage import JSON_OPTIONS
-
     log.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
     back = spark.read.options(**JSON_OPTIONS).schema(log.schema).json(path)
     return reconcile(log, back)
@@ -216,8 +247,6 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     write_batch(log, out_root, LOG_TABLE)
     sessions = session_table(raw)
     path = f"{out_root.rstrip('/')}/{SESSION_TABLE}"
-    from clickflow.sources.storage import JSON_OPTIONS
-
     sessions.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
     log_back = read_back(spark, out_root, LOG_TABLE, log.schema)
     ses_back = spark.read.options(**JSON_OPTIONS).schema(sessions.schema).json(path)
@@ -227,8 +256,6 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
 def batch_write_readback(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Store the event log partitioned by folder, read it back with its known
     schema, and count rows and distinct message ids per folder."""
-    from clickflow.operators.audit import distinct_key_count
-
     log = click_event_log(raw)
     write_batch(log, out_root, LOG_TABLE)
     back = read_back(spark, out_root, LOG_TABLE, log.schema)
@@ -238,7 +265,6 @@ def batch_write_readback(spark: SparkSession, raw: DataFrame, out_root: str) ->
 
 
 __all__ = [
-    "PROCEDURE_SCHEMA",
     "audit_check",
     "batch_reconcile",
     "batch_write_readback",
@@ -252,4 +278,5 @@ __all__ = [
     "read_folders",
     "readiness",
     "run_click_batches",
+    "run_daily",
 ]

@@ -17,6 +17,7 @@ from clickflow.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
     DEFAULT_GAP_SECONDS,
     mark_sessions,
+    session_id,
     session_rollup,
     session_starts,
 )
@@ -153,3 +154,18 @@ def session_table_from_events(
     (``anonymousId``, ``event_at``, ``messageId``)."""
     marked = mark_sessions(ev, [VISITOR], EVENT_AT, TIEBREAK, gap_seconds, bucket_seconds)
     return session_starts(marked, VISITOR, EVENT_AT)
+
+
+def session_event_log(raw: DataFrame) -> DataFrame:
+    """Every click event with the id of the session it belongs to (the
+    latest opening at or before it) and whether it opens that session, so
+    per-session funnels and dwell times can join on ``session_id``."""
+    marked = marked_events(raw, extra=(BATCH_COLUMN,))
+    return marked.select(
+        TIEBREAK,
+        VISITOR,
+        EVENT_AT,
+        BATCH_COLUMN,
+        session_id(VISITOR, "session_seq").alias("session_id"),
+        F.col("opens_session"),
+    )

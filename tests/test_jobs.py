@@ -92,3 +92,36 @@ def test_cursor_waits_on_a_missing_folder(spark, tables, workdir):
     ]
     resumed = jobs.daily_cursor_runs(spark, files, f"{workdir}/land", f"{workdir}/out", f"{workdir}/state", first, 1).first()
     assert resumed["batch"] == second
+
+
+def test_daily_run_is_gated(spark, tables, workdir):
+    raw = read_table(spark, tables, "click_events")
+    _land(raw, f"{workdir}/land", BATCH)
+    files = spark.createDataFrame([(BATCH, f"x/{BATCH}/_SUCCESS", 0)], "batch string, path string, length bigint")
+    assert jobs.run_daily(spark, files, f"{workdir}/land", f"{workdir}/out", BATCH).count() == 0
+    files = spark.createDataFrame([(BATCH, f"x/{BATCH}/a.json", 10)], "batch string, path string, length bigint")
+    assert jobs.run_daily(spark, files, f"{workdir}/land", f"{workdir}/out", BATCH).count() == 10
+
+
+def test_stored_audit_reads_only_json_files(spark, tables, workdir):
+    from clickflow.sources.feeds import read_audit
+
+    raw = read_table(spark, tables, "click_events")
+    _land(raw, f"{workdir}/land", BATCH)
+    jobs.daily_click_batch(spark, f"{workdir}/land", f"{workdir}/out", BATCH)
+    stale = f"{workdir}/out/audit/partition_0={BATCH}/part-stale.json.bak"
+    with open(stale, "w") as f:
+        f.write('{"batch": "%s", "table_name": "log", "side": "source", "metric": "row_count", "value": 1}\n' % BATCH)
+    stored = read_audit(spark, f"{workdir}/out/audit")
+    assert stored.count() == 10 and stored.where("value = 1").count() == 0
+
+
+def test_yearly_csv_round_trip(spark, tables, workdir):
+    from clickflow.sources.feeds import read_yearly_csv
+
+    weather = read_table(spark, tables, "weather_readings")
+    weather.write.option("header", True).csv(f"{workdir}/weather/2024")
+    back = read_yearly_csv(spark, f"{workdir}/weather", 2024).select(*weather.columns)
+    assert back.exceptAll(weather).count() == 0 and weather.exceptAll(back).count() == 0
+    inferred = read_yearly_csv(spark, f"{workdir}/weather", 2024, schema=None)
+    assert inferred.count() == weather.count()

@@ -111,3 +111,16 @@ def test_heavy_visitor_is_spread_over_buckets(spark):
     assert marked.agg(F.max("session_seq")).first()[0] == 1
     plan = marked._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_event_session_ids_match_single_window(spark, odd_tables):
+    raw = read_table(spark, odd_tables, "click_events")
+    got = ss.session_event_log(raw).select("messageId", "anonymousId", "event_at", "session_id", "opens_session")
+    e = _single_window(raw)
+    expected = e.select(
+        "messageId", "anonymousId", "event_at",
+        F.concat("anonymousId", F.lit("-"), F.col("seq").cast("string")).alias("session_id"),
+        F.col("opens").alias("opens_session"),
+    )
+    assert got.count() == raw.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
