@@ -57,12 +57,15 @@ def mark_sessions(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
-    tiebreak: str,
+    tiebreak: str | Sequence[str],
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Annotate every event with its session.
 
+    Events are ordered by time, then by the ``tiebreak`` column(s), all
+    ascending with nulls first.
+
     Adds:
       * ``gap_minutes``: minutes between this event's and the previous event's
         whole epoch seconds; null for the first event or a null time.
@@ -82,7 +85,8 @@ def mark_sessions(
         F.when(t.isNull(), F.lit(_NULL_BUCKET)).otherwise(F.floor(secs / F.lit(bucket_seconds))).alias(_B),
     )
     part = [*kn, _B]
-    w = Window.partitionBy(*part).orderBy(t.asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
+    ties = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
+    w = Window.partitionBy(*part).orderBy(t.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties])
     null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
     x = x.withColumn(_RN, F.row_number().over(w)).withColumn(_PREV, F.lag(_S).over(w))
     # Openings decided inside the bucket: every null-time event, and any later

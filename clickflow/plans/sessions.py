@@ -42,10 +42,11 @@ def marked_events(
     extra: Sequence[str] = (),
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    ties: Sequence[str] = (TIEBREAK,),
 ) -> DataFrame:
     """Every click event with its gap, opening flag and session ordinal."""
     ev = session_events(raw, [*scope, *[c for c in extra if c not in scope]])
-    return mark_sessions(ev, [VISITOR, *scope], EVENT_AT, TIEBREAK, gap_seconds, bucket_seconds)
+    return mark_sessions(ev, [VISITOR, *scope], EVENT_AT, list(ties), gap_seconds, bucket_seconds)
 
 
 def session_table(
@@ -159,8 +160,12 @@ def session_table_from_events(
 def session_event_log(raw: DataFrame) -> DataFrame:
     """Every click event with the id of the session it belongs to (the
     latest opening at or before it) and whether it opens that session, so
-    per-session funnels and dwell times can join on ``session_id``."""
-    marked = marked_events(raw, extra=(BATCH_COLUMN,))
+    per-session funnels and dwell times can join on ``session_id``.
+
+    Copies of one event delivered to two folders tie on time and id; the
+    earlier folder's copy is taken as the first, so the result is the same
+    on every run."""
+    marked = marked_events(raw, extra=(BATCH_COLUMN,), ties=(TIEBREAK, BATCH_COLUMN))
     return marked.select(
         TIEBREAK,
         VISITOR,
