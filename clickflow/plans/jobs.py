@@ -29,7 +29,7 @@ from clickflow.plans.sessions import session_table
 from clickflow.schemas import AUDIT_SCHEMA, BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 from clickflow.sources.feeds import read_click_events, read_procedure_events
 from clickflow.sources.storage import JSON_OPTIONS, read_back, write_batch
-from clickflow.sources.workspace import path_exists, read_text, write_text
+from clickflow.sources.workspace import current_state, path_exists, record_state
 
 AUDIT_COLUMNS = ["batch", "table_name", "side", "metric", "value"]
 LOG_TABLE = "log"
@@ -200,7 +200,7 @@ def daily_cursor_runs(
     restarted schedule resumes from the stored cursor.
     """
     cursor_path = f"{state_dir.rstrip('/')}/cursor"
-    cursor = (read_text(spark, cursor_path) or start).strip()
+    cursor = (current_state(spark, cursor_path) or start).strip()
     last = str(int(cursor) + runs * DAY_MILLIS)
     flags = {r["batch"]: bool(r["ready"]) for r in readiness(spark, files, cursor, last).collect()}
     rows = []
@@ -210,7 +210,7 @@ def daily_cursor_runs(
         if ready:
             daily_click_batch(spark, landing_root, out_root, batch)
             cursor = next_batch(batch)
-            write_text(spark, cursor_path, cursor)
+            record_state(spark, cursor_path, cursor)
         rows.append((run, batch, ready, cursor))
     schema = "run int, batch string, ready boolean, cursor_after string"
     return spark.createDataFrame(rows, schema)
@@ -226,7 +226,7 @@ def audit_check(spark: SparkSession, audit_rows: DataFrame, batch: str, state_di
         return report
     rows = report.collect()
     if rows:
-        write_text(spark, f"{state_dir.rstrip('/')}/cursor", next_batch(batch))
+        record_state(spark, f"{state_dir.rstrip('/')}/cursor", next_batch(batch))
     return spark.createDataFrame(rows, report.schema)
 
 

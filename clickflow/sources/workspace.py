@@ -60,27 +60,42 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a cursor or marker) atomically: to a
-    temporary name first, then renamed into place."""
-    p, fs = hadoop_path(spark, path)
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    p, fs = hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def record_state(spark: SparkSession, folder: str, text: str) -> None:
+    """Record a small piece of job state (a cursor, the current version).
+
+    Each record is a new file named by a sequence number, written under a
+    temporary name and renamed into place, so a crash never leaves a
+    half-written record and nothing earlier is removed. The newest complete
+    record is the current state.
+    """
+    names = [n for n in _list_names(spark, folder) if n.isdigit()]
+    seq = max((int(n) for n in names), default=0) + 1
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
+    _, fs = hadoop_path(spark, folder)
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{seq:010d}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{folder}/{seq:010d}")):
+        raise RuntimeError(f"could not record state in {folder}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file, or None when it does not exist."""
-    p, fs = hadoop_path(spark, path)
-    if not fs.exists(p):
+def current_state(spark: SparkSession, folder: str) -> str | None:
+    """The newest record written by ``record_state``, or None."""
+    names = sorted((n for n in _list_names(spark, folder) if n.isdigit()), key=int)
+    if not names:
         return None
+    p, fs = hadoop_path(spark, f"{folder}/{names[-1]}")
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:

@@ -1,9 +1,10 @@
 """Running counts over the click feed read as a stream.
 
-State lives in Spark's state store under each query's checkpoint, and every
-trigger replaces a small result table with the query's complete output, so
-a restarted query resumes from its last committed state without double
-counting.
+State lives in Spark's state store under each query's checkpoint. Every
+trigger writes the query's complete output as a new snapshot keyed by its
+batch id (a replayed batch rewrites only its own snapshot), and readers take
+the newest snapshot, so a restarted query resumes from its last committed
+state without double counting.
 """
 
 from __future__ import annotations
@@ -18,11 +19,17 @@ from clickflow.streaming.ingest import landing_stream
 
 def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={batch_id}")
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot written by a query's triggers."""
+    snaps = spark.read.parquet(path)
+    return snaps.where(F.col("epoch") == snaps.agg(F.max("epoch")).scalar()).drop("epoch")
+
+
 def _run_complete(agg: DataFrame, checkpoint_dir: str, result_dir: str) -> None:
     query = (
         agg.writeStream.outputMode("complete")
@@ -61,8 +68,8 @@ def folder_counts_run(spark: SparkSession, landing_root: str, state_dir: str) ->
 def folder_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current per-folder rows, null ids and distinct ids."""
     state_dir = state_dir.rstrip("/")
-    totals = spark.read.parquet(f"{state_dir}/totals")
-    distinct = spark.read.parquet(f"{state_dir}/distinct")
+    totals = latest_snapshot(spark, f"{state_dir}/totals")
+    distinct = latest_snapshot(spark, f"{state_dir}/distinct")
     j = totals.join(distinct, BATCH_COLUMN, "left")
     return j.select(BATCH_COLUMN, "rows", "null_ids", F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"))
 
@@ -84,5 +91,5 @@ def session_window_run(spark: SparkSession, landing_root: str, state_dir: str, g
 
 def session_window_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Sessions per visitor from the latest complete session snapshot."""
-    s = spark.read.parquet(f"{state_dir.rstrip('/')}/sessions")
+    s = latest_snapshot(spark, f"{state_dir.rstrip('/')}/sessions")
     return s.groupBy("anonymousId").agg(F.count(F.lit(1)).alias("session_count"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.plans.sessions import VISITOR, session_events, session_table_from_events
 from clickflow.schemas import BATCH_COLUMN
-from clickflow.sources.workspace import read_text, write_text
+from clickflow.sources.workspace import current_state, record_state
 
 
 def _state(state_dir: str) -> tuple[str, str, str]:
@@ -28,7 +28,7 @@ def _state(state_dir: str) -> tuple[str, str, str]:
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The latest complete session table, or None before the first run."""
     _, sessions_dir, pointer = _state(state_dir)
-    cur = read_text(spark, pointer)
+    cur = current_state(spark, pointer)
     if not cur:
         return None
     version = cur.split()[0]
@@ -37,14 +37,14 @@ def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def processed_folders(spark: SparkSession, state_dir: str) -> str | None:
     """The last folder the stored state includes."""
-    cur = read_text(spark, _state(state_dir)[2])
+    cur = current_state(spark, _state(state_dir)[2])
     return cur.split()[1] if cur else None
 
 
 def add_folder(spark: SparkSession, folder_rows: DataFrame, folder: str, state_dir: str) -> None:
     """Fold one landing folder's raw click rows into the stored state."""
     events_dir, sessions_dir, pointer = _state(state_dir)
-    cur = read_text(spark, pointer)
+    cur = current_state(spark, pointer)
     version = int(cur.split()[0]) + 1 if cur else 1
     new_ev = session_events(folder_rows).withColumn(BATCH_COLUMN, F.lit(folder))
     (
@@ -62,7 +62,7 @@ def add_folder(spark: SparkSession, folder_rows: DataFrame, folder: str, state_d
         kept = prev.join(visitors, prev["anonymousid"].eqNullSafe(visitors["__v"]), "left_anti")
         rebuilt = kept.unionByName(rebuilt)
     rebuilt.write.mode("overwrite").parquet(f"{sessions_dir}/v={version}")
-    write_text(spark, pointer, f"{version} {folder}")
+    record_state(spark, pointer, f"{version} {folder}")
 
 
 def incremental_sessions(spark: SparkSession, raw: DataFrame, state_dir: str) -> DataFrame:
