@@ -53,55 +53,63 @@ def _key_columns(keys: Sequence[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
-def mark_sessions(
+def bucket_events(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
-    tiebreak: str | Sequence[str],
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Annotate every event with its session.
-
-    Events are ordered by time, then by the ``tiebreak`` column(s), all
-    ascending with nulls first.
-
-    Adds:
-      * ``gap_minutes``: minutes between this event's and the previous event's
-        whole epoch seconds; null for the first event or a null time.
-      * ``opens_session``: whether the event opens a session.
-      * ``session_seq``: ordinal (from 1) of the session the event belongs to,
-        the latest opening at or before it.
-      * ``next_session_start_at``: for an opening event, the time of the
-        visitor's next opening (null for the last); null on other events.
-    """
-    key_cols, kn = _key_columns(keys)
+    """Add the null-safe key columns, whole epoch seconds and the time bucket."""
+    key_cols, _ = _key_columns(keys)
     t = F.col(time_col)
     secs = F.unix_seconds(t)
-    x = df.select(
+    return df.select(
         "*",
         *key_cols,
         secs.alias(_S),
         F.when(t.isNull(), F.lit(_NULL_BUCKET)).otherwise(F.floor(secs / F.lit(bucket_seconds))).alias(_B),
     )
-    part = [*kn, _B]
+
+
+def bucket_key_names(n_keys: int) -> list[str]:
+    """Names of the null-safe key columns and the bucket column."""
+    return [c for i in range(n_keys) for c in (f"{_K}{i}", f"{_KN}{i}")] + [_B]
+
+
+def within_buckets(
+    x: DataFrame,
+    n_keys: int,
+    time_col: str,
+    tiebreak: str | Sequence[str],
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+) -> DataFrame:
+    """Per (key, bucket) window: row number, previous seconds, openings that
+    are decided inside the bucket, their running count, and the next such
+    opening's time. Only one shuffle, on (key, bucket)."""
+    part = bucket_key_names(n_keys)
+    t = F.col(time_col)
     ties = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
     w = Window.partitionBy(*part).orderBy(t.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties])
     null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
     x = x.withColumn(_RN, F.row_number().over(w)).withColumn(_PREV, F.lag(_S).over(w))
     # Openings decided inside the bucket: every null-time event, and any later
     # event more than the gap after its predecessor. The bucket's first event
-    # is settled with the summary below.
+    # is settled with the summary.
     x = x.withColumn(
         _OPEN,
         null_bucket | ((F.col(_RN) > 1) & ((F.col(_S) - F.col(_PREV)) > F.lit(gap_seconds))),
     )
     later = w.rowsBetween(1, Window.unboundedFollowing)
-    x = x.withColumn(
+    return x.withColumn(
         _CNT, F.sum(F.col(_OPEN).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn(_NEXT, F.first(F.when(F.col(_OPEN), t), ignorenulls=True).over(later))
 
-    summary = x.groupBy(*part).agg(
+
+def bucket_summary(x: DataFrame, n_keys: int, time_col: str) -> DataFrame:
+    """One row per (key, bucket): first and last seconds, first time, rows,
+    inside openings and the first inside opening's time."""
+    t = F.col(time_col)
+    return x.groupBy(*bucket_key_names(n_keys)).agg(
         F.min(_S).alias("__sess_first_s"),
         F.max(_S).alias("__sess_last_s"),
         F.min(t).alias("__sess_first_t"),
@@ -109,9 +117,23 @@ def mark_sessions(
         F.sum(F.col(_OPEN).cast("long")).alias("__sess_n_local"),
         F.min(F.when(F.col(_OPEN), t)).alias("__sess_first_local_open_t"),
     )
+
+
+def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Carry state across buckets of one key, in bucket order: whether each
+    bucket's first event opens, the previous bucket's last seconds, the
+    sessions opened before the bucket, and the next opening after it.
+
+    The input has one row per (key, bucket), so this window is small next to
+    the events even for the heaviest key.
+    """
+    kn = bucket_key_names(n_keys)[:-1]
+    null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
     ws = Window.partitionBy(*kn).orderBy(_B)
     prev_b = F.lag(_B).over(ws)
-    summary = summary.withColumn("__sess_prev_b", prev_b).withColumn("__sess_prev_last_s", F.lag("__sess_last_s").over(ws))
+    summary = summary.withColumn("__sess_prev_b", prev_b).withColumn(
+        "__sess_prev_last_s", F.lag("__sess_last_s").over(ws)
+    )
     first_opens = (
         F.when(null_bucket, F.lit(False))
         .when(F.col("__sess_prev_b").isNull() | (F.col("__sess_prev_b") == F.lit(_NULL_BUCKET)), F.lit(True))
@@ -119,8 +141,9 @@ def mark_sessions(
     )
     summary = summary.withColumn("__sess_first_opens", first_opens)
     opened = F.col("__sess_n_local") + F.col("__sess_first_opens").cast("long")
-    summary = summary.select(
-        *part,
+    return summary.select(
+        *kn,
+        _B,
         "__sess_n_rows",
         "__sess_first_opens",
         "__sess_prev_last_s",
@@ -135,7 +158,14 @@ def mark_sessions(
         .alias("__sess_next_bucket_open_t"),
     )
 
-    y = x.join(summary, on=part, how="inner")
+
+def assemble(x: DataFrame, chained: DataFrame, n_keys: int, columns: Sequence[str]) -> DataFrame:
+    """Join events (or just their opening candidates) with the chained
+    bucket state and finish each event's gap, opening flag, ordinal and next
+    opening. ``columns`` are the caller's columns to keep."""
+    part = bucket_key_names(n_keys)
+    y = x.join(chained, on=part, how="inner")
+    null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
     first_row = F.col(_RN) == 1
     opens = F.col(_OPEN) | (first_row & F.col("__sess_first_opens"))
     prev_secs = F.when(first_row, F.col("__sess_prev_last_s")).otherwise(F.col(_PREV))
@@ -143,14 +173,46 @@ def mark_sessions(
         null_bucket,
         F.when(F.col(_RN) == F.col("__sess_n_rows"), F.col("__sess_next_bucket_open_t")),
     ).otherwise(F.coalesce(F.col(_NEXT), F.col("__sess_next_bucket_open_t")))
-    out = y.select(
-        *df.columns,
+    return y.select(
+        *columns,
         ((F.col(_S) - prev_secs) / F.lit(60.0)).alias("gap_minutes"),
         opens.alias("opens_session"),
         (F.col("__sess_offset") + F.col(_CNT) + F.col("__sess_first_opens").cast("long")).alias("session_seq"),
         F.when(opens, next_open).alias("next_session_start_at"),
     )
-    return out
+
+
+def opening_candidates(x: DataFrame) -> DataFrame:
+    """The only events that can open a session: inside openings and each
+    bucket's first event. Enough, with the chained bucket state, to rebuild
+    the session table without the other events."""
+    return x.where(F.col(_OPEN) | (F.col(_RN) == 1))
+
+
+def mark_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    tiebreak: str | Sequence[str],
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Annotate every event with its session.
+
+    Events are ordered by time, then by the ``tiebreak`` column(s), all
+    ascending with nulls first. Adds:
+      * ``gap_minutes``: minutes between this event's and the previous event's
+        whole epoch seconds; null for the first event or a null time.
+      * ``opens_session``: whether the event opens a session.
+      * ``session_seq``: ordinal (from 1) of the session the event belongs to,
+        the latest opening at or before it.
+      * ``next_session_start_at``: for an opening event, the time of the
+        visitor's next opening (null for the last); null on other events.
+    """
+    n = len(keys)
+    x = within_buckets(bucket_events(df, keys, time_col, bucket_seconds), n, time_col, tiebreak, gap_seconds)
+    chained = chain_buckets(bucket_summary(x, n, time_col), n, gap_seconds)
+    return assemble(x, chained, n, df.columns)
 
 
 def session_id(visitor: Column | str, seq: Column | str) -> Column:

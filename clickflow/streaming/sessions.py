@@ -1,82 +1,151 @@
 """The continuous session table, maintained one landing folder at a time.
 
-Each run adds one folder. Its events are appended to a stored event state
-(visitor, time, tie-break; partitioned by folder), and only the visitors
-seen in the new folder have their sessions rebuilt from their full stored
-history; every other visitor's sessions are carried over unchanged. Late
-rows therefore renumber or split earlier sessions exactly as a full
-recomputation would. Each run writes a new version of the session table
-and then records it as current, so a stopped run leaves the last complete
-version in place and the next run resumes after it.
+Sessions are computed per (visitor, time bucket) and chained across a
+visitor's buckets by a small per-bucket summary (see
+``clickflow.operators.sessions``). That split makes the table incremental:
+
+* a run appends the new folder's events to an event state partitioned by
+  bucket day, so later runs can read back just the buckets they touch;
+* only the buckets that received events are re-sorted (old and new events
+  of those buckets together), giving new bucket summaries and the events
+  that can open a session there, stored as a new version of those buckets;
+* for every visitor seen in the folder, the per-bucket summaries are chained
+  again (one row per bucket, cheap even for a crawler) and the visitor's
+  session rows are rebuilt from the stored opening candidates;
+* every other visitor's sessions are carried over unchanged.
+
+So a late row, even one with a clock years off, re-sorts one bucket rather
+than the visitor's whole history, yet the table equals a full recomputation:
+sessions may be renumbered or split exactly as they would be. Every piece of
+state a run writes is keyed by its run number, and the run is recorded as
+current only after all of it is written, so a stopped run is simply redone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.plans.sessions import VISITOR, session_events, session_table_from_events
+from clickflow.operators import sessions as op
+from clickflow.plans.sessions import EVENT_AT, TIEBREAK, VISITOR, session_events, session_table_from_events
 from clickflow.schemas import BATCH_COLUMN
 from clickflow.sources.workspace import current_state, record_state
 
+_DAY = "__sess_day"
+_RUN = "__sess_run"
+_KEYS = op.bucket_key_names(1)
+_K, _KN, _B = _KEYS
+
 
-def _state(state_dir: str) -> tuple[str, str, str]:
+def _paths(state_dir: str) -> dict[str, str]:
     s = state_dir.rstrip("/")
-    return f"{s}/events", f"{s}/sessions", f"{s}/current"
+    return {n: f"{s}/{n}" for n in ("events", "summary", "candidates", "sessions", "current")}
+
+
+def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
 
 
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The latest complete session table, or None before the first run."""
-    _, sessions_dir, pointer = _state(state_dir)
-    cur = current_state(spark, pointer)
+    p = _paths(state_dir)
+    cur = current_state(spark, p["current"])
     if not cur:
         return None
-    version = cur.split()[0]
-    return spark.read.parquet(f"{sessions_dir}/v={version}")
+    return spark.read.parquet(f"{p['sessions']}/v={cur.split()[0]}")
 
 
 def processed_folders(spark: SparkSession, state_dir: str) -> str | None:
     """The last folder the stored state includes."""
-    cur = current_state(spark, _state(state_dir)[2])
+    cur = current_state(spark, _paths(state_dir)["current"])
     return cur.split()[1] if cur else None
 
 
-def add_folder(spark: SparkSession, folder_rows: DataFrame, folder: str, state_dir: str) -> None:
+def _latest(df: DataFrame) -> DataFrame:
+    """Rows of the newest run that wrote each (visitor, bucket)."""
+    newest = F.max(_RUN).over(Window.partitionBy(*_KEYS))
+    return df.withColumn("__sess_newest", newest).where(F.col(_RUN) == F.col("__sess_newest")).drop("__sess_newest")
+
+
+def add_folder(
+    spark: SparkSession,
+    folder_rows: DataFrame,
+    folder: str,
+    state_dir: str,
+    gap_seconds: int = op.DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = op.DEFAULT_BUCKET_SECONDS,
+) -> None:
     """Fold one landing folder's raw click rows into the stored state."""
-    events_dir, sessions_dir, pointer = _state(state_dir)
-    cur = current_state(spark, pointer)
-    version = int(cur.split()[0]) + 1 if cur else 1
-    new_ev = session_events(folder_rows).withColumn(BATCH_COLUMN, F.lit(folder))
-    (
-        new_ev.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(events_dir)
-    )
-    visitors = new_ev.select(F.col(VISITOR).alias("__v")).distinct()
-    history = spark.read.parquet(events_dir).drop(BATCH_COLUMN)
-    touched = history.join(visitors, history[VISITOR].eqNullSafe(visitors["__v"]), "left_semi")
-    rebuilt = session_table_from_events(touched)
+    p = _paths(state_dir)
+    cur = current_state(spark, p["current"])
+    run = int(cur.split()[0]) + 1 if cur else 1
+    per_day = 86_400 // bucket_seconds if 86_400 % bucket_seconds == 0 else 1
+    day = F.when(F.col(_B) == F.lit(op._NULL_BUCKET), F.lit(-1)).otherwise(F.floor(F.col(_B) / F.lit(per_day)))
+
+    # 1. The folder's events join the event state (rerunning a folder
+    #    replaces its own files only).
+    new = op.bucket_events(session_events(folder_rows), [VISITOR], EVENT_AT, bucket_seconds)
+    new = new.withColumn(_DAY, day).withColumn(BATCH_COLUMN, F.lit(folder))
+    _overwrite(new, p["events"], _DAY, BATCH_COLUMN)
+
+    touched = spark.read.parquet(p["events"]).where(F.col(BATCH_COLUMN) == F.lit(folder)).select(*_KEYS, _DAY).distinct()
+    days = sorted(r[0] for r in touched.select(_DAY).distinct().collect())
+    if not days:
+        return
+
+    # 2. Re-sort only the touched buckets, old and new events together.
+    events = spark.read.parquet(p["events"]).where(F.col(_DAY).isin(*days)).drop(BATCH_COLUMN)
+    in_touched = events.join(touched, on=[*_KEYS, _DAY], how="left_semi")
+    x = op.within_buckets(in_touched, 1, EVENT_AT, TIEBREAK, gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = op.bucket_summary(x, 1, EVENT_AT).withColumn(_RUN, F.lit(run))
+        candidates = op.opening_candidates(x).drop(_DAY).withColumn(_RUN, F.lit(run))
+        _overwrite(summary, p["summary"], _RUN)
+        _overwrite(candidates, p["candidates"], _RUN)
+    finally:
+        x.unpersist()
+
+    # 3. Chain the touched visitors' buckets and rebuild their sessions.
+    visitors = touched.select(_K, _KN).distinct()
+    latest = _latest(spark.read.parquet(p["summary"]).join(visitors, on=[_K, _KN], how="left_semi"))
+    chained = op.chain_buckets(latest.drop(_RUN), 1, gap_seconds)
+    cands = spark.read.parquet(p["candidates"]).join(latest.select(*_KEYS, _RUN), on=[*_KEYS, _RUN], how="left_semi")
+    marked = op.assemble(cands, chained, 1, [VISITOR, EVENT_AT, TIEBREAK])
+    rebuilt = op.session_starts(marked, VISITOR, EVENT_AT)
+
+    # 4. Carry every other visitor's sessions over.
     prev = current_sessions(spark, state_dir)
     if prev is not None:
-        kept = prev.join(visitors, prev["anonymousid"].eqNullSafe(visitors["__v"]), "left_anti")
+        seen = visitors.select(F.when(~F.col(_KN), F.col(_K)).alias("__v"))
+        kept = prev.join(seen, prev["anonymousid"].eqNullSafe(seen["__v"]), "left_anti")
         rebuilt = kept.unionByName(rebuilt)
-    rebuilt.write.mode("overwrite").parquet(f"{sessions_dir}/v={version}")
-    record_state(spark, pointer, f"{version} {folder}")
+    rebuilt.write.mode("overwrite").parquet(f"{p['sessions']}/v={run}")
+    record_state(spark, p["current"], f"{run} {folder}")
 
 
-def incremental_sessions(spark: SparkSession, raw: DataFrame, state_dir: str) -> DataFrame:
+def incremental_sessions(
+    spark: SparkSession,
+    raw: DataFrame,
+    state_dir: str,
+    gap_seconds: int = op.DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = op.DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
     """Process the folders of ``raw`` in increasing order, one run each,
     resuming after the last folder already in the state, and return the
     final session table."""
-    folders = sorted(
-        (r[0] for r in raw.select(BATCH_COLUMN).distinct().collect()), key=lambda b: (len(b), b)
-    )
+    folders = sorted((r[0] for r in raw.select(BATCH_COLUMN).distinct().collect()), key=lambda b: (len(b), b))
     done = processed_folders(spark, state_dir)
     for folder in folders:
         if done is not None and (len(folder), folder) <= (len(done), done):
             continue
-        add_folder(spark, raw.where(F.col(BATCH_COLUMN) == F.lit(folder)), folder, state_dir)
+        rows = raw.where(F.col(BATCH_COLUMN) == F.lit(folder))
+        add_folder(spark, rows, folder, state_dir, gap_seconds, bucket_seconds)
     result = current_sessions(spark, state_dir)
     if result is None:
         return session_table_from_events(session_events(raw.limit(0)))
