@@ -213,14 +213,19 @@ def utc_kst_day_mismatch(log: DataFrame) -> DataFrame:
 
 def duplicate_message_ids(raw: DataFrame) -> DataFrame:
     """Message ids delivered more than once, where they landed, and whether
-    all copies agree on every column but the folder."""
+    all copies agree on every column but the folder.
+
+    One aggregation by id: the folder set per id is as small as its copies,
+    so it is collected instead of counted distinct, which would shuffle the
+    whole payload a second time.
+    """
     payload = F.struct(*[F.col(c) for c in raw.columns if c != BATCH_COLUMN])
     agg = (
         raw.where(F.col("messageId").isNotNull())
         .groupBy("messageId")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.countDistinct(BATCH_COLUMN).alias("folders"),
+            F.size(F.collect_set(BATCH_COLUMN)).cast("bigint").alias("folders"),
             F.min(payload).alias("lo"),
             F.max(payload).alias("hi"),
         )
