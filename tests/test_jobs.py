@@ -125,3 +125,72 @@ def test_yearly_csv_round_trip(spark, tables, workdir):
     assert back.exceptAll(weather).count() == 0 and weather.exceptAll(back).count() == 0
     inferred = read_yearly_csv(spark, f"{workdir}/weather", 2024, schema=None)
     assert inferred.count() == weather.count()
+
+
+def test_event_log_audit_job(spark, tables, workdir):
+    from clickflow.schemas import CLICK_SCHEMA
+
+    raw = read_table(spark, tables, "click_events")
+    _land(raw, f"{workdir}/land", BATCH)
+    folder = jobs.read_folders(spark, f"{workdir}/land", [BATCH], CLICK_SCHEMA)
+    rows = jobs.click_log_audit_job(spark, folder, f"{workdir}/out", BATCH).collect()
+    got = {(r["side"], r["metric"]): r["value"] for r in rows}
+    n = raw.where(F.col(BATCH_COLUMN) == BATCH).count()
+    assert len(rows) == 6 and got[("source", "row_count")] == got[("loaded", "row_count")] == n
+    assert got[("source", "distinct_key_count")] == got[("loaded", "distinct_key_count")]
+    empty = jobs.read_folders(spark, f"{workdir}/land", ["1704067200000"], CLICK_SCHEMA)
+    zeros = jobs.click_log_audit_job(spark, empty, f"{workdir}/out", "1704067200000").collect()
+    assert len(zeros) == 6 and all(r["value"] == 0 for r in zeros)
+
+
+def test_backfill_equals_daily_runs(spark, tables, workdir):
+    raw = read_table(spark, tables, "click_events")
+    first, second, third = "1734307200000", "1734393600000", "1734480000000"
+    for b in (first, second, third):
+        _land(raw, f"{workdir}/land", b)
+    files = spark.createDataFrame(
+        [(first, f"x/{first}/a.json", 10), (third, f"x/{third}/a.json", 10), (second, f"x/{second}/_SUCCESS", 0)],
+        "batch string, path string, length bigint",
+    )
+    got = jobs.click_batch_backfill(spark, files, f"{workdir}/land", f"{workdir}/bf", first, third).collect()
+    expected = []
+    for b in (first, third):
+        expected += jobs.daily_click_batch(spark, f"{workdir}/land", f"{workdir}/daily", b).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_audit_check_advances_cursor_only_with_a_report(spark, workdir):
+    from clickflow.sources.workspace import current_state
+
+    lines = [("c/part-0.json", i, "1734393600000", m, 5) for i, m in enumerate(
+        ["DL_pk_count", "distinct_DL_pk_count", "DL_total_row_count", "DW_pk_count", "distinct_DW_pk_count", "DW_total_row_count"])]
+    rows = spark.createDataFrame(lines, "file string, line int, batch string, metric string, value bigint")
+    report = jobs.audit_check(spark, rows, "1734393600000", f"{workdir}/state").collect()
+    assert len(report) == 3 and all(r["next_batch"] == "1734480000000" and r["matches"] for r in report)
+    assert current_state(spark, f"{workdir}/state/cursor") == "1734480000000"
+    assert jobs.audit_check(spark, rows, "1734480000000", f"{workdir}/state").count() == 0
+    assert current_state(spark, f"{workdir}/state/cursor") == "1734480000000"
+
+
+def test_whole_table_reconciliations(spark, tables, workdir):
+    from clickflow.operators.audit import key_counts
+
+    raw = read_table(spark, tables, "click_events")
+    k = key_counts(raw, "messageId").first()
+    six = {(r["side"], r["metric"]): r["value"] for r in jobs.log_reconcile(spark, raw, f"{workdir}/a").collect()}
+    ten = {(r["table_name"], r["side"], r["metric"]): r["value"] for r in jobs.batch_reconcile(spark, raw, f"{workdir}/b").collect()}
+    for side in ("source", "loaded"):
+        assert six[(side, "row_count")] == six[(side, "key_count")] == k["row_count"]
+        assert six[(side, "distinct_key_count")] == k["distinct_key_count"]
+        assert ten[("log", side, "distinct_key_count")] == k["distinct_key_count"]
+    assert ten[("log_session", "source", "row_count")] == ten[("log_session", "loaded", "row_count")] > 0
+    assert len(ten) == 10
+
+
+def test_weather_job_lines(spark, tables):
+    from clickflow import catalog
+
+    job = {r["measure"]: r for r in catalog.weather_extremes_job(spark, tables).collect()}
+    lines = {r["measure"]: r["line"] for r in catalog.extreme_descriptions(spark, tables).collect()}
+    n = read_table(spark, tables, "weather_readings").count()
+    assert set(job) == set(lines) and all(job[m]["line"] == lines[m] and job[m]["reading_count"] == n for m in job)
