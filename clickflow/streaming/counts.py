@@ -74,10 +74,16 @@ def folder_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return j.select(BATCH_COLUMN, "rows", "null_ids", F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"))
 
 
-def session_window_run(spark: SparkSession, landing_root: str, state_dir: str, gap: str = "30 minutes") -> None:
+def session_window_run(spark: SparkSession, landing_root: str, state_dir: str, gap_seconds: int = 1800) -> None:
     """One run of the streaming session counter: gap-based session windows
     per visitor, kept in the state store with no watermark, so late events
-    still merge into (or split) the right sessions."""
+    still merge into (or split) the right sessions.
+
+    A session splits where the gap to the previous event is ``gap_seconds``
+    or more at full precision. Spark merges two events exactly one window
+    gap apart, so the window gap is one microsecond shorter.
+    """
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     state_dir = state_dir.rstrip("/")
     raw = landing_stream(spark, landing_root, CLICK_SCHEMA)
     ev = raw.select("anonymousId", parse_instant("timestamp").alias("event_at")).where(

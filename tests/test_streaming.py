@@ -69,10 +69,18 @@ def test_streaming_counters_match_batch(spark, tables, workdir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     from clickflow.functions.time import parse_instant
 
+    from pyspark.sql import Window
+
     ev = raw.select("anonymousId", parse_instant("timestamp").alias("t")).where("anonymousId is not null and t is not null")
-    batch_sw = ev.groupBy("anonymousId", F.session_window("t", "30 minutes")).count().groupBy("anonymousId").count()
+    us = F.unix_micros("t")
+    gap = us - F.lag(us).over(Window.partitionBy("anonymousId").orderBy("t"))
+    by_rule = (
+        ev.withColumn("gap", gap)
+        .groupBy("anonymousId")
+        .agg(F.count_if(F.col("gap").isNull() | (F.col("gap") >= 1_800_000_000)).alias("session_count"))
+    )
     sw = counts.session_window_result(spark, f"{workdir}/sw")
-    assert sorted(map(tuple, sw.collect())) == sorted(map(tuple, batch_sw.collect()))
+    assert sorted(map(tuple, sw.collect())) == sorted(map(tuple, by_rule.collect()))
 
 
 def test_incremental_sessions_equal_full_recompute(spark, tables, workdir):
