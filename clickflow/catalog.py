@@ -8,7 +8,7 @@ keep their outputs in a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators import audit as audit_ops
@@ -23,6 +23,7 @@ from clickflow.plans.logs import click_event_log, procedure_log as _procedure_lo
 from clickflow.schemas import BATCH_COLUMN
 from clickflow.sources.feeds import read_table
 from clickflow.sources.workspace import fresh_dir
+from clickflow.streaming import sessions as folder_sessions
 
 # The span of daily folders the scheduled reports cover by default.
 FIRST_BATCH = "1734307200000"
@@ -149,8 +150,6 @@ def approx_distinct_message_ids(spark: SparkSession, root: str) -> DataFrame:
 def week_label_clashes(spark: SparkSession, root: str) -> DataFrame:
     """Week labels that name two different weeks, and weeks with two labels,
     in the click log (Sunday weeks) and the procedure log (Monday weeks)."""
-    from pyspark.sql import Window
-
     click = click_event_log(_clicks(spark, root)).select(
         F.lit("click").alias("log"), F.col("ywd").cast("date").alias("week_start"), "yw"
     )
@@ -340,6 +339,4 @@ def approx_reading_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The continuous session table maintained folder by folder."""
-    from clickflow.streaming.sessions import incremental_sessions as run
-
-    return run(spark, _clicks(spark, root), fresh_dir(spark, "incremental-sessions"))
+    return folder_sessions.incremental_sessions(spark, _clicks(spark, root), fresh_dir(spark, "incremental-sessions"))
