@@ -268,6 +268,11 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
     return audit_ops.audit_report(audit_ops.label_audit_rows(read_table(spark, root, "audit_rows")))
 
 
+def audit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Audit outcome per batch over time, with a running count of failures."""
+    return audit_ops.audit_history(audit_report(spark, root))
+
+
 def audit_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return audit_report(spark, root).where(~F.col("matches")).drop("matches")
 

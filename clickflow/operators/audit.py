@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SOURCE = "source"
@@ -124,8 +124,6 @@ def label_audit_rows(rows: DataFrame, suffix: str = ".json") -> DataFrame:
     skipped). Six-label lines map by name; ten-label lines by their position
     within the batch, in file then line order.
     """
-    from pyspark.sql import Window
-
     rows = rows.where(F.col("file").endswith(suffix))
     six = F.create_map(
         *[x for label, dest in SIX_LABELS.items() for x in (F.lit(label), F.array(*map(F.lit, dest)))]
@@ -163,3 +161,25 @@ def audit_report(labelled: DataFrame) -> DataFrame:
         (F.col("source") - F.col("loaded")).alias("difference"),
         F.coalesce(F.col("source") == F.col("loaded"), F.lit(False)).alias("matches"),
     )
+
+
+def audit_history(report: DataFrame) -> DataFrame:
+    """Per batch, in folder order: metrics compared, metrics that do not
+    match, whether the batch passed, and how many batches failed so far.
+
+    The running count is a window over one row per batch (one per day), so
+    it stays small however large the audited tables are.
+    """
+    per_batch = report.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("metrics"),
+        F.count_if(~F.col("matches")).alias("mismatches"),
+    )
+    passed = F.col("mismatches") == 0
+    order = Window.orderBy(F.length("batch"), "batch").rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.select(
+        "batch",
+        "metrics",
+        "mismatches",
+        passed.alias("passed"),
+        F.sum((~passed).cast("long")).over(order).alias("failed_so_far"),
+    )
