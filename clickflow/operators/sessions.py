@@ -27,7 +27,7 @@ DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 3600
 
 # Bucket of events whose time is null; sorts before every real bucket.
-_NULL_BUCKET = -(2**62)
+NULL_BUCKET = -(2**62)
 
 # Helper column names (dropped from the result).
 _K = "__sess_key"
@@ -67,7 +67,7 @@ def bucket_events(
         "*",
         *key_cols,
         secs.alias(_S),
-        F.when(t.isNull(), F.lit(_NULL_BUCKET)).otherwise(F.floor(secs / F.lit(bucket_seconds))).alias(_B),
+        F.when(t.isNull(), F.lit(NULL_BUCKET)).otherwise(F.floor(secs / F.lit(bucket_seconds))).alias(_B),
     )
 
 
@@ -90,7 +90,7 @@ def within_buckets(
     t = F.col(time_col)
     ties = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
     w = Window.partitionBy(*part).orderBy(t.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties])
-    null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
+    null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
     x = x.withColumn(_RN, F.row_number().over(w)).withColumn(_PREV, F.lag(_S).over(w))
     # Openings decided inside the bucket: every null-time event, and any later
     # event more than the gap after its predecessor. The bucket's first event
@@ -128,7 +128,7 @@ def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GA
     the events even for the heaviest key.
     """
     kn = bucket_key_names(n_keys)[:-1]
-    null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
+    null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
     ws = Window.partitionBy(*kn).orderBy(_B)
     prev_b = F.lag(_B).over(ws)
     summary = summary.withColumn("__sess_prev_b", prev_b).withColumn(
@@ -136,7 +136,7 @@ def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GA
     )
     first_opens = (
         F.when(null_bucket, F.lit(False))
-        .when(F.col("__sess_prev_b").isNull() | (F.col("__sess_prev_b") == F.lit(_NULL_BUCKET)), F.lit(True))
+        .when(F.col("__sess_prev_b").isNull() | (F.col("__sess_prev_b") == F.lit(NULL_BUCKET)), F.lit(True))
         .otherwise((F.col("__sess_first_s") - F.col("__sess_prev_last_s")) > F.lit(gap_seconds))
     )
     summary = summary.withColumn("__sess_first_opens", first_opens)
@@ -165,7 +165,7 @@ def assemble(x: DataFrame, chained: DataFrame, n_keys: int, columns: Sequence[st
     opening. ``columns`` are the caller's columns to keep."""
     part = bucket_key_names(n_keys)
     y = x.join(chained, on=part, how="inner")
-    null_bucket = F.col(_B) == F.lit(_NULL_BUCKET)
+    null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
     first_row = F.col(_RN) == 1
     opens = F.col(_OPEN) | (first_row & F.col("__sess_first_opens"))
     prev_secs = F.when(first_row, F.col("__sess_prev_last_s")).otherwise(F.col(_PREV))

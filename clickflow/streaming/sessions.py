@@ -86,7 +86,7 @@ def add_folder(
     cur = current_state(spark, p["current"])
     run = int(cur.split()[0]) + 1 if cur else 1
     per_day = 86_400 // bucket_seconds if 86_400 % bucket_seconds == 0 else 1
-    day = F.when(F.col(_B) == F.lit(op._NULL_BUCKET), F.lit(-1)).otherwise(F.floor(F.col(_B) / F.lit(per_day)))
+    day = F.when(F.col(_B) == F.lit(op.NULL_BUCKET), F.lit(-1)).otherwise(F.floor(F.col(_B) / F.lit(per_day)))
 
     # 1. The folder's events join the event state (rerunning a folder
     #    replaces its own files only).
