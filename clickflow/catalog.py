@@ -234,6 +234,10 @@ def integration_session_counts(spark: SparkSession, root: str) -> DataFrame:
     return pr.integration_session_counts(_procedure_log(_procedures(spark, root)))
 
 
+def integration_session_paths(spark: SparkSession, root: str) -> DataFrame:
+    return pr.integration_session_paths(_procedure_log(_procedures(spark, root)))
+
+
 def procedure_key_counts(spark: SparkSession, root: str) -> DataFrame:
     return pr.procedure_key_counts(_procedures(spark, root))
 

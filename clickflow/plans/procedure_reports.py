@@ -101,3 +101,28 @@ def integration_session_counts(log: DataFrame) -> DataFrame:
 def procedure_key_counts(raw: DataFrame) -> DataFrame:
     """Rows, key count and distinct keys of the raw procedure feed."""
     return key_counts(raw, "messageId")
+
+
+def integration_session_paths(log: DataFrame) -> DataFrame:
+    """Per analytics-integration session: where it entered (the page path of
+    its earliest timed event that has one, ties by message id), how many page
+    views, searches, promotion views and clicks it held, and its first and
+    last time (Korean wall time). One aggregation per session id."""
+    has_entry = F.col("context_page_path").isNotNull() & F.col("timestamp").isNotNull()
+    entry = F.min_by(
+        F.when(has_entry, F.col("context_page_path")),
+        F.when(has_entry, F.struct(F.col("timestamp"), F.col("messageId"))),
+    )
+    return (
+        log.where(F.col("integrations_session_id").isNotNull())
+        .groupBy("integrations_session_id")
+        .agg(
+            entry.alias("entry_path"),
+            F.count_if(F.col("type") == "page").alias("page_views"),
+            F.count_if(F.col("event") == "Products Searched").alias("searches"),
+            F.count_if(F.col("event") == PROMOTION_VIEWED).alias("promotion_views"),
+            F.count_if(F.col("event") == PROMOTION_CLICKED).alias("promotion_clicks"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+        )
+    )
