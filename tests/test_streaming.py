@@ -90,3 +90,28 @@ def test_incremental_sessions_equal_full_recompute(spark, tables, workdir):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     again = incremental_sessions(spark, raw, f"{workdir}/state")
     assert again.count() == expected.count()
+
+
+def test_incremental_sessions_survive_a_failed_run(spark, tables, workdir, monkeypatch):
+    import clickflow.streaming.sessions as inc
+
+    raw = read_table(spark, tables, "click_events").where(F.col(BATCH_COLUMN).isin(*FOLDERS))
+    real = inc.record_state
+    calls = {"n": 0}
+
+    def failing(spark_, folder, text):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped before the second run was recorded")
+        real(spark_, folder, text)
+
+    monkeypatch.setattr(inc, "record_state", failing)
+    try:
+        incremental_sessions(spark, raw, f"{workdir}/state")
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(inc, "record_state", real)
+    assert inc.processed_folders(spark, f"{workdir}/state") == FOLDERS[0]
+    got = incremental_sessions(spark, raw, f"{workdir}/state")
+    expected = session_table(raw)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
