@@ -260,7 +260,12 @@ def landing_vs_loaded(spark: SparkSession, root: str) -> DataFrame:
     j = ready.join(rows, "batch", "left")
     n = F.coalesce(F.col("click_rows"), F.lit(0)).cast("bigint")
     return j.select(
-        "batch", "ready", "file_count", "total_kb", n.alias("click_rows"), (F.col("ready") == (n > 0)).alias("consistent")
+        "batch",
+        "ready",
+        "file_count",
+        "total_kb",
+        n.alias("click_rows"),
+        (F.col("ready") == (n > 0)).alias("consistent"),
     )
 
 

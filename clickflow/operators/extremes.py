@@ -76,7 +76,8 @@ def extremes_by(
     over (-value, keep...), which aggregates map-side before the shuffle.
     """
     extra = [g for g in group if g not in keep]
-    long = long_readings(df.select(*keep, *extra, *measures), measures, [*keep, *extra]).where(is_valid("value", sentinels))
+    long = long_readings(df.select(*keep, *extra, *measures), measures, [*keep, *extra])
+    long = long.where(is_valid("value", sentinels))
     order = F.struct(
         (-F.col("value")).alias("v"),
         *[F.struct(F.col(k).isNotNull().alias("n"), F.col(k).alias("x")).alias(k) for k in keep],

@@ -251,6 +251,7 @@ def session_rollup(marked: DataFrame, visitor: str, time_col: str, extra: Sequen
             *extra,
         )
     )
+    done = {visitor, "session_seq", "session_start_at", "last_event_at", "event_count"}
     return agg.select(
         session_id(visitor, "session_seq").alias("session_id"),
         F.col(visitor).alias("anonymousid"),
@@ -260,5 +261,5 @@ def session_rollup(marked: DataFrame, visitor: str, time_col: str, extra: Sequen
         (
             (F.unix_micros("last_event_at") - F.unix_micros("session_start_at")) / F.lit(1_000_000.0)
         ).alias("duration_seconds"),
-        *[c for c in agg.columns if c not in {visitor, "session_seq", "session_start_at", "last_event_at", "event_count"}],
+        *[c for c in agg.columns if c not in done],
     )

@@ -62,12 +62,13 @@ def _audit_schema() -> T.StructType:
     return T.StructType([*AUDIT_SCHEMA.fields])
 
 
-def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
+def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: str = "json") -> DataFrame:
     """The daily click job over the folders present in ``raw``.
 
     Writes the event log and the per-folder session table, reads both back
     with their known schemas, and stores ten count-audit rows per folder.
     Returns the stored audit rows; a folder with no rows writes nothing.
+    Tables are stored as JSON lines unless ``fmt`` names another format.
     """
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -75,30 +76,32 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str) -> Dat
         if not present:
             return _empty(spark, _audit_schema())
         log = click_event_log(raw)
-        write_batch(log, out_root, LOG_TABLE)
+        write_batch(log, out_root, LOG_TABLE, fmt=fmt)
         # Sessions are written and then counted for the audit; keep them
         # rather than sessionizing the input twice.
         sessions = session_table(raw, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(sessions, out_root, SESSION_TABLE)
-            log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present)
-            ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present)
+            write_batch(sessions, out_root, SESSION_TABLE, fmt=fmt)
+            log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present, fmt=fmt)
+            ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
             audit = reconcile_batch(raw, log_back, sessions, ses_back, by=[BATCH_COLUMN])
             audit = audit.select(
                 F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN
             )
-            write_batch(audit.coalesce(1), out_root, AUDIT_TABLE)
+            write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt=fmt)
         finally:
             sessions.unpersist()
-        return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present).select(*AUDIT_COLUMNS)
+        return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present, fmt=fmt).select(*AUDIT_COLUMNS)
     finally:
         raw.unpersist()
 
 
-def daily_click_batch(spark: SparkSession, landing_root: str, out_root: str, batch: str) -> DataFrame:
+def daily_click_batch(
+    spark: SparkSession, landing_root: str, out_root: str, batch: str, fmt: str = "json"
+) -> DataFrame:
     """One day's click job: read the folder with the fixed click schema, then
     ``run_click_batches``."""
-    return run_click_batches(spark, read_folders(spark, landing_root, [batch], CLICK_SCHEMA), out_root)
+    return run_click_batches(spark, read_folders(spark, landing_root, [batch], CLICK_SCHEMA), out_root, fmt)
 
 
 def run_daily(
@@ -121,31 +124,36 @@ def run_daily(
     return audit
 
 
-def click_log_audit_job(spark: SparkSession, raw: DataFrame, out_root: str, batch: str) -> DataFrame:
+def click_log_audit_job(
+    spark: SparkSession, raw: DataFrame, out_root: str, batch: str, fmt: str = "json"
+) -> DataFrame:
     """The event-log job: the log keeping the ``context`` struct, written for
     the batch, read back, with six count-audit rows (zeros for no input)."""
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         log = click_event_log(raw, keep_context=True).withColumn(BATCH_COLUMN, F.lit(batch))
-        write_batch(log, out_root, CONTEXT_LOG_TABLE)
-        back = read_back(spark, out_root, CONTEXT_LOG_TABLE, log.schema, [batch])
+        write_batch(log, out_root, CONTEXT_LOG_TABLE, fmt=fmt)
+        back = read_back(spark, out_root, CONTEXT_LOG_TABLE, log.schema, [batch], fmt=fmt)
         audit = reconcile(log, back).select(
             F.lit(batch).alias("batch"), "table_name", "side", "metric", "value", F.lit(batch).alias(BATCH_COLUMN)
         )
-        write_batch(audit.coalesce(1), out_root, CONTEXT_AUDIT_TABLE)
-        return read_back(spark, out_root, CONTEXT_AUDIT_TABLE, _audit_schema(), [batch]).select(*AUDIT_COLUMNS)
+        write_batch(audit.coalesce(1), out_root, CONTEXT_AUDIT_TABLE, fmt=fmt)
+        stored = read_back(spark, out_root, CONTEXT_AUDIT_TABLE, _audit_schema(), [batch], fmt=fmt)
+        return stored.select(*AUDIT_COLUMNS)
     finally:
         raw.unpersist()
 
 
-def procedure_batch_job(spark: SparkSession, raw: DataFrame, out_root: str, batch: str) -> DataFrame:
+def procedure_batch_job(
+    spark: SparkSession, raw: DataFrame, out_root: str, batch: str, fmt: str = "json"
+) -> DataFrame:
     """The second-feed job: the folder's procedure log, stored under the
     batch. No input rows: nothing is written and no rows return."""
     log = procedure_log(raw, batch=batch)
     if raw.isEmpty():
         return _empty(spark, log.schema)
-    write_batch(log, out_root, PROCEDURE_TABLE)
-    return read_back(spark, out_root, PROCEDURE_TABLE, log.schema, [batch])
+    write_batch(log, out_root, PROCEDURE_TABLE, fmt=fmt)
+    return read_back(spark, out_root, PROCEDURE_TABLE, log.schema, [batch], fmt=fmt)
 
 
 def landing_gate(files: DataFrame, batch: str) -> DataFrame:
@@ -253,12 +261,12 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     return reconcile_batch(raw, log_back, sessions, ses_back)
 
 
-def batch_write_readback(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
+def batch_write_readback(spark: SparkSession, raw: DataFrame, out_root: str, fmt: str = "json") -> DataFrame:
     """Store the event log partitioned by folder, read it back with its known
     schema, and count rows and distinct message ids per folder."""
     log = click_event_log(raw)
-    write_batch(log, out_root, LOG_TABLE)
-    back = read_back(spark, out_root, LOG_TABLE, log.schema)
+    write_batch(log, out_root, LOG_TABLE, fmt=fmt)
+    back = read_back(spark, out_root, LOG_TABLE, log.schema, fmt=fmt)
     return back.groupBy(BATCH_COLUMN).agg(
         F.count(F.lit(1)).alias("row_count"), distinct_key_count("messageId").alias("distinct_message_ids")
     )

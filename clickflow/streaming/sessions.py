@@ -94,7 +94,8 @@ def add_folder(
     new = new.withColumn(_DAY, day).withColumn(BATCH_COLUMN, F.lit(folder))
     _overwrite(new, p["events"], _DAY, BATCH_COLUMN)
 
-    touched = spark.read.parquet(p["events"]).where(F.col(BATCH_COLUMN) == F.lit(folder)).select(*_KEYS, _DAY).distinct()
+    stored = spark.read.parquet(p["events"])
+    touched = stored.where(F.col(BATCH_COLUMN) == F.lit(folder)).select(*_KEYS, _DAY).distinct()
     days = sorted(r[0] for r in touched.select(_DAY).distinct().collect())
     if not days:
         return

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans import jobs
@@ -57,11 +58,12 @@ def test_daily_job_audits_equal_sides(spark, tables, workdir):
     assert jobs.daily_click_batch(spark, f"{workdir}/land", f"{workdir}/out", "1704067200000").count() == 0
 
 
-def test_written_log_reads_back_exactly(spark, tables, workdir):
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_written_log_reads_back_exactly(spark, tables, workdir, fmt):
     raw = read_table(spark, tables, "click_events")
     log = click_event_log(raw)
-    write_batch(log, workdir, "log")
-    back = read_back(spark, workdir, "log", log.schema).select(*log.columns)
+    write_batch(log, workdir, "log", fmt=fmt)
+    back = read_back(spark, workdir, "log", log.schema, fmt=fmt).select(*log.columns)
     assert dict(back.dtypes)[BATCH_COLUMN] == "string"
     assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
 
