@@ -115,3 +115,34 @@ def test_incremental_sessions_survive_a_failed_run(spark, tables, workdir, monke
     got = incremental_sessions(spark, raw, f"{workdir}/state")
     expected = session_table(raw)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_ingest_resumes_after_a_stop(spark, tables, workdir):
+    """A query stopped after its first micro-batch leaves a checkpoint from
+    which the next run finishes the rest, each row landing once."""
+    import time
+
+    raw = read_table(spark, tables, "click_events").where(F.col(BATCH_COLUMN).isin(*FOLDERS))
+    land, out, ck = f"{workdir}/land", f"{workdir}/log", f"{workdir}/ck"
+    for i, b in enumerate(FOLDERS):
+        _land(raw, land, b, f"p{i}")
+    schema, transform = ingest.FEEDS["click"]
+    stream = transform(ingest.landing_stream(spark, land, schema, max_files_per_trigger=1))
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", ck)
+        .partitionBy(BATCH_COLUMN)
+        .trigger(processingTime="2 seconds")
+        .start(out)
+    )
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["numInputRows"] == 0) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    partial = ingest.ingested_log(spark, out).count()
+    assert 0 < partial <= raw.count()
+    ingest.ingest_new_files(spark, land, out, ck)
+    got = ingest.ingested_log(spark, out)
+    expected = click_event_log(raw)
+    got = got.select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
