@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 3600
@@ -59,15 +60,22 @@ def bucket_events(
     time_col: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add the null-safe key columns, whole epoch seconds and the time bucket."""
+    """Add the null-safe key columns, whole epoch seconds and the time bucket.
+
+    Text keys are carried only as their null-safe form and restored by
+    ``assemble``, so every branch of the plan reads the same columns.
+    """
     key_cols, _ = _key_columns(keys)
+    text_keys = {k for k in keys if isinstance(df.schema[k].dataType, T.StringType)}
     t = F.col(time_col)
     secs = F.unix_seconds(t)
     return df.select(
-        "*",
+        *[F.col(f"`{c}`") for c in df.columns if c not in text_keys],
         *key_cols,
         secs.alias(_S),
-        F.when(t.isNull(), F.lit(NULL_BUCKET)).otherwise(F.floor(secs / F.lit(bucket_seconds))).alias(_B),
+        # Never null, so the optimizer infers no null filter on the join key
+        # for one branch only, and both branches share one shuffle.
+        F.coalesce(F.floor(secs / F.lit(bucket_seconds)), F.lit(NULL_BUCKET)).alias(_B),
     )
 
 
@@ -89,7 +97,17 @@ def within_buckets(
     part = bucket_key_names(n_keys)
     t = F.col(time_col)
     ties = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
-    w = Window.partitionBy(*part).orderBy(t.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties])
+    # Columns carried along break any remaining ties: the order is then the
+    # same on every run, and every branch needs them, so one shuffle serves all.
+    rest = [
+        f.name
+        for f in x.schema.fields
+        if not f.name.startswith("__sess_")
+        and f.name not in (time_col, *ties)
+        and not isinstance(f.dataType, T.MapType)
+    ]
+    order = [t.asc_nulls_first(), *[F.col(f"`{c}`").asc_nulls_first() for c in [*ties, *rest]]]
+    w = Window.partitionBy(*part).orderBy(*order)
     null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
     x = x.withColumn(_RN, F.row_number().over(w)).withColumn(_PREV, F.lag(_S).over(w))
     # Openings decided inside the bucket: every null-time event, and any later
@@ -159,11 +177,12 @@ def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GA
     )
 
 
-def assemble(x: DataFrame, chained: DataFrame, n_keys: int, columns: Sequence[str]) -> DataFrame:
+def assemble(x: DataFrame, chained: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Join events (or just their opening candidates) with the chained
     bucket state and finish each event's gap, opening flag, ordinal and next
-    opening. ``columns`` are the caller's columns to keep."""
-    part = bucket_key_names(n_keys)
+    opening. ``columns`` are the caller's columns to keep; text keys are
+    restored from their null-safe form."""
+    part = bucket_key_names(len(keys))
     y = x.join(chained, on=part, how="inner")
     null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
     first_row = F.col(_RN) == 1
@@ -173,8 +192,13 @@ def assemble(x: DataFrame, chained: DataFrame, n_keys: int, columns: Sequence[st
         null_bucket,
         F.when(F.col(_RN) == F.col("__sess_n_rows"), F.col("__sess_next_bucket_open_t")),
     ).otherwise(F.coalesce(F.col(_NEXT), F.col("__sess_next_bucket_open_t")))
+    restored = {
+        k: F.when(F.col(f"{_KN}{i}"), F.lit(None).cast("string")).otherwise(F.col(f"{_K}{i}")).alias(k)
+        for i, k in enumerate(keys)
+        if k not in x.columns
+    }
     return y.select(
-        *columns,
+        *[restored.get(c, F.col(f"`{c}`")) for c in columns],
         ((F.col(_S) - prev_secs) / F.lit(60.0)).alias("gap_minutes"),
         opens.alias("opens_session"),
         (F.col("__sess_offset") + F.col(_CNT) + F.col("__sess_first_opens").cast("long")).alias("session_seq"),
@@ -199,8 +223,8 @@ def mark_sessions(
 ) -> DataFrame:
     """Annotate every event with its session.
 
-    Events are ordered by time, then by the ``tiebreak`` column(s), all
-    ascending with nulls first. Adds:
+    Events are ordered by time, then by the ``tiebreak`` column(s), then by
+    the other carried columns, all ascending with nulls first. Adds:
       * ``gap_minutes``: minutes between this event's and the previous event's
         whole epoch seconds; null for the first event or a null time.
       * ``opens_session``: whether the event opens a session.
@@ -212,7 +236,7 @@ def mark_sessions(
     n = len(keys)
     x = within_buckets(bucket_events(df, keys, time_col, bucket_seconds), n, time_col, tiebreak, gap_seconds)
     chained = chain_buckets(bucket_summary(x, n, time_col), n, gap_seconds)
-    return assemble(x, chained, n, df.columns)
+    return assemble(x, chained, keys, df.columns)
 
 
 def session_id(visitor: Column | str, seq: Column | str) -> Column:

@@ -117,7 +117,7 @@ def add_folder(
     latest = _latest(spark.read.parquet(p["summary"]).join(visitors, on=[_K, _KN], how="left_semi"))
     chained = op.chain_buckets(latest.drop(_RUN), 1, gap_seconds)
     cands = spark.read.parquet(p["candidates"]).join(latest.select(*_KEYS, _RUN), on=[*_KEYS, _RUN], how="left_semi")
-    marked = op.assemble(cands, chained, 1, [VISITOR, EVENT_AT, TIEBREAK])
+    marked = op.assemble(cands, chained, [VISITOR], [VISITOR, EVENT_AT, TIEBREAK])
     rebuilt = op.session_starts(marked, VISITOR, EVENT_AT)
 
     # 4. Carry every other visitor's sessions over.
