@@ -49,6 +49,13 @@ def marked_events(
     return mark_sessions(ev, [VISITOR, *scope], EVENT_AT, list(ties), gap_seconds, bucket_seconds)
 
 
+def _known_visitors(raw: DataFrame) -> DataFrame:
+    """Rows of non-null visitors. Sessions are per visitor, so dropping the
+    null visitor first changes no other visitor's sessions, and filtering
+    before sessionizing keeps the plan's branches identical."""
+    return raw.where(F.col(VISITOR).isNotNull())
+
+
 def session_table(
     raw: DataFrame,
     scope: Sequence[str] = (),
@@ -80,14 +87,13 @@ def sessions_by_folder(raw: DataFrame) -> DataFrame:
 def session_summary(raw: DataFrame) -> DataFrame:
     """Per session of a known visitor: start, last event time, event count
     and duration in seconds."""
-    return session_rollup(marked_events(raw), VISITOR, EVENT_AT)
+    return session_rollup(marked_events(_known_visitors(raw)), VISITOR, EVENT_AT)
 
 
 def visitor_session_counts(raw: DataFrame) -> DataFrame:
     """Per non-null visitor: sessions, events, first and last event time."""
     return (
-        marked_events(raw)
-        .where(F.col(VISITOR).isNotNull())
+        marked_events(_known_visitors(raw))
         .groupBy(VISITOR)
         .agg(
             F.sum(F.col("opens_session").cast("long")).alias("sessions"),
@@ -111,7 +117,7 @@ def cross_folder_sessions(raw: DataFrame) -> DataFrame:
     """Sessions whose events arrived in more than one landing folder; a
     per-folder job splits each of them."""
     folder_num = F.col(BATCH_COLUMN).try_cast("decimal(38,0)")
-    marked = marked_events(raw, extra=(BATCH_COLUMN,)).where(F.col(VISITOR).isNotNull())
+    marked = marked_events(_known_visitors(raw), extra=(BATCH_COLUMN,))
     per_session = marked.groupBy(VISITOR, "session_seq").agg(
         F.countDistinct(BATCH_COLUMN).alias("folder_count"),
         F.min_by(BATCH_COLUMN, folder_num).alias("first_folder"),
