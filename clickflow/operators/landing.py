@@ -15,17 +15,18 @@ def is_data_file(path: Column | str = "path", length: Column | str = "length") -
     return (length > 0) & ~name.startswith("_") & ~name.startswith(".")
 
 
-def landing_inventory(files: DataFrame) -> DataFrame:
-    """File count and total KB (bytes / 1024, two places, ties to even) of the
-    data files in each listed folder; folders holding only markers or empty
-    files report zeros."""
+def inventory_columns() -> list[Column]:
+    """Aggregates of a listing: data-file count and their total KB
+    (bytes / 1024, two places, ties to even), zeros when there are none."""
     data = is_data_file()
-    return files.groupBy("batch").agg(
-        F.count_if(data).alias("file_count"),
-        F.bround(
-            F.coalesce(F.sum(F.when(data, F.col("length"))), F.lit(0)).cast("double") / F.lit(1024.0), 2
-        ).alias("total_kb"),
-    )
+    total = F.coalesce(F.sum(F.when(data, F.col("length"))), F.lit(0)).cast("double")
+    return [F.count_if(data).alias("file_count"), F.bround(total / F.lit(1024.0), 2).alias("total_kb")]
+
+
+def landing_inventory(files: DataFrame) -> DataFrame:
+    """File count and total KB of the data files in each listed folder;
+    folders holding only markers or empty files report zeros."""
+    return files.groupBy("batch").agg(*inventory_columns())
 
 
 def batch_readiness(inventory: DataFrame, expected: DataFrame) -> DataFrame:

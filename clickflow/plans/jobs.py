@@ -23,7 +23,7 @@ from clickflow.operators.audit import (
     reconcile,
     reconcile_batch,
 )
-from clickflow.operators.landing import batch_readiness, is_data_file, landing_inventory
+from clickflow.operators.landing import batch_readiness, inventory_columns, landing_inventory
 from clickflow.plans.logs import click_event_log, procedure_log
 from clickflow.plans.sessions import session_table
 from clickflow.schemas import AUDIT_SCHEMA, BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
@@ -159,13 +159,7 @@ def procedure_batch_job(
 def landing_gate(files: DataFrame, batch: str) -> DataFrame:
     """Exactly one row for ``batch``: data-file count, KB and ``ready``, also
     when the folder is absent from the listing."""
-    data = is_data_file()
-    one = files.where(F.col("batch") == F.lit(batch)).agg(
-        F.count_if(data).alias("file_count"),
-        F.bround(F.coalesce(F.sum(F.when(data, F.col("length"))), F.lit(0)).cast("double") / F.lit(1024.0), 2).alias(
-            "total_kb"
-        ),
-    )
+    one = files.where(F.col("batch") == F.lit(batch)).agg(*inventory_columns())
     return one.select(F.lit(batch).alias("batch"), "file_count", "total_kb", (F.col("file_count") > 0).alias("ready"))
 
 
