@@ -9,7 +9,7 @@ state without double counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.time import parse_instant
@@ -74,7 +74,13 @@ def folder_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return j.select(BATCH_COLUMN, "rows", "null_ids", F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"))
 
 
-def session_window_run(spark: SparkSession, landing_root: str, state_dir: str, gap_seconds: int = 1800) -> None:
+def session_window_run(
+    spark: SparkSession,
+    landing_root: str,
+    state_dir: str,
+    gap_seconds: int = 1800,
+    bucket_seconds: int = 3600,
+) -> None:
     """One run of the streaming session counter: gap-based session windows
     per visitor, kept in the state store with no watermark, so late events
     still merge into (or split) the right sessions.
@@ -82,20 +88,44 @@ def session_window_run(spark: SparkSession, landing_root: str, state_dir: str, g
     A session splits where the gap to the previous event is ``gap_seconds``
     or more at full precision. Spark merges two events exactly one window
     gap apart, so the window gap is one microsecond shorter.
+
+    The windows are grouped by visitor and hour bucket rather than by
+    visitor alone, so a crawler's events spread over many state partitions;
+    ``session_window_result`` joins sessions that cross a bucket edge.
     """
-    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     state_dir = state_dir.rstrip("/")
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     raw = landing_stream(spark, landing_root, CLICK_SCHEMA)
     ev = raw.select("anonymousId", parse_instant("timestamp").alias("event_at")).where(
         F.col("anonymousId").isNotNull() & F.col("event_at").isNotNull()
     )
-    sessions = ev.groupBy("anonymousId", F.session_window("event_at", gap).alias("session")).agg(
+    bucket = F.floor(F.unix_seconds("event_at") / F.lit(bucket_seconds)).alias("bucket")
+    sessions = ev.groupBy("anonymousId", bucket, F.session_window("event_at", gap).alias("session")).agg(
         F.count(F.lit(1)).alias("events")
     )
     _run_complete(sessions, f"{state_dir}/sessions-checkpoint", f"{state_dir}/sessions")
 
 
-def session_window_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Sessions per visitor from the latest complete session snapshot."""
+def session_window_result(spark: SparkSession, state_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per visitor from the latest complete snapshot.
+
+    Within a bucket the windows are the sessions. Between a visitor's
+    consecutive non-empty buckets, the last session of one and the first of
+    the next are one session when the gap between their events is under
+    ``gap_seconds``. Both steps run on one row per (visitor, bucket), so no
+    visitor's sessions meet in one task.
+    """
     s = latest_snapshot(spark, f"{state_dir.rstrip('/')}/sessions")
-    return s.groupBy("anonymousId").agg(F.count(F.lit(1)).alias("session_count"))
+    window_us = gap_seconds * 1_000_000 - 1
+    per_bucket = s.groupBy("anonymousId", "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_micros(F.col("session.start"))).alias("first_us"),
+        (F.max(F.unix_micros(F.col("session.end"))) - F.lit(window_us)).alias("last_us"),
+    )
+    prev_last = F.lag("last_us").over(Window.partitionBy("anonymousId").orderBy("bucket"))
+    joined = (F.col("first_us") - prev_last) < F.lit(gap_seconds * 1_000_000)
+    return (
+        per_bucket.withColumn("joined", F.coalesce(joined, F.lit(False)))
+        .groupBy("anonymousId")
+        .agg((F.sum("n") - F.count_if("joined")).alias("session_count"))
+    )
