@@ -11,8 +11,11 @@ visitor's buckets by a small per-bucket summary (see
   that can open a session there, stored as a new version of those buckets;
 * for every visitor seen in the folder, the per-bucket summaries are chained
   again (one row per bucket, cheap even for a crawler) and the visitor's
-  session rows are rebuilt from the stored opening candidates;
-* every other visitor's sessions are carried over unchanged.
+  session rows are rebuilt from the stored opening candidates and stored
+  under the run;
+* every other visitor keeps the rows of the run that last rebuilt it, so a
+  run writes only what changed and the table is read as the newest rows per
+  visitor.
 
 So a late row, even one with a clock years off, re-sorts one bucket rather
 than the visitor's whole history, yet the table equals a full recomputation:
@@ -40,7 +43,7 @@ _K, _KN, _B = _KEYS
 
 def _paths(state_dir: str) -> dict[str, str]:
     s = state_dir.rstrip("/")
-    return {n: f"{s}/{n}" for n in ("events", "summary", "candidates", "sessions", "current")}
+    return {n: f"{s}/{n}" for n in ("events", "summary", "candidates", "sessions", "visitors", "current")}
 
 
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
@@ -53,12 +56,22 @@ def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
 
 
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest complete session table, or None before the first run."""
+    """The session table as of the last complete run, or None before the
+    first run.
+
+    Each run stores the full session rows of the visitors it rebuilt; a
+    visitor's rows are those of the newest recorded run that rebuilt it.
+    Rows of a run that never got recorded are ignored.
+    """
     p = _paths(state_dir)
     cur = current_state(spark, p["current"])
     if not cur:
         return None
-    return spark.read.parquet(f"{p['sessions']}/v={cur.split()[0]}")
+    run = int(cur.split()[0])
+    stored = spark.read.parquet(p["sessions"]).where(F.col(_RUN) <= run)
+    rebuilt = spark.read.parquet(p["visitors"]).where(F.col(_RUN) <= run)
+    newest = rebuilt.groupBy(_K, _KN).agg(F.max(_RUN).alias(_RUN))
+    return stored.join(newest, on=[_K, _KN, _RUN], how="left_semi").drop(_K, _KN, _RUN)
 
 
 def processed_folders(spark: SparkSession, state_dir: str) -> str | None:
@@ -120,13 +133,16 @@ def add_folder(
     marked = op.assemble(cands, chained, [VISITOR], [VISITOR, EVENT_AT, TIEBREAK])
     rebuilt = op.session_starts(marked, VISITOR, EVENT_AT)
 
-    # 4. Carry every other visitor's sessions over.
-    prev = current_sessions(spark, state_dir)
-    if prev is not None:
-        seen = visitors.select(F.when(~F.col(_KN), F.col(_K)).alias("__v"))
-        kept = prev.join(seen, prev["anonymousid"].eqNullSafe(seen["__v"]), "left_anti")
-        rebuilt = kept.unionByName(rebuilt)
-    rebuilt.write.mode("overwrite").parquet(f"{p['sessions']}/v={run}")
+    # 4. Store the rebuilt visitors' sessions under this run; every other
+    #    visitor keeps the rows of the run that last rebuilt it.
+    keyed = rebuilt.select(
+        "*",
+        F.coalesce(F.col("anonymousid"), F.lit("")).alias(_K),
+        F.col("anonymousid").isNull().alias(_KN),
+        F.lit(run).alias(_RUN),
+    )
+    _overwrite(keyed, p["sessions"], _RUN)
+    _overwrite(visitors.withColumn(_RUN, F.lit(run)), p["visitors"], _RUN)
     record_state(spark, p["current"], f"{run} {folder}")
 
 
