@@ -104,7 +104,12 @@ def extreme_readings(
 
 
 def _num_text(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("None"))
+    """A number in plain decimal form, shortest digits, at least one digit
+    after the point (120.5, 98.0, 0.00001); 'None' for null."""
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    plain = F.when(plain.rlike(r"^-?[0-9]+\.[0-9]+$"), plain)
+    return F.coalesce(plain, c.cast("string"), F.lit("None"))
 
 
 def describe_extremes(extremes: DataFrame) -> DataFrame:
