@@ -104,7 +104,8 @@ def hospital_click_ranking(raw: DataFrame, n: int = 20) -> DataFrame:
         .groupBy("hospital_id")
         .agg(F.min_by("hospital_name", F.struct(-F.col("n"), F.col("hospital_name"))).alias("hospital_name"))
     )
-    return top.join(names, "hospital_id", "left").select("rank", "hospital_id", "hospital_name", "clicks", "visitors")
+    ranked = top.join(names, "hospital_id", "left").select("rank", "hospital_id", "hospital_name", "clicks", "visitors")
+    return ranked.orderBy("rank")
 
 
 def weekly_top_hospitals(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -193,7 +194,7 @@ def top_visitors(raw: DataFrame, n: int = 20) -> DataFrame:
     per = raw.where(F.col("anonymousId").isNotNull()).groupBy("anonymousId").agg(F.count(F.lit(1)).alias("events"))
     total = raw.agg(F.count(F.lit(1))).scalar()
     top = _ranked(per, n, [F.col("events").desc(), F.col("anonymousId").asc()])
-    return top.select("rank", "anonymousId", "events", (F.col("events") / total).alias("share"))
+    return top.select("rank", "anonymousId", "events", (F.col("events") / total).alias("share")).orderBy("rank")
 
 
 def click_key_counts(raw: DataFrame) -> DataFrame:
