@@ -247,12 +247,20 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     table against its stored copy: ten audit rows."""
     log = click_event_log(raw)
     write_batch(log, out_root, LOG_TABLE)
-    sessions = session_table(raw)
-    path = f"{out_root.rstrip('/')}/{SESSION_TABLE}"
-    sessions.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
-    log_back = read_back(spark, out_root, LOG_TABLE, log.schema)
-    ses_back = spark.read.options(**JSON_OPTIONS).schema(sessions.schema).json(path)
-    return reconcile_batch(raw, log_back, sessions, ses_back)
+    # Sessions are written and then counted; keep them rather than
+    # sessionizing the input twice, and store the ten rows before releasing.
+    sessions = session_table(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = f"{out_root.rstrip('/')}/{SESSION_TABLE}"
+        sessions.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+        log_back = read_back(spark, out_root, LOG_TABLE, log.schema)
+        ses_back = spark.read.options(**JSON_OPTIONS).schema(sessions.schema).json(path)
+        audit_path = f"{out_root.rstrip('/')}/{AUDIT_TABLE}"
+        audit = reconcile_batch(raw, log_back, sessions, ses_back)
+        audit.coalesce(1).write.mode("overwrite").options(**JSON_OPTIONS).json(audit_path)
+    finally:
+        sessions.unpersist()
+    return spark.read.schema(audit.schema).options(**JSON_OPTIONS).json(audit_path)
 
 
 def batch_write_readback(spark: SparkSession, raw: DataFrame, out_root: str, fmt: str = "json") -> DataFrame:
