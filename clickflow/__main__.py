@@ -29,8 +29,8 @@ def _print(df: DataFrame) -> None:
         print(line)
 
 
-def _listing(spark: SparkSession, args: argparse.Namespace):
-    return list_landing_files(spark, args.listing or args.landing)
+def _listing(spark: SparkSession, args: argparse.Namespace, batch: str | None = None):
+    return list_landing_files(spark, args.listing or args.landing, batch)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -65,7 +65,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"clickflow-{args.command}").getOrCreate()
 
     if args.command == "daily":
-        _print(jobs.run_daily(spark, _listing(spark, args), args.landing, args.out, args.batch, args.procedure_landing))
+        files = _listing(spark, args, args.batch)
+        _print(jobs.run_daily(spark, files, args.landing, args.out, args.batch, args.procedure_landing))
     elif args.command == "backfill":
         _print(jobs.click_batch_backfill(spark, _listing(spark, args), args.landing, args.out, args.first, args.last))
     elif args.command == "ingest":

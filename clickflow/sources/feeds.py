@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from clickflow.operators.flatten import tag_batch
 from clickflow.schemas import AUDIT_SCHEMA, CLICK_SCHEMA, PROCEDURE_SCHEMA, WEATHER_SCHEMA
+from clickflow.sources.workspace import path_exists
 
 
 def _folders(root: str, batches: Sequence[str] | str | None) -> list[str]:
@@ -70,10 +71,15 @@ def list_landing_files(spark: SparkSession, root: str, batch: str | None = None)
     """Listing of a landing area as (batch, path, length).
 
     Only metadata columns are selected, so file contents are never read.
+    With ``batch`` only that folder is listed (an absent folder lists
+    nothing), which keeps a daily gate from listing the whole area.
     Spark's file listing skips empty files and names starting with '_' or
     '.', so what it lists are data files.
     """
     path = f"{root.rstrip('/')}/{batch}" if batch else root
+    if batch and not path_exists(spark, path):
+        empty = "batch string, path string, length bigint, modified_at timestamp"
+        return spark.createDataFrame([], empty)
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)

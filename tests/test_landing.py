@@ -36,3 +36,11 @@ def test_listing_real_folder(spark, workdir):
     listed = list_landing_files(spark, workdir)
     inv = landing_inventory(listed).collect()
     assert [(r["batch"], r["file_count"], r["total_kb"]) for r in inv] == [("1704067200000", 1, 0.12)]
+
+
+def test_listing_one_folder(spark, workdir):
+    os.makedirs(f"{workdir}/1704067200000")
+    with open(f"{workdir}/1704067200000/part-0.json", "wb") as f:
+        f.write(b"x" * 10)
+    assert list_landing_files(spark, workdir, "1704067200000").count() == 1
+    assert list_landing_files(spark, workdir, "1704153600000").count() == 0
