@@ -89,11 +89,10 @@ def hospital_click_ranking(raw: DataFrame, n: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.countDistinct("anonymousId").alias("visitors")
     )
     top = _ranked(totals, n, [F.col("clicks").desc(), F.col("hospital_id").asc()])
-    # Names are counted per raw text first, so the Python normalizer only
-    # sees distinct (id, name) pairs of the top hospitals.
+    # Names are counted per raw text first (hospital ids are a bounded set),
+    # so the Python normalizer only sees distinct (id, name) pairs.
     raw_names = (
         clicks.where(F.col("hospital_name").isNotNull())
-        .join(top.select("hospital_id"), "hospital_id", "left_semi")
         .groupBy("hospital_id", "hospital_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
