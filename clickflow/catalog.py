@@ -325,6 +325,33 @@ def audit_history(spark: SparkSession, root: str) -> DataFrame:
     return audit_ops.audit_history(audit_report(spark, root))
 
 
+def audit_recheck(spark: SparkSession, root: str) -> DataFrame:
+    """Stored source-side audit counts of each batch next to the same counts
+    recomputed from the click feed of that folder, to find checks that did
+    not describe their input when they were written."""
+    stored = (
+        audit_ops.label_audit_rows(read_table(spark, root, "audit_rows"))
+        .where(F.col("side") == audit_ops.SOURCE)
+        .groupBy("batch", "table_name", "metric")
+        .agg(F.max("value").alias("stored"))
+    )
+    clicks = _clicks(spark, root)
+    by = [BATCH_COLUMN]
+    log_counts = audit_ops.metric_rows(audit_ops.key_counts(clicks, "messageId", by=by), "log", audit_ops.SOURCE, by)
+    per_folder = ss.sessions_by_folder(clicks)
+    session_counts = audit_ops.metric_rows(
+        audit_ops.key_counts(per_folder, "session_id", False, by), "log_session", audit_ops.SOURCE, by
+    )
+    recomputed = log_counts.unionByName(session_counts).select(
+        F.col(BATCH_COLUMN).alias("batch"), "table_name", "metric", F.col("value").alias("recomputed")
+    )
+    j = stored.join(recomputed, ["batch", "table_name", "metric"], "left")
+    again = F.coalesce(F.col("recomputed"), F.lit(0)).cast("bigint")
+    return j.select(
+        "batch", "table_name", "metric", "stored", again.alias("recomputed"), (F.col("stored") == again).alias("matches")
+    )
+
+
 def audit_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Stored audit metrics whose sides differ or miss one side."""
     return audit_report(spark, root).where(~F.col("matches")).drop("matches")
