@@ -348,7 +348,12 @@ def audit_recheck(spark: SparkSession, root: str) -> DataFrame:
     j = stored.join(recomputed, ["batch", "table_name", "metric"], "left")
     again = F.coalesce(F.col("recomputed"), F.lit(0)).cast("bigint")
     return j.select(
-        "batch", "table_name", "metric", "stored", again.alias("recomputed"), (F.col("stored") == again).alias("matches")
+        "batch",
+        "table_name",
+        "metric",
+        "stored",
+        again.alias("recomputed"),
+        (F.col("stored") == again).alias("matches"),
     )
 
 
