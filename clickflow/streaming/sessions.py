@@ -127,9 +127,12 @@ def add_folder(
 
     # 3. Chain the touched visitors' buckets and rebuild their sessions.
     visitors = touched.select(_K, _KN).distinct()
-    latest = _latest(spark.read.parquet(p["summary"]).join(visitors, on=[_K, _KN], how="left_semi"))
+    # Versions written by an unrecorded later run (a stop) are not state.
+    summaries = spark.read.parquet(p["summary"]).where(F.col(_RUN) <= run)
+    latest = _latest(summaries.join(visitors, on=[_K, _KN], how="left_semi"))
     chained = op.chain_buckets(latest.drop(_RUN), 1, gap_seconds)
-    cands = spark.read.parquet(p["candidates"]).join(latest.select(*_KEYS, _RUN), on=[*_KEYS, _RUN], how="left_semi")
+    all_cands = spark.read.parquet(p["candidates"]).where(F.col(_RUN) <= run)
+    cands = all_cands.join(latest.select(*_KEYS, _RUN), on=[*_KEYS, _RUN], how="left_semi")
     marked = op.assemble(cands, chained, [VISITOR], [VISITOR, EVENT_AT, TIEBREAK])
     rebuilt = op.session_starts(marked, VISITOR, EVENT_AT)
 
