@@ -70,6 +70,7 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: s
     Returns the stored audit rows; a folder with no rows writes nothing.
     Tables are stored as JSON lines unless ``fmt`` names another format.
     """
+    ours = not raw.is_cached
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = sorted(r[0] for r in raw.select(BATCH_COLUMN).distinct().collect())
@@ -93,7 +94,8 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: s
             sessions.unpersist()
         return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present, fmt=fmt).select(*AUDIT_COLUMNS)
     finally:
-        raw.unpersist()
+        if ours:
+            raw.unpersist()
 
 
 def daily_click_batch(
@@ -129,6 +131,7 @@ def click_log_audit_job(
 ) -> DataFrame:
     """The event-log job: the log keeping the ``context`` struct, written for
     the batch, read back, with six count-audit rows (zeros for no input)."""
+    ours = not raw.is_cached
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         log = click_event_log(raw, keep_context=True).withColumn(BATCH_COLUMN, F.lit(batch))
@@ -141,7 +144,8 @@ def click_log_audit_job(
         stored = read_back(spark, out_root, CONTEXT_AUDIT_TABLE, _audit_schema(), [batch], fmt=fmt)
         return stored.select(*AUDIT_COLUMNS)
     finally:
-        raw.unpersist()
+        if ours:
+            raw.unpersist()
 
 
 def procedure_batch_job(
