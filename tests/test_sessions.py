@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,35 @@ def test_event_session_ids_match_single_window(spark, odd_tables):
     )
     assert got.count() == raw.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+# Made-up visitors and times on a coarse grid, so ties, exact 30-minute
+# gaps and bucket edges are common.
+_grid_times = st.one_of(st.none(), st.integers(min_value=0, max_value=48).map(lambda k: k * 900 + (k % 3)))
+_grid_events = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), _grid_times, st.sampled_from(["m1", "m2", None])),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=_grid_events, bucket=st.sampled_from([600, 3600]))
+def test_random_events_match_single_window(spark, events, bucket):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    recs = [
+        {"anonymousId": v, "messageId": m,
+         "timestamp": None if t is None else (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%dT%H:%M:%SZ")}
+        for v, t, m in events
+    ]
+    raw = click_rows(spark, recs)
+    got = ss.marked_events(raw, bucket_seconds=bucket).select(
+        "anonymousId", "event_at", "messageId", "gap_minutes",
+        F.col("opens_session").alias("opens"), F.col("session_seq").alias("seq"),
+    )
+    expected = _single_window(raw)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    table = ss.session_table(raw, bucket_seconds=bucket)
+    assert table.count() == expected.where("opens").count()
