@@ -26,8 +26,9 @@ def search_keyword_counts(raw: DataFrame) -> DataFrame:
     """How often each search keyword was used and by how many users, with
     case, surrounding white space and Unicode form ignored.
 
-    Rows are first reduced to distinct (raw keyword, user) pairs so the
-    Python normalizer sees each spelling once per user, not once per event.
+    Rows are first reduced to distinct (raw keyword, user) pairs, and the
+    Python normalizer runs once per distinct spelling; the spelling-to-keyword
+    map is small and joins back to the pairs.
     """
     kw = F.col("context.page.search.keyword")
     pairs = (
@@ -35,8 +36,9 @@ def search_keyword_counts(raw: DataFrame) -> DataFrame:
         .groupBy(kw.alias("raw_keyword"), F.col("userId"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    spellings = pairs.select("raw_keyword").distinct().withColumn("keyword", normalize_keyword("raw_keyword"))
     return (
-        pairs.withColumn("keyword", normalize_keyword("raw_keyword"))
+        pairs.join(spellings, "raw_keyword")
         .where(F.col("keyword") != "")
         .groupBy("keyword")
         .agg(F.sum("n").alias("searches"), F.countDistinct("userId").alias("users"))
