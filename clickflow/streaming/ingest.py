@@ -24,13 +24,26 @@ FEEDS = {
 
 
 def landing_stream(
-    spark: SparkSession, landing_root: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_root: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Raw events of every folder under ``landing_root`` as a file stream,
-    with the folder in ``partition_0``."""
+    with the folder in ``partition_0``.
+
+    A file counts as new by its path. Spark ignores files whose modification
+    time is older than ``max_file_age`` (seven days by default) before the
+    newest file seen; late files keep their upload time, so the default only
+    matters when files arrive with old timestamps, and a longer age keeps
+    more seen paths in memory.
+    """
     reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return tag_batch(reader.json(f"{landing_root.rstrip('/')}/*/"))
 
 
@@ -41,11 +54,12 @@ def ingest_new_files(
     checkpoint_dir: str,
     feed: str = "click",
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> None:
     """One ingest run: append the log rows of all new landing files to
     ``out_dir`` (partitioned by folder) and stop when caught up."""
     schema, transform = FEEDS[feed]
-    log = transform(landing_stream(spark, landing_root, schema, max_files_per_trigger))
+    log = transform(landing_stream(spark, landing_root, schema, max_files_per_trigger, max_file_age))
     query = (
         log.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
