@@ -55,6 +55,21 @@ def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
+def _state_of(spark: SparkSession, p: dict[str, str]) -> tuple[int, str, int] | None:
+    """(last recorded run, its folder, first run still read)."""
+    cur = current_state(spark, p["current"])
+    if not cur:
+        return None
+    parts = cur.split()
+    return int(parts[0]), parts[1], int(parts[2]) if len(parts) > 2 else 1
+
+
+def _runs(df: DataFrame, floor: int, run: int) -> DataFrame:
+    """Rows written by runs ``floor``..``run``: older ones were compacted
+    away, later ones belong to a run that was never recorded."""
+    return df.where((F.col(_RUN) >= floor) & (F.col(_RUN) <= run))
+
+
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The session table as of the last complete run, or None before the
     first run.
@@ -64,20 +79,23 @@ def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame | None:
     Rows of a run that never got recorded are ignored.
     """
     p = _paths(state_dir)
-    cur = current_state(spark, p["current"])
-    if not cur:
+    state = _state_of(spark, p)
+    if state is None:
         return None
-    run = int(cur.split()[0])
-    stored = spark.read.parquet(p["sessions"]).where(F.col(_RUN) <= run)
-    rebuilt = spark.read.parquet(p["visitors"]).where(F.col(_RUN) <= run)
+    return _newest_sessions(spark, p, state[0], state[2]).drop(_K, _KN, _RUN)
+
+
+def _newest_sessions(spark: SparkSession, p: dict[str, str], run: int, floor: int) -> DataFrame:
+    stored = _runs(spark.read.parquet(p["sessions"]), floor, run)
+    rebuilt = _runs(spark.read.parquet(p["visitors"]), floor, run)
     newest = rebuilt.groupBy(_K, _KN).agg(F.max(_RUN).alias(_RUN))
-    return stored.join(newest, on=[_K, _KN, _RUN], how="left_semi").drop(_K, _KN, _RUN)
+    return stored.join(newest, on=[_K, _KN, _RUN], how="left_semi")
 
 
 def processed_folders(spark: SparkSession, state_dir: str) -> str | None:
     """The last folder the stored state includes."""
-    cur = current_state(spark, _paths(state_dir)["current"])
-    return cur.split()[1] if cur else None
+    state = _state_of(spark, _paths(state_dir))
+    return state[1] if state else None
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -96,8 +114,9 @@ def add_folder(
 ) -> None:
     """Fold one landing folder's raw click rows into the stored state."""
     p = _paths(state_dir)
-    cur = current_state(spark, p["current"])
-    run = int(cur.split()[0]) + 1 if cur else 1
+    state = _state_of(spark, p)
+    run = state[0] + 1 if state else 1
+    floor = state[2] if state else 1
     per_day = 86_400 // bucket_seconds if 86_400 % bucket_seconds == 0 else 1
     day = F.when(F.col(_B) == F.lit(op.NULL_BUCKET), F.lit(-1)).otherwise(F.floor(F.col(_B) / F.lit(per_day)))
 
@@ -128,10 +147,10 @@ def add_folder(
     # 3. Chain the touched visitors' buckets and rebuild their sessions.
     visitors = touched.select(_K, _KN).distinct()
     # Versions written by an unrecorded later run (a stop) are not state.
-    summaries = spark.read.parquet(p["summary"]).where(F.col(_RUN) <= run)
+    summaries = _runs(spark.read.parquet(p["summary"]), floor, run)
     latest = _latest(summaries.join(visitors, on=[_K, _KN], how="left_semi"))
     chained = op.chain_buckets(latest.drop(_RUN), 1, gap_seconds)
-    all_cands = spark.read.parquet(p["candidates"]).where(F.col(_RUN) <= run)
+    all_cands = _runs(spark.read.parquet(p["candidates"]), floor, run)
     cands = all_cands.join(latest.select(*_KEYS, _RUN), on=[*_KEYS, _RUN], how="left_semi")
     marked = op.assemble(cands, chained, [VISITOR], [VISITOR, EVENT_AT, TIEBREAK])
     rebuilt = op.session_starts(marked, VISITOR, EVENT_AT)
@@ -146,7 +165,31 @@ def add_folder(
     )
     _overwrite(keyed, p["sessions"], _RUN)
     _overwrite(visitors.withColumn(_RUN, F.lit(run)), p["visitors"], _RUN)
-    record_state(spark, p["current"], f"{run} {folder}")
+    record_state(spark, p["current"], f"{run} {folder} {floor}")
+
+
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Copy the newest version of every piece of state into one new run and
+    read only from it on, so a long history of runs no longer has to be
+    scanned. Earlier files stay where they are (a retention job may remove
+    runs below the recorded floor)."""
+    p = _paths(state_dir)
+    state = _state_of(spark, p)
+    if state is None:
+        return
+    last, folder, floor = state
+    run = last + 1
+    summaries = _latest(_runs(spark.read.parquet(p["summary"]), floor, last))
+    cands = _runs(spark.read.parquet(p["candidates"]), floor, last).join(
+        summaries.select(*_KEYS, _RUN), on=[*_KEYS, _RUN], how="left_semi"
+    )
+    sessions = _newest_sessions(spark, p, last, floor)
+    visitors = sessions.select(_K, _KN).distinct()
+    _overwrite(summaries.withColumn(_RUN, F.lit(run)), p["summary"], _RUN)
+    _overwrite(cands.withColumn(_RUN, F.lit(run)), p["candidates"], _RUN)
+    _overwrite(sessions.withColumn(_RUN, F.lit(run)), p["sessions"], _RUN)
+    _overwrite(visitors.withColumn(_RUN, F.lit(run)), p["visitors"], _RUN)
+    record_state(spark, p["current"], f"{run} {folder} {run}")
 
 
 def incremental_sessions(
@@ -155,17 +198,23 @@ def incremental_sessions(
     state_dir: str,
     gap_seconds: int = op.DEFAULT_GAP_SECONDS,
     bucket_seconds: int = op.DEFAULT_BUCKET_SECONDS,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Process the folders of ``raw`` in increasing order, one run each,
     resuming after the last folder already in the state, and return the
-    final session table."""
+    final session table. With ``compact_every``, the state is compacted
+    after that many folders."""
     folders = sorted((r[0] for r in raw.select(BATCH_COLUMN).distinct().collect()), key=lambda b: (len(b), b))
     done = processed_folders(spark, state_dir)
+    added = 0
     for folder in folders:
         if done is not None and (len(folder), folder) <= (len(done), done):
             continue
         rows = raw.where(F.col(BATCH_COLUMN) == F.lit(folder))
         add_folder(spark, rows, folder, state_dir, gap_seconds, bucket_seconds)
+        added += 1
+        if compact_every and added % compact_every == 0:
+            compact(spark, state_dir)
     result = current_sessions(spark, state_dir)
     if result is None:
         return session_table_from_events(session_events(raw.limit(0)))

@@ -146,3 +146,18 @@ def test_ingest_resumes_after_a_stop(spark, tables, workdir):
     expected = click_event_log(raw)
     got = got.select(*expected.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_incremental_sessions_after_compaction(spark, tables, workdir):
+    import clickflow.streaming.sessions as inc
+
+    raw = read_table(spark, tables, "click_events").where(F.col(BATCH_COLUMN).isin(*FOLDERS))
+    state = f"{workdir}/state"
+    incremental_sessions(spark, raw.where(F.col(BATCH_COLUMN).isin(*FOLDERS[:2])), state)
+    inc.compact(spark, state)
+    assert inc.processed_folders(spark, state) == FOLDERS[1]
+    got = incremental_sessions(spark, raw, state)
+    expected = session_table(raw)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    every = incremental_sessions(spark, raw, f"{workdir}/state2", compact_every=1)
+    assert every.exceptAll(expected).count() == 0 and expected.exceptAll(every).count() == 0
