@@ -8,6 +8,7 @@ backfill), with sessions restarting per folder as the daily run has them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -236,12 +237,18 @@ def audit_check(spark: SparkSession, audit_rows: DataFrame, batch: str, state_di
     return spark.createDataFrame(rows, report.schema)
 
 
+def _new_output(out_root: str, table: str) -> str:
+    """A new folder for one whole-table write: earlier outputs are never
+    overwritten, each run writes beside them."""
+    return f"{out_root.rstrip('/')}/{table}/run-{uuid.uuid4().hex[:12]}"
+
+
 def log_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """The event log with context over all input, written, read back with
     its known schema, and audited in six rows."""
     log = click_event_log(raw, keep_context=True)
-    path = f"{out_root.rstrip('/')}/{CONTEXT_LOG_TABLE}"
-    log.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    path = _new_output(out_root, CONTEXT_LOG_TABLE)
+    log.write.options(**JSON_OPTIONS).json(path)
     back = spark.read.options(**JSON_OPTIONS).schema(log.schema).json(path)
     return reconcile(log, back)
 
@@ -255,13 +262,13 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     # sessionizing the input twice, and store the ten rows before releasing.
     sessions = session_table(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        path = f"{out_root.rstrip('/')}/{SESSION_TABLE}"
-        sessions.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+        path = _new_output(out_root, SESSION_TABLE)
+        sessions.write.options(**JSON_OPTIONS).json(path)
         log_back = read_back(spark, out_root, LOG_TABLE, log.schema)
         ses_back = spark.read.options(**JSON_OPTIONS).schema(sessions.schema).json(path)
-        audit_path = f"{out_root.rstrip('/')}/{AUDIT_TABLE}"
+        audit_path = _new_output(out_root, AUDIT_TABLE)
         audit = reconcile_batch(raw, log_back, sessions, ses_back)
-        audit.coalesce(1).write.mode("overwrite").options(**JSON_OPTIONS).json(audit_path)
+        audit.coalesce(1).write.options(**JSON_OPTIONS).json(audit_path)
     finally:
         sessions.unpersist()
     return spark.read.schema(audit.schema).options(**JSON_OPTIONS).json(audit_path)
