@@ -30,7 +30,8 @@ def test_stored_labels(spark):
     ten = ["s3MessageidCount", "distinctCount", "TotalCount", "redShiftMessageidCount", "distinctCount",
            "TotalCount", "s3SessionidCount", "totalCount", "redShiftSessionidCount", "totalCount"]
     lines = []
-    # A ten-label check split over two files, and a stale copy that must be ignored.
+    # Made-up check lines: a ten-label check split over two files, and a
+    # stale copy that must be ignored.
     for i, label in enumerate(ten):
         f = "b1/part-0.json" if i < 4 else "b1/part-1.json"
         lines.append((f, i if i < 4 else i - 4, "1", label, 100 + i))

@@ -23,6 +23,7 @@ def _land(raw, root, batch):
 
 def test_broken_and_blank_lines(spark, workdir):
     os.makedirs(f"{workdir}/land/{BATCH}")
+    # Made-up collector lines: two good ones, one cut off, one blank.
     with open(f"{workdir}/land/{BATCH}/part-0.json", "w") as f:
         f.write('{"anonymousId": "a", "messageId": "m1", "timestamp": "2024-12-17T00:00:00Z"}\n')
         f.write('{"anonymousId": "b", "messageId": "m2", "context": {"ip": "1.2.3.4"}}\n')

@@ -10,6 +10,7 @@ from clickflow.sources.feeds import list_landing_files
 
 
 def test_inventory_counts_data_files_only(spark):
+    # A made-up listing: one data file, an empty file, markers and a staging file.
     files = spark.createDataFrame(
         [("1", "root/1/part-0.json", 128), ("1", "root/1/part-1.json", 0), ("1", "root/1/_SUCCESS", 0),
          ("1", "root/1/.part-2.json.tmp", 500), ("2", "root/2/_SUCCESS", 0)],
