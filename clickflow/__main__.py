@@ -6,6 +6,7 @@
     python -m clickflow backfill --landing ... --out ... --first ... --last ...
     python -m clickflow ingest --landing ... --out ... --checkpoint ... [--feed procedure]
     python -m clickflow weather --csv-root s3://bucket/weather --year 2024
+    python -m clickflow audit --checks s3://bucket/checks [--batch ... --state ...]
 
 Each command prints its result rows (audits, reports) as JSON lines.
 """
@@ -18,9 +19,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickflow.operators.audit import audit_report, label_audit_rows
 from clickflow.operators.extremes import describe_extremes, extreme_readings
 from clickflow.plans import jobs
-from clickflow.sources.feeds import list_landing_files, read_yearly_csv
+from clickflow.sources.feeds import list_landing_files, read_check_files, read_yearly_csv
 from clickflow.streaming import ingest
 
 
@@ -61,6 +63,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     weather.add_argument("--csv-root", required=True)
     weather.add_argument("--year", type=int)
 
+    audit = sub.add_parser("audit", help="stored check files side by side (one batch: advance the cursor)")
+    audit.add_argument("--checks", required=True, help="folder of stored check files")
+    audit.add_argument("--batch")
+    audit.add_argument("--state", help="folder that keeps the cursor (with --batch)")
+
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"clickflow-{args.command}").getOrCreate()
 
@@ -72,6 +79,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "ingest":
         ingest.ingest_new_files(spark, args.landing, args.out, args.checkpoint, args.feed)
         _print(ingest.ingested_row_counts(spark, args.out, args.feed))
+    elif args.command == "audit":
+        rows = read_check_files(spark, args.checks)
+        if args.batch:
+            _print(jobs.audit_check(spark, rows, args.batch, args.state))
+        else:
+            _print(audit_report(label_audit_rows(rows)))
     else:
         readings = read_yearly_csv(spark, args.csv_root, args.year)
         count = readings.count()

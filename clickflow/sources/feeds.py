@@ -99,3 +99,29 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .json(path)
     )
+
+
+def read_check_files(spark: SparkSession, root: str, batch_pattern: str = r"/(\d{13})/") -> DataFrame:
+    """Stored check files (JSON lines of ``metric`` and ``value``, as daily
+    runs wrote them) as (file, line, batch, metric, value) rows.
+
+    Only files ending in '.json' are read. Each check file is a handful of
+    lines, so a file is read whole and split, which keeps each line's
+    0-based position; blank lines are skipped. The batch is the folder in
+    the path that matches ``batch_pattern`` (epoch milliseconds by default).
+    """
+    files = (
+        spark.read.option("pathGlobFilter", "*.json")
+        .option("recursiveFileLookup", True)
+        .text(root, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+    )
+    lines = files.select("file", F.posexplode(F.split(F.col("value"), "\n")).alias("line", "text"))
+    parsed = F.from_json(F.col("text"), "metric string, value bigint")
+    return lines.where(F.trim(F.col("text")) != "").select(
+        "file",
+        F.col("line").cast("int").alias("line"),
+        F.regexp_extract(F.col("file"), batch_pattern, 1).alias("batch"),
+        parsed.getField("metric").alias("metric"),
+        parsed.getField("value").alias("value"),
+    )

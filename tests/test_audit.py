@@ -47,3 +47,30 @@ def test_stored_labels(spark):
     assert labelled[("2", "log", "loaded", "distinct_key_count")] == 54
     report = {(r["batch"], r["metric"]): r for r in audit_report(label_audit_rows(rows)).collect() if r["table_name"] == "log"}
     assert report[("2", "row_count")]["loaded"] is None and report[("2", "row_count")]["matches"] is False
+
+
+def test_check_files_round_trip(spark, tables, workdir):
+    """Stored check lines written out as files read back as the same rows."""
+    import json
+    import os
+
+    from clickflow.sources.feeds import read_check_files, read_table
+
+    rows = read_table(spark, tables, "audit_rows").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file"], []).append(r)
+    for file, lines in by_file.items():
+        local = os.path.join(workdir, file.split("://", 1)[1])
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "w") as f:
+            for r in sorted(lines, key=lambda r: r["line"]):
+                f.write(json.dumps({"metric": r["metric"], "value": r["value"]}) + "\n")
+    back = read_check_files(spark, workdir).collect()
+    got = sorted((r["file"].split(workdir, 1)[1], r["line"], r["batch"], r["metric"], r["value"]) for r in back)
+    expected = sorted(
+        ("/" + r["file"].split("://", 1)[1], r["line"], r["batch"], r["metric"], r["value"])
+        for r in rows
+        if r["file"].endswith(".json")
+    )
+    assert got == expected

@@ -28,3 +28,21 @@ def test_weather_command(spark, tables, workdir, capsys):
     lines = capsys.readouterr().out.splitlines()
     assert json.loads(lines[0]) == {"reading_count": weather.count()}
     assert len(lines) == 6
+
+
+def test_audit_command(spark, workdir, capsys):
+    import os
+
+    # Made-up stored check: six labelled counts of one batch, one of them off.
+    folder = f"{workdir}/checks/{BATCH}/checkData"
+    os.makedirs(folder)
+    labels = ["DL_pk_count", "distinct_DL_pk_count", "DL_total_row_count", "DW_pk_count", "distinct_DW_pk_count",
+              "DW_total_row_count"]
+    values = [10, 9, 10, 10, 9, 8]
+    with open(f"{folder}/part-00000.json", "w") as f:
+        for label, value in zip(labels, values):
+            f.write(json.dumps({"metric": label, "value": value}) + "\n")
+    assert main(["audit", "--checks", f"{workdir}/checks", "--batch", BATCH, "--state", f"{workdir}/state"], spark) == 0
+    rows = {r["metric"]: r for r in (json.loads(x) for x in capsys.readouterr().out.splitlines())}
+    assert rows["row_count"]["difference"] == 2 and not rows["row_count"]["matches"]
+    assert rows["key_count"]["matches"] and rows["key_count"]["next_batch"] == "1734480000000"
