@@ -197,3 +197,16 @@ def test_weather_job_lines(spark, tables):
     lines = {r["measure"]: r["line"] for r in catalog.extreme_descriptions(spark, tables).collect()}
     n = read_table(spark, tables, "weather_readings").count()
     assert set(job) == set(lines) and all(job[m]["line"] == lines[m] and job[m]["reading_count"] == n for m in job)
+
+
+def test_compressed_landing_files_are_read(spark, workdir):
+    import gzip
+
+    os.makedirs(f"{workdir}/land/{BATCH}")
+    # Made-up collector lines, one plain file and one gzip file.
+    with open(f"{workdir}/land/{BATCH}/part-0.json", "w") as f:
+        f.write('{"messageId": "m1"}\n')
+    with gzip.open(f"{workdir}/land/{BATCH}/part-1.json.gz", "wt") as f:
+        f.write('{"messageId": "m2"}\n{"messageId": "m3"}\n')
+    rows = read_click_events(spark, f"{workdir}/land", BATCH).collect()
+    assert sorted(r["messageId"] for r in rows) == ["m1", "m2", "m3"]
