@@ -21,7 +21,8 @@ def _fill(schema: T.StructType, rec: dict | None):
 
 
 def click_rows(spark: SparkSession, records: list[dict], batch: str = "1704067200000") -> DataFrame:
-    """Raw click events from partial records; missing fields are null."""
+    """Raw click events from partial records; missing fields are null and a
+    record without its own folder gets ``batch``."""
     schema = T.StructType([*CLICK_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
     rows = [_fill(schema, {BATCH_COLUMN: batch, **r}) for r in records]
     return spark.createDataFrame(rows, schema)

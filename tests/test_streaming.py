@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickflow.plans.logs import click_event_log
@@ -161,3 +163,42 @@ def test_incremental_sessions_after_compaction(spark, tables, workdir):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     every = incremental_sessions(spark, raw, f"{workdir}/state2", compact_every=1)
     assert every.exceptAll(expected).count() == 0 and expected.exceptAll(every).count() == 0
+
+
+# Made-up events: few visitors, grid times (ties, exact 30-minute gaps, bucket
+# edges) and folders assigned at random, so rows often land in a later or an
+# earlier folder than their time.
+_folder_events = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=40).map(lambda k: k * 900 + (k % 3))),
+        st.sampled_from(["m1", "m2", None]),
+        st.sampled_from(FOLDERS),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=_folder_events)
+def test_incremental_sessions_random_arrivals(spark, events, tmp_path_factory):
+    import datetime as dt
+
+    from tests.builders import click_rows
+
+    base = dt.datetime(2024, 12, 16, tzinfo=dt.timezone.utc)
+    recs = [
+        {
+            "anonymousId": v,
+            "messageId": m,
+            "timestamp": None if t is None else (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%dT%H:%M:%SZ"),
+            BATCH_COLUMN: f,
+        }
+        for v, t, m, f in events
+    ]
+    raw = click_rows(spark, recs)
+    state = str(tmp_path_factory.mktemp("inc"))
+    got = incremental_sessions(spark, raw, state, bucket_seconds=1800)
+    expected = session_table(raw)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
