@@ -6,4 +6,6 @@ tables, visitor sessions, count audits and reports, using only Spark
 DataFrame and Structured Streaming operations.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
