@@ -107,3 +107,24 @@ def test_batch_calendar(spark):
     rows = batch_calendar(spark, "1734307200000", "1734480000000").collect()
     assert [r["batch"] for r in rows] == ["1734307200000", "1734393600000", "1734480000000"]
     assert rows[0]["batch_start"] == dt.datetime(2024, 12, 16)
+
+
+def test_reports_do_not_depend_on_session_zone(spark, tables):
+    from clickflow import catalog
+
+    def run(name):
+        df = getattr(catalog, name)(spark, tables)
+        cols = [
+            F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return sorted(map(str, df.select(*cols).collect()))
+
+    names = ["daily_event_counts", "kst_hourly_activity", "weekly_active_visitors", "session_table"]
+    before = {n: run(n) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = {n: run(n) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
