@@ -158,3 +158,45 @@ def test_random_events_match_single_window(spark, events, bucket):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     table = ss.session_table(raw, bucket_seconds=bucket)
     assert table.count() == expected.where("opens").count()
+
+
+# Made-up events in made-up folders, to check numbering restarts per folder.
+_scoped_events = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=30).map(lambda k: k * 900 + (k % 3))),
+        st.sampled_from(["m1", "m2", None]),
+        st.sampled_from(["1704067200000", "1704153600000"]),
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=_scoped_events)
+def test_sessions_per_folder_match_single_window(spark, events):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    recs = [
+        {"anonymousId": v, "messageId": m, "partition_0": f,
+         "timestamp": None if t is None else (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%dT%H:%M:%SZ")}
+        for v, t, m, f in events
+    ]
+    raw = click_rows(spark, recs)
+    ev = ss.session_events(raw, ["partition_0"])
+    order = [F.col("event_at").asc_nulls_first(), F.col("messageId").asc_nulls_first()]
+    w = Window.partitionBy("anonymousId", "partition_0").orderBy(*order)
+    s = F.unix_seconds("event_at")
+    e = ev.withColumn("g", s - F.lag(s).over(w)).withColumn("rn", F.row_number().over(w))
+    starts = e.where("rn = 1 or g is null or g > 1800")
+    expected = starts.select(
+        F.concat("anonymousId", F.lit("-"), F.row_number().over(w).cast("string")).alias("session_id"),
+        F.col("anonymousId").alias("anonymousid"),
+        F.col("event_at").alias("session_start_at"),
+        F.lead("event_at").over(w).alias("next_session_start_at"),
+        "partition_0",
+    )
+    got = ss.sessions_by_folder(raw)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
