@@ -141,9 +141,22 @@ def rolling(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     it. The last positions, whose span would leave the array, are left out."""
     n = max(0, len(hashes) - max(offsets))
     out = np.full(n, len(offsets), dtype=np.uint64)
-    for k in offsets:
-        out = mix(out * np.uint64(_BASE) + hashes[k : k + n])
-    return out
+    for place, k in enumerate(offsets):
+        out += hashes[k : k + n] * np.uint64(pow(_BASE, place + 1, 1 << 64))
+    return mix(out)
+
+
+def rolling_in_texts(hashes: np.ndarray, words: Words, offsets: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The rolling hashes that lie within one text, and their word positions."""
+    found = rolling(hashes, offsets)
+    text = words.text_of_word()
+    at = np.flatnonzero(text[: len(found)] == text[max(offsets) :][: len(found)])
+    return found[at], at
+
+
+def lists_by_text(values: pa.Array, text: np.ndarray, n: int) -> pa.Array:
+    """One list for each of n texts, given which text each value belongs to."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)), values)
 
 
 def hashes_of(text: str, kind: np.ndarray) -> np.ndarray:
