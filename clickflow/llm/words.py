@@ -73,7 +73,9 @@ class Words:
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
     """The texts of a string column in slices of about ``size`` bytes; a null
     counts as an empty text."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
     if not len(column):
         return
     _, at, data = column.buffers()
