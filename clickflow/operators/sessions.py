@@ -27,8 +27,17 @@ from pyspark.sql import types as T
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 3600
 
-# Bucket of events whose time is null; sorts before every real bucket.
+# Events whose time is null have buckets of their own, from NULL_BUCKET up to
+# NULL_BUCKETS_END; these sort before every real bucket.
 NULL_BUCKET = -(2**62)
+NULL_BUCKETS_END = NULL_BUCKET + 2**20
+
+# Most event ids start with this text; the two characters behind it spread
+# null-time events over buckets in the order of their ids.
+ID_PREFIX = "ajs-next-"
+
+# Optional column of the input, 0 to 255, that says how to spread broken lines.
+DEALT = "__sess_dealt"
 
 # Helper column names (dropped from the result).
 _K = "__sess_key"
@@ -54,13 +63,34 @@ def _key_columns(keys: Sequence[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
+def in_null_bucket(bucket: Column | None = None) -> Column:
+    return (F.col(_B) if bucket is None else bucket) < F.lit(NULL_BUCKETS_END)
+
+
+def _null_time_bucket(visitor: str, tiebreak: str, dealt: Column) -> Column:
+    """The bucket of an event without a time. It never falls as the tie-break
+    rises, so these events keep their order across buckets. Broken lines, which
+    have no visitor and no id either, have no order to keep; they are all alike
+    and would meet in one bucket, so ``dealt`` spreads them."""
+    tie = F.col(tiebreak).cast("string")
+    first, second = (F.ascii(F.substring(tie, len(ID_PREFIX) + k, 1)) for k in (1, 2))
+    place = F.when(first >= 127, F.lit(127 * 128 + 127)).otherwise(first * 128 + F.least(second, F.lit(127)))
+    by_tie = (
+        F.when(tie < ID_PREFIX, F.lit(1)).when(tie.startswith(ID_PREFIX), place + 2).otherwise(F.lit(128 * 128 + 2))
+    )
+    without_id = F.when(F.col(visitor).isNull(), dealt).otherwise(F.lit(0))
+    return F.lit(NULL_BUCKET) + F.when(tie.isNull(), without_id).otherwise(by_tie + 256)
+
+
 def bucket_events(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
+    tiebreak: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add the null-safe key columns, whole epoch seconds and the time bucket.
+    The first key is the visitor.
 
     Text keys are carried only as their null-safe form and restored by
     ``assemble``, so every branch of the plan reads the same columns.
@@ -69,13 +99,14 @@ def bucket_events(
     text_keys = {k for k in keys if isinstance(df.schema[k].dataType, T.StringType)}
     t = F.col(time_col)
     secs = F.unix_seconds(t)
+    dealt = F.col(DEALT) if DEALT in df.columns else F.lit(0)
     return df.select(
-        *[F.col(f"`{c}`") for c in df.columns if c not in text_keys],
+        *[F.col(f"`{c}`") for c in df.columns if c not in text_keys and c != DEALT],
         *key_cols,
         secs.alias(_S),
         # Never null, so the optimizer infers no null filter on the join key
         # for one branch only, and both branches share one shuffle.
-        F.coalesce(F.floor(secs / F.lit(bucket_seconds)), F.lit(NULL_BUCKET)).alias(_B),
+        F.coalesce(F.floor(secs / F.lit(bucket_seconds)), _null_time_bucket(keys[0], tiebreak, dealt), F.lit(NULL_BUCKET)).alias(_B),
     )
 
 
@@ -108,7 +139,7 @@ def within_buckets(
     ]
     order = [t.asc_nulls_first(), *[F.col(f"`{c}`").asc_nulls_first() for c in [*ties, *rest]]]
     w = Window.partitionBy(*part).orderBy(*order)
-    null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
+    null_bucket = in_null_bucket()
     x = x.withColumn(_RN, F.row_number().over(w)).withColumn(_PREV, F.lag(_S).over(w))
     # Openings decided inside the bucket: every null-time event, and any later
     # event more than the gap after its predecessor. The bucket's first event
@@ -117,10 +148,12 @@ def within_buckets(
         _OPEN,
         null_bucket | ((F.col(_RN) > 1) & ((F.col(_S) - F.col(_PREV)) > F.lit(gap_seconds))),
     )
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    # The next opening is the last one met coming from the bucket's end: a
+    # frame that only grows, so the work stays in proportion to the events.
+    later = Window.partitionBy(*part).orderBy(F.desc(_RN)).rowsBetween(Window.unboundedPreceding, -1)
     return x.withColumn(
         _CNT, F.sum(F.col(_OPEN).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn(_NEXT, F.first(F.when(F.col(_OPEN), t), ignorenulls=True).over(later))
+    ).withColumn(_NEXT, F.last(F.when(F.col(_OPEN), t), ignorenulls=True).over(later))
 
 
 def bucket_summary(x: DataFrame, n_keys: int, time_col: str) -> DataFrame:
@@ -146,7 +179,7 @@ def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GA
     the events even for the heaviest key.
     """
     kn = bucket_key_names(n_keys)[:-1]
-    null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
+    null_bucket = in_null_bucket()
     ws = Window.partitionBy(*kn).orderBy(_B)
     prev_b = F.lag(_B).over(ws)
     summary = summary.withColumn("__sess_prev_b", prev_b).withColumn(
@@ -154,11 +187,15 @@ def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GA
     )
     first_opens = (
         F.when(null_bucket, F.lit(False))
-        .when(F.col("__sess_prev_b").isNull() | (F.col("__sess_prev_b") == F.lit(NULL_BUCKET)), F.lit(True))
+        .when(F.col("__sess_prev_b").isNull() | in_null_bucket(F.col("__sess_prev_b")), F.lit(True))
         .otherwise((F.col("__sess_first_s") - F.col("__sess_prev_last_s")) > F.lit(gap_seconds))
     )
     summary = summary.withColumn("__sess_first_opens", first_opens)
     opened = F.col("__sess_n_local") + F.col("__sess_first_opens").cast("long")
+    own_open = F.when(F.col("__sess_first_opens"), F.col("__sess_first_t")).otherwise(F.col("__sess_first_local_open_t"))
+    back = Window.partitionBy(*kn).orderBy(F.desc(_B))
+    next_open = F.last(own_open, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn("__sess_next_b", F.coalesce(F.lag(_B).over(back), F.lit(0)))
     return summary.select(
         *kn,
         _B,
@@ -168,12 +205,8 @@ def chain_buckets(summary: DataFrame, n_keys: int, gap_seconds: int = DEFAULT_GA
         F.coalesce(
             F.sum(opened).over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__sess_offset"),
-        F.first(
-            F.when(F.col("__sess_first_opens"), F.col("__sess_first_t")).otherwise(F.col("__sess_first_local_open_t")),
-            ignorenulls=True,
-        )
-        .over(ws.rowsBetween(1, Window.unboundedFollowing))
-        .alias("__sess_next_bucket_open_t"),
+        # After an event without a time the next one opens, time or not.
+        F.when(~(null_bucket & in_null_bucket(F.col("__sess_next_b"))), next_open).alias("__sess_next_bucket_open_t"),
     )
 
 
@@ -184,7 +217,7 @@ def assemble(x: DataFrame, chained: DataFrame, keys: Sequence[str], columns: Seq
     restored from their null-safe form."""
     part = bucket_key_names(len(keys))
     y = x.join(chained, on=part, how="inner")
-    null_bucket = F.col(_B) == F.lit(NULL_BUCKET)
+    null_bucket = in_null_bucket()
     first_row = F.col(_RN) == 1
     opens = F.col(_OPEN) | (first_row & F.col("__sess_first_opens"))
     prev_secs = F.when(first_row, F.col("__sess_prev_last_s")).otherwise(F.col(_PREV))
@@ -234,9 +267,11 @@ def mark_sessions(
         visitor's next opening (null for the last); null on other events.
     """
     n = len(keys)
-    x = within_buckets(bucket_events(df, keys, time_col, bucket_seconds), n, time_col, tiebreak, gap_seconds)
+    first_tie = tiebreak if isinstance(tiebreak, str) else tiebreak[0]
+    events = bucket_events(df, keys, time_col, first_tie, bucket_seconds)
+    x = within_buckets(events, n, time_col, tiebreak, gap_seconds)
     chained = chain_buckets(bucket_summary(x, n, time_col), n, gap_seconds)
-    return assemble(x, chained, keys, df.columns)
+    return assemble(x, chained, keys, [c for c in df.columns if c != DEALT])
 
 
 def session_id(visitor: Column | str, seq: Column | str) -> Column:

@@ -16,6 +16,7 @@ from clickflow.functions.time import local_time, parse_instant
 from clickflow.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
     DEFAULT_GAP_SECONDS,
+    DEALT,
     mark_sessions,
     session_id,
     session_rollup,
@@ -30,9 +31,14 @@ EVENT_AT = "event_at"
 
 def session_events(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Project raw clicks to what sessions need (visitor, instant, tie-break)
-    before any shuffle, so the wide payload never moves."""
+    before any shuffle, so the wide payload never moves. Broken lines are
+    spread by their landing folder."""
     return raw.select(
-        F.col(VISITOR), parse_instant("timestamp").alias(EVENT_AT), F.col(TIEBREAK), *[F.col(c) for c in extra]
+        F.col(VISITOR),
+        parse_instant("timestamp").alias(EVENT_AT),
+        F.col(TIEBREAK),
+        *[F.col(c) for c in extra],
+        F.pmod(F.xxhash64(BATCH_COLUMN), F.lit(256)).cast("int").alias(DEALT),
     )
 
 

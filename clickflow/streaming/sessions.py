@@ -118,11 +118,11 @@ def add_folder(
     run = state[0] + 1 if state else 1
     floor = state[2] if state else 1
     per_day = 86_400 // bucket_seconds if 86_400 % bucket_seconds == 0 else 1
-    day = F.when(F.col(_B) == F.lit(op.NULL_BUCKET), F.lit(-1)).otherwise(F.floor(F.col(_B) / F.lit(per_day)))
+    day = F.when(op.in_null_bucket(), F.lit(-1)).otherwise(F.floor(F.col(_B) / F.lit(per_day)))
 
     # 1. The folder's events join the event state (rerunning a folder
     #    replaces its own files only).
-    new = op.bucket_events(session_events(folder_rows), [VISITOR], EVENT_AT, bucket_seconds)
+    new = op.bucket_events(session_events(folder_rows), [VISITOR], EVENT_AT, TIEBREAK, bucket_seconds)
     new = new.withColumn(_DAY, day).withColumn(BATCH_COLUMN, F.lit(folder))
     _overwrite(new, p["events"], _DAY, BATCH_COLUMN)
 

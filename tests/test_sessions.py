@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickflow.operators.sessions import bucket_events, bucket_key_names
 from clickflow.plans import sessions as ss
 from clickflow.sources.feeds import read_table
 from tests.builders import click_rows
@@ -200,3 +201,26 @@ def test_sessions_per_folder_match_single_window(spark, events):
     )
     got = ss.sessions_by_folder(raw)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_many_events_in_one_hour_take_linear_work(spark):
+    """No window frame reaches from a row to the partition's end, which Spark
+    would scan again for every row."""
+    raw = click_rows(spark, [{"anonymousId": "a", "messageId": "m", "timestamp": "2024-01-01T00:00:00Z"}])
+    plan = ss.session_table(raw)._jdf.queryExecution().toString()
+    assert "unboundedpreceding" in plan.lower() and "unboundedfollowing" not in plan.lower()
+
+
+def test_events_without_time_are_spread(spark):
+    """Broken lines and one visitor's events without a time fall into many
+    buckets, and the visitor's sessions are still numbered by event id."""
+    ids = [f"ajs-next-{i:04x}{i}" for i in range(0, 65536, 101)] + ["", "a", "ajs-next-", "ajs-next-é", "zz", None]
+    rows = [{"anonymousId": "crawler", "messageId": m, "partition_0": "1"} for m in ids]
+    rows += [{"partition_0": str(f)} for f in range(100) for _ in range(5)]
+    raw = click_rows(spark, rows)
+    events = bucket_events(ss.session_events(raw), [ss.VISITOR], ss.EVENT_AT, ss.TIEBREAK)
+    sizes = [r["count"] for r in events.groupBy(*bucket_key_names(1)).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 0.05 * len(rows)
+    marked = ss.marked_events(raw).where("anonymousId is not null").orderBy("session_seq").collect()
+    assert [r["messageId"] for r in marked] == sorted(ids, key=lambda m: (m is not None, (m or "").encode()))
+    assert [r["session_seq"] for r in marked] == list(range(1, len(ids) + 1))
