@@ -25,7 +25,7 @@ class BitFilter:
         slots = [F.shiftrightunsigned("hash", 64 - LOG_BITS), F.col("hash").bitwiseAND((1 << LOG_BITS) - 1)]
         slots = hashes.toDF("hash").select(F.explode(F.array(*slots)).alias("slot"))
         bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-        found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow().to_pandas()
         words = np.zeros(1 << (LOG_BITS - 6), dtype=np.uint64)
         words[found["at"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
         return cls(words)

@@ -143,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Quali
     labels of both classes every text gets the share of good labels."""
     share = share_of_ones(labels, "quality", FOLDS, HELD_OUT)
     sample = labelled_sample(docs, labels, "quality", ["text"], per_class, FOLDS, HELD_OUT)
-    sample = sample.select("labelled_id", "label_value", F.coalesce("text", F.lit("")).alias("text")).toPandas()
+    sample = sample.select("labelled_id", "label_value", F.coalesce("text", F.lit("")).alias("text")).toArrow().to_pandas()
     sample = sample.sort_values("labelled_id", ignore_index=True)
     y = sample["label_value"].to_numpy(dtype=np.int64)
     if len(np.unique(y)) < 2:

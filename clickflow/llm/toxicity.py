@@ -175,7 +175,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
 
     share = share_of_ones(labels, "toxic", FOLDS, HELD_OUT)
     sample = labelled_sample(docs, labels, "toxic", ["text", "lang"], per_class, FOLDS, HELD_OUT)
-    sample = sample.select("labelled_id", "label_value", F.col("lang").alias("lang"), flat_buckets(F.col("text")).alias("buckets")).toPandas()
+    sample = sample.select("labelled_id", "label_value", F.col("lang").alias("lang"), flat_buckets(F.col("text")).alias("buckets")).toArrow().to_pandas()
     sample = sample.sort_values("labelled_id", ignore_index=True)
     y = sample["label_value"].to_numpy(dtype=np.int64)
     if len(np.unique(y)) < 2:
