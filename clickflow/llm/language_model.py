@@ -32,7 +32,7 @@ from clickflow.sources.workspace import stored
 
 #: Words whose counts tasks hold, at most; the words with restaurants among them;
 #: and the pairs whose tokens sit in these.
-LEXICON, CONTEXTS, PAIRS = 1 << 19, 1 << 16, 1 << 21
+LEXICON, CONTEXTS, PAIRS = 1 << 19, 1 << 16, 1 << 20
 SWEEPS, BURN_IN = 3, 1
 STRENGTH = 1.0
 FOLDS, HELD_OUT = 7, 2
@@ -195,7 +195,7 @@ class Contexts:
 def _by_rank(pairs: DataFrame, value: str, contexts: int) -> tuple[np.ndarray, np.ndarray]:
     """Sum a column of the pairs by context and by word."""
     ranks = F.explode(F.array(F.expr(f"pair div {contexts}"), F.col("pair") % contexts + contexts)).alias("rank")
-    rows = pairs.select(ranks, value).groupBy("rank").agg(F.sum(value).alias("total")).toPandas()
+    rows = pairs.select(ranks, value).groupBy("rank").agg(F.sum(value).alias("total")).toArrow().to_pandas()
     out = np.zeros(2 * contexts)
     out[rows["rank"].to_numpy(dtype=np.int64)] = rows["total"]
     return out[:contexts], out[contexts:]
@@ -216,7 +216,7 @@ def _sweep(pairs: DataFrame, state, seed: int) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["rank", "total"])
 
     contexts = len(state.value.parent)
-    rows = pairs.mapInArrow(tables, "rank long, total long").groupBy("rank").agg(F.sum("total").alias("total")).toPandas()
+    rows = pairs.mapInArrow(tables, "rank long, total long").groupBy("rank").agg(F.sum("total").alias("total")).toArrow().to_pandas()
     out = np.zeros(2 * contexts)
     out[rows["rank"].to_numpy(dtype=np.int64)] = rows["total"]
     return out[:contexts], out[contexts:]
@@ -300,7 +300,7 @@ def fit(texts: DataFrame, lexicon: int = LEXICON, contexts: int = CONTEXTS, pair
     counts = stored(count_words(texts), "word-counts")
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     lowest = lowest_bin(counts.select(_bin(F.col("n"))), lexicon)
-    top = counts.where(_bin(F.col("n")) >= lowest).toPandas()
+    top = counts.where(_bin(F.col("n")) >= lowest).toArrow().to_pandas()
     order = np.lexsort((top["word"], -top["n"]))
     rank = np.empty(len(top), dtype=np.int64)
     rank[order] = np.arange(len(top))
@@ -308,7 +308,7 @@ def fit(texts: DataFrame, lexicon: int = LEXICON, contexts: int = CONTEXTS, pair
     by_word = np.argsort(word)
     lexicon = Lexicon(word[by_word], count[by_word], rank[by_word], contexts)
     rare = counts.where(_bin(F.col("n")) < lowest).groupBy(_bin(F.col("n")))
-    rare = rare.agg(F.avg("n").alias("n"), F.count("*").alias("words")).toPandas()
+    rare = rare.agg(F.avg("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
 
     all_pairs = count_pairs(texts, spark.sparkContext.broadcast(lexicon))
     kept = telling_pairs(all_pairs, lexicon, tokens, pairs)
@@ -335,7 +335,7 @@ def fit(texts: DataFrame, lexicon: int = LEXICON, contexts: int = CONTEXTS, pair
         if sweep < SWEEPS - 1:
             tables, passed_up = _sweep(kept, state, seed + sweep)
 
-    shares = _shares(kept, state, seed + SWEEPS).toPandas().sort_values("pair")
+    shares = _shares(kept, state, seed + SWEEPS).toArrow().to_pandas().sort_values("pair")
     pair, own = shares["pair"].to_numpy(dtype=np.int64), shares["own"].to_numpy(dtype=np.float64)
     passed_on = 1 - np.bincount(pair // contexts, weights=own, minlength=contexts)
     return Model(counts, tokens, words, parents, Tables(lexicon, np.mean(known, axis=0), pair, own, passed_on))
