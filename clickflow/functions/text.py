@@ -12,6 +12,15 @@ from pyspark.sql import types as T
 from clickflow.functions.nested import as_column
 
 
+# What may surround a value: spaces, tabs and line breaks.
+BLANKS = " \t\n\x0b\f\r"
+
+
+def strip_blanks(text: Column | str) -> Column:
+    """The text without surrounding spaces, tabs and line breaks."""
+    return F.btrim(as_column(text), F.lit(BLANKS))
+
+
 @F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -21,8 +21,10 @@ EVENT_TIME_PATTERN = (
 )
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
-# The zone of the calendar keys (Korean time).
-DEFAULT_ZONE = "Asia/Seoul"
+# Calendar keys are in Korean time, taken as nine hours ahead of UTC at all
+# times. The zone's own history differs before 1989, which a wrong client clock
+# can reach.
+LOCAL_HOURS = 9
 
 # Folder names step by one day of epoch milliseconds.
 DAY_MILLIS = 86_400_000
@@ -49,9 +51,9 @@ def utc_wall_time(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(ts)), _epoch_ntz())
 
 
-def local_time(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
-    """The wall time of an instant in ``zone``, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_time(ts))
+def local_time(ts: Column | str) -> Column:
+    """The wall time of an instant plus LOCAL_HOURS, as ``timestamp_ntz``."""
+    return F.timestamp_add("HOUR", F.lit(LOCAL_HOURS), utc_wall_time(ts))
 
 
 def sunday_week_start(local_ts: Column | str) -> Column:

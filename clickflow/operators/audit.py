@@ -122,7 +122,8 @@ def label_audit_rows(rows: DataFrame, suffix: str = ".json") -> DataFrame:
 
     Only files whose path ends in ``suffix`` count (stale copies are
     skipped). Six-label lines map by name; ten-label lines by their position
-    within the batch, in file then line order.
+    within the batch, in file then line order. After ten lines a batch's next
+    check begins, so a check that was stored twice is read twice.
     """
     rows = rows.where(F.col("file").endswith(suffix))
     six = F.create_map(
@@ -134,7 +135,7 @@ def label_audit_rows(rows: DataFrame, suffix: str = ".json") -> DataFrame:
     labelled = rows.select(
         "batch",
         "value",
-        F.when(is_ten, F.get(ten, pos - 1)).otherwise(F.try_element_at(six, F.col("metric"))).alias("dest"),
+        F.when(is_ten, F.get(ten, (pos - 1) % len(TEN_POSITIONS))).otherwise(F.try_element_at(six, F.col("metric"))).alias("dest"),
     ).where(F.col("dest").isNotNull())
     return labelled.select(
         "batch",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,6 @@ def flatten_fields(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFr
     return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
 
 
-def keep_structs(mapping: Mapping[str, Column | str], structs: Iterable[str]) -> dict[str, Column | str]:
-    """Add whole struct columns to a flattening mapping."""
-    out = dict(mapping)
-    for s in structs:
-        out[s] = F.col(s)
-    return out
-
-
 def tag_batch(df: DataFrame, batch: str | None = None) -> DataFrame:
     """Give every row its landing folder in ``partition_0``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.text import normalize_nfc
+from clickflow.functions.text import normalize_nfc, strip_blanks
 from clickflow.functions.time import (
     batch_start,
     local_time,
@@ -21,6 +21,7 @@ from clickflow.functions.time import (
     utc_wall_time,
 )
 from clickflow.operators.audit import key_counts
+from clickflow.operators.repeats import repeated_rows
 from clickflow.plans.logs import CLICK_LOG_COLUMNS, click_event_log
 from clickflow.schemas import BATCH_COLUMN
 
@@ -64,8 +65,8 @@ def hospital_clicks(raw: DataFrame, with_week: bool = False) -> DataFrame:
     action, button = F.col("properties.action"), F.col("properties.button")
     arr = F.when(action.isNotNull(), action.getField("hospital")).otherwise(button.getField("hospital"))
     cols = [
-        F.trim(F.get(arr, 0)).alias("hospital_id"),
-        F.trim(F.get(arr, 1)).alias("hospital_name"),
+        strip_blanks(F.get(arr, 0)).alias("hospital_id"),
+        strip_blanks(F.get(arr, 1)).alias("hospital_name"),
         F.col("anonymousId"),
     ]
     if with_week:
@@ -215,22 +216,17 @@ def duplicate_message_ids(raw: DataFrame) -> DataFrame:
     """Message ids delivered more than once, where they landed, and whether
     all copies agree on every column but the folder.
 
-    One aggregation by id: the folder set per id is as small as its copies,
-    so it is collected instead of counted distinct, which would shuffle the
-    whole payload a second time.
+    Repeated ids are found from the id column alone; only their rows, about one
+    in a hundred, are then read in full and compared.
     """
     payload = F.struct(*[F.col(c) for c in raw.columns if c != BATCH_COLUMN])
-    agg = (
-        raw.where(F.col("messageId").isNotNull())
-        .groupBy("messageId")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.size(F.collect_set(BATCH_COLUMN)).cast("bigint").alias("folders"),
-            F.min(payload).alias("lo"),
-            F.max(payload).alias("hi"),
-        )
+    agg = repeated_rows(raw, ["messageId"]).groupBy("messageId").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.size(F.collect_set(BATCH_COLUMN)).cast("bigint").alias("folders"),
+        F.min(payload).alias("lo"),
+        F.max(payload).alias("hi"),
     )
-    return agg.where(F.col("copies") > 1).select(
+    return agg.select(
         "messageId", "copies", "folders", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 

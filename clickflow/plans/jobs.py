@@ -1,8 +1,7 @@
 """The daily jobs: build, store, read back and audit.
 
-Every job writes tables partitioned by landing folder with dynamic
-partition overwrite, so running a batch again replaces exactly that batch's
-output. Several folders can go through one job in a single pass (a
+Every job writes tables partitioned by landing folder, and running a batch again
+replaces exactly that batch's output. Several folders can go through one job in a single pass (a
 backfill), with sessions restarting per folder as the daily run has them.
 """
 
@@ -71,32 +70,27 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: s
     Returns the stored audit rows; a folder with no rows writes nothing.
     Tables are stored as JSON lines unless ``fmt`` names another format.
     """
-    ours = not raw.is_cached
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    present = sorted(r[0] for r in raw.select(BATCH_COLUMN).distinct().collect())
+    if not present:
+        return _empty(spark, _audit_schema())
+    only = present[0] if len(present) == 1 else None
+    # The input is read once for the log, and again for the few columns that
+    # sessions and counts need.
+    log = click_event_log(raw)
+    write_batch(log, out_root, LOG_TABLE, fmt, only)
+    # Sessions are written and then counted for the audit; keep them rather
+    # than sessionizing the input twice.
+    sessions = session_table(raw, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        present = sorted(r[0] for r in raw.select(BATCH_COLUMN).distinct().collect())
-        if not present:
-            return _empty(spark, _audit_schema())
-        log = click_event_log(raw)
-        write_batch(log, out_root, LOG_TABLE, fmt=fmt)
-        # Sessions are written and then counted for the audit; keep them
-        # rather than sessionizing the input twice.
-        sessions = session_table(raw, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(sessions, out_root, SESSION_TABLE, fmt=fmt)
-            log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present, fmt=fmt)
-            ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
-            audit = reconcile_batch(raw, log_back, sessions, ses_back, by=[BATCH_COLUMN])
-            audit = audit.select(
-                F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN
-            )
-            write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt=fmt)
-        finally:
-            sessions.unpersist()
-        return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present, fmt=fmt).select(*AUDIT_COLUMNS)
+        write_batch(sessions, out_root, SESSION_TABLE, fmt, only)
+        log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present, fmt=fmt)
+        ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
+        audit = reconcile_batch(raw, log_back, sessions, ses_back, by=[BATCH_COLUMN])
+        audit = audit.select(F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN)
+        write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt, only)
     finally:
-        if ours:
-            raw.unpersist()
+        sessions.unpersist()
+    return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present, fmt=fmt).select(*AUDIT_COLUMNS)
 
 
 def daily_click_batch(
@@ -132,21 +126,13 @@ def click_log_audit_job(
 ) -> DataFrame:
     """The event-log job: the log keeping the ``context`` struct, written for
     the batch, read back, with six count-audit rows (zeros for no input)."""
-    ours = not raw.is_cached
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        log = click_event_log(raw, keep_context=True).withColumn(BATCH_COLUMN, F.lit(batch))
-        write_batch(log, out_root, CONTEXT_LOG_TABLE, fmt=fmt)
-        back = read_back(spark, out_root, CONTEXT_LOG_TABLE, log.schema, [batch], fmt=fmt)
-        audit = reconcile(log, back).select(
-            F.lit(batch).alias("batch"), "table_name", "side", "metric", "value", F.lit(batch).alias(BATCH_COLUMN)
-        )
-        write_batch(audit.coalesce(1), out_root, CONTEXT_AUDIT_TABLE, fmt=fmt)
-        stored = read_back(spark, out_root, CONTEXT_AUDIT_TABLE, _audit_schema(), [batch], fmt=fmt)
-        return stored.select(*AUDIT_COLUMNS)
-    finally:
-        if ours:
-            raw.unpersist()
+    log = click_event_log(raw, keep_context=True).withColumn(BATCH_COLUMN, F.lit(batch))
+    write_batch(log, out_root, CONTEXT_LOG_TABLE, fmt, batch)
+    back = read_back(spark, out_root, CONTEXT_LOG_TABLE, log.schema, [batch], fmt=fmt)
+    audit = reconcile(log, back).select(F.lit(batch).alias("batch"), "table_name", "side", "metric", "value")
+    write_batch(audit.coalesce(1), out_root, CONTEXT_AUDIT_TABLE, fmt, batch)
+    stored = read_back(spark, out_root, CONTEXT_AUDIT_TABLE, _audit_schema(), [batch], fmt=fmt)
+    return stored.select(*AUDIT_COLUMNS)
 
 
 def procedure_batch_job(
@@ -157,7 +143,7 @@ def procedure_batch_job(
     log = procedure_log(raw, batch=batch)
     if raw.isEmpty():
         return _empty(spark, log.schema)
-    write_batch(log, out_root, PROCEDURE_TABLE, fmt=fmt)
+    write_batch(log, out_root, PROCEDURE_TABLE, fmt, batch)
     return read_back(spark, out_root, PROCEDURE_TABLE, log.schema, [batch], fmt=fmt)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.nested import nested_field
 from clickflow.functions.time import (
-    DEFAULT_ZONE,
     day_key,
     local_time,
     monday_week_label,
@@ -64,11 +63,10 @@ def click_event_log(
     raw: DataFrame,
     keep_context: bool = False,
     batch: str | None = None,
-    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Flatten raw click events into the 28-column event log.
 
-    ``timestamp`` is the parsed instant as wall time in ``zone``; ``ywd`` is
+    ``timestamp`` is the parsed instant as Korean wall time; ``ywd`` is
     the Sunday starting its local week (a date) and ``yw`` that week's label;
     ``ym`` and ``ymd`` are the UTC month and day of the instant. Text that
     does not parse leaves all five null.
@@ -79,7 +77,7 @@ def click_event_log(
     and there is no folder column.
     """
     instant = parse_instant("timestamp")
-    local = local_time(instant, zone)
+    local = local_time(instant)
     mapping: dict = {
         "anonymousId": "anonymousId",
         "context_useragent": "context.userAgent",
@@ -121,7 +119,7 @@ def click_event_log(
     return flatten_fields(raw, mapping)
 
 
-def procedure_log(raw: DataFrame, batch: str | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+def procedure_log(raw: DataFrame, batch: str | None = None) -> DataFrame:
     """Flatten raw procedure events (pages, searches, promotions) into the
     30-column procedure log.
 
@@ -131,7 +129,7 @@ def procedure_log(raw: DataFrame, batch: str | None = None, zone: str = DEFAULT_
     """
     raw = tag_batch(raw, batch)
     instant = parse_instant("timestamp")
-    local = local_time(instant, zone)
+    local = local_time(instant)
     mapping = {
         "context_page_path": "context.page.path",
         "context_page_referrer": "context.page.referrer",

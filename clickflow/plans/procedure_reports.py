@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.text import strip_leading_zeros
+from clickflow.functions.text import strip_blanks, strip_leading_zeros
 from clickflow.operators.audit import key_counts
 
 PROMOTION_VIEWED = "Promotion Viewed"
@@ -27,8 +27,7 @@ def search_keyword_counts(raw: DataFrame) -> DataFrame:
     case, surrounding white space and Unicode form ignored.
 
     Rows are first reduced to distinct (raw keyword, user) pairs, and the
-    Python normalizer runs once per distinct spelling; the spelling-to-keyword
-    map is small and joins back to the pairs.
+    Python normalizer runs on these.
     """
     kw = F.col("context.page.search.keyword")
     pairs = (
@@ -36,9 +35,8 @@ def search_keyword_counts(raw: DataFrame) -> DataFrame:
         .groupBy(kw.alias("raw_keyword"), F.col("userId"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spellings = pairs.select("raw_keyword").distinct().withColumn("keyword", normalize_keyword("raw_keyword"))
     return (
-        pairs.join(spellings, "raw_keyword")
+        pairs.withColumn("keyword", normalize_keyword("raw_keyword"))
         .where(F.col("keyword") != "")
         .groupBy("keyword")
         .agg(F.sum("n").alias("searches"), F.countDistinct("userId").alias("users"))
@@ -68,7 +66,7 @@ def promotion_performance(raw: DataFrame) -> DataFrame:
 def promotion_position_counts(raw: DataFrame) -> DataFrame:
     """Promotion views and clicks by slot position; ' 2', '2' and '02' are
     one position."""
-    pos = strip_leading_zeros(F.trim(F.col("properties.position")))
+    pos = strip_leading_zeros(strip_blanks("properties.position"))
     return (
         _promotions(raw)
         .groupBy(pos.alias("position"))
@@ -107,13 +105,13 @@ def procedure_key_counts(raw: DataFrame) -> DataFrame:
 
 def integration_session_paths(log: DataFrame) -> DataFrame:
     """Per analytics-integration session: where it entered (the page path of
-    its earliest timed event that has one, ties by message id), how many page
+    its earliest timed event that has one, ties by message id, then by path), how many page
     views, searches, promotion views and clicks it held, and its first and
     last time (Korean wall time). One aggregation per session id."""
     has_entry = F.col("context_page_path").isNotNull() & F.col("timestamp").isNotNull()
     entry = F.min_by(
         F.when(has_entry, F.col("context_page_path")),
-        F.when(has_entry, F.struct(F.col("timestamp"), F.col("messageId"))),
+        F.when(has_entry, F.struct("timestamp", "messageId", "context_page_path")),
     )
     return (
         log.where(F.col("integrations_session_id").isNotNull())

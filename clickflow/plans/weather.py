@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.repeats import repeated_rows
 from clickflow.operators.extremes import (
     DESCRIPTIVE,
     MEASURES,
@@ -75,10 +76,10 @@ def station_measure_summary(df: DataFrame, measures=MEASURES) -> DataFrame:
 def duplicate_readings(df: DataFrame) -> DataFrame:
     """Station-days reported more than once, and whether the copies agree."""
     row = F.struct(*[F.col(c) for c in df.columns])
-    agg = df.groupBy("STATION", "DATE").agg(
+    agg = repeated_rows(df, ["STATION", "DATE"]).groupBy("STATION", "DATE").agg(
         F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi")
     )
-    return agg.where(F.col("copies") > 1).select(
+    return agg.select(
         "STATION", "DATE", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 

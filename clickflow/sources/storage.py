@@ -1,18 +1,18 @@
 """Writing tables per landing folder and reading them back losslessly.
 
 Tables are stored as JSON lines partitioned by ``partition_0``. Writing a
-batch replaces only that batch's partitions (dynamic partition overwrite),
-so reruns are idempotent and other batches stay untouched. Timestamps are
+batch replaces only that batch's partitions, so reruns are idempotent and other
+batches stay untouched. Timestamps are
 written with microseconds so a read-back equals what was written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.schemas import BATCH_COLUMN
+from clickflow.sources.workspace import path_exists
 
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,12 +25,26 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_batch(df: DataFrame, root: str, table: str, fmt: str = "json") -> None:
-    """Write ``df`` partitioned by folder, replacing only the folders it holds."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN)
+def folder_path(root: str, table: str, batch: str) -> str:
+    return f"{table_path(root, table)}/{BATCH_COLUMN}={batch}"
+
+
+def write_batch(df: DataFrame, root: str, table: str, fmt: str = "json", batch: str | None = None) -> None:
+    """Write ``df`` partitioned by folder, replacing only the folders it holds.
+
+    With ``batch``, all rows belong to that folder and go straight into it; what
+    it held before is replaced even if there are no rows now. Without, rows are
+    first brought together by folder, so that a folder gets a few files of a
+    good size rather than one from every task.
+    """
+    if batch is not None:
+        w, path = df.drop(BATCH_COLUMN).write, folder_path(root, table, batch)
+    else:
+        w = df.hint("rebalance", BATCH_COLUMN).write.option("partitionOverwriteMode", "dynamic")
+        w, path = w.partitionBy(BATCH_COLUMN), table_path(root, table)
     if fmt == "json":
         w = w.options(**JSON_OPTIONS)
-    w.format(fmt).save(table_path(root, table))
+    w.format(fmt).mode("overwrite").save(path)
 
 
 def stored_schema(df_or_schema: DataFrame | T.StructType) -> T.StructType:
@@ -50,13 +64,16 @@ def read_back(
     fmt: str = "json",
 ) -> DataFrame:
     """Read a stored table with its known schema (inferred only when none is
-    given); ``batches`` limits it to those folders by partition pruning."""
+    given). With ``batches`` only these folders are listed and read; those that
+    aren't there have no rows."""
     reader = spark.read.format(fmt)
     if fmt == "json":
         reader = reader.options(**JSON_OPTIONS)
     if schema is not None:
         reader = reader.schema(stored_schema(schema))
-    df = reader.load(table_path(root, table))
-    if batches is not None:
-        df = df.where(F.col(BATCH_COLUMN).isin(*batches))
-    return df
+    if batches is None:
+        return reader.load(table_path(root, table))
+    paths = [p for b in batches if path_exists(spark, p := folder_path(root, table, b))]
+    if not paths and schema is not None:
+        return spark.createDataFrame([], stored_schema(schema))
+    return reader.option("basePath", table_path(root, table)).load(paths)

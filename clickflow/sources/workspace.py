@@ -57,21 +57,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists and holds at least one non-empty data file
-    (names starting with '_' or '.' are markers and staging files)."""
-    p, fs = hadoop_path(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if st.getLen() > 0 and not name.startswith(("_", ".")):
-            return True
-    return False
-
-
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     p, fs = hadoop_path(spark, folder)
     if not fs.exists(p):

@@ -2,8 +2,8 @@
 
 State lives in Spark's state store under each query's checkpoint. Every
 trigger writes the query's complete output as a new snapshot keyed by its
-batch id (a replayed batch rewrites only its own snapshot), and readers take
-the newest snapshot, so a restarted query resumes from its last committed
+batch id (a replayed batch rewrites only its own snapshot). A snapshot becomes
+current once it is written in full, and readers take the current one, so a restarted query resumes from its last committed
 state without double counting.
 """
 
@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.time import parse_instant
 from clickflow.schemas import BATCH_COLUMN, CLICK_SCHEMA
+from clickflow.sources.workspace import current_state, record_state
 from clickflow.streaming.ingest import landing_stream
 
 
 def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/epoch={batch_id}")
+        record_state(batch.sparkSession, f"{path}-complete", str(batch_id))
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot written by a query's triggers."""
-    snaps = spark.read.parquet(path)
-    return snaps.where(F.col("epoch") == snaps.agg(F.max("epoch")).scalar()).drop("epoch")
+    return spark.read.parquet(f"{path}/epoch={current_state(spark, f'{path}-complete')}")
 
 
 def _run_complete(agg: DataFrame, checkpoint_dir: str, result_dir: str) -> None:

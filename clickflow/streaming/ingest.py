@@ -17,6 +17,9 @@ from clickflow.operators.flatten import tag_batch
 from clickflow.plans.logs import click_event_log, procedure_log
 from clickflow.schemas import BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 
+# A thousand years.
+ANY_AGE = "365000d"
+
 FEEDS = {
     "click": (CLICK_SCHEMA, click_event_log),
     "procedure": (PROCEDURE_SCHEMA, procedure_log),
@@ -28,22 +31,19 @@ def landing_stream(
     landing_root: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Raw events of every folder under ``landing_root`` as a file stream,
     with the folder in ``partition_0``.
 
-    A file counts as new by its path. Spark ignores files whose modification
-    time is older than ``max_file_age`` (seven days by default) before the
-    newest file seen; late files keep their upload time, so the default only
-    matters when files arrive with old timestamps, and a longer age keeps
-    more seen paths in memory.
+    A file counts as new by its path, however old its modification time: moved
+    or copied files may keep an old one. For that the stream remembers every
+    path it has seen. ``max_file_age`` bounds this memory, but files that are
+    older than the newest one by more are then never read.
     """
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return tag_batch(reader.json(f"{landing_root.rstrip('/')}/*/"))
 
 
@@ -54,7 +54,7 @@ def ingest_new_files(
     checkpoint_dir: str,
     feed: str = "click",
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> None:
     """One ingest run: append the log rows of all new landing files to
     ``out_dir`` (partitioned by folder) and stop when caught up."""

@@ -43,7 +43,7 @@ _K, _KN, _B = _KEYS
 
 def _paths(state_dir: str) -> dict[str, str]:
     s = state_dir.rstrip("/")
-    return {n: f"{s}/{n}" for n in ("events", "summary", "candidates", "sessions", "visitors", "current")}
+    return {n: f"{s}/{n}" for n in ("events", "summary", "candidates", "sessions", "visitors", "folders", "current")}
 
 
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
@@ -98,6 +98,26 @@ def processed_folders(spark: SparkSession, state_dir: str) -> str | None:
     return state[1] if state else None
 
 
+_MARK = "__sess_mark"
+
+
+def folder_marks(raw: DataFrame) -> dict[str, str]:
+    """For each folder of ``raw`` a text that changes when its rows do."""
+    content = F.sum(F.xxhash64(VISITOR, "timestamp", TIEBREAK).cast("decimal(20,0)"))
+    rows = raw.groupBy(BATCH_COLUMN).agg(F.concat_ws(" ", F.count(F.lit(1)), content).alias(_MARK))
+    return {r[BATCH_COLUMN]: r[_MARK] for r in rows.collect()}
+
+
+def _stored_marks(spark: SparkSession, state_dir: str) -> dict[str, str]:
+    """The marks of the folders in the state, as they were when last added."""
+    p = _paths(state_dir)
+    state = _state_of(spark, p)
+    if state is None:
+        return {}
+    rows = _runs(spark.read.parquet(p["folders"]), 1, state[0])
+    return {r[BATCH_COLUMN]: r[_MARK] for r in rows.groupBy(BATCH_COLUMN).agg(F.max_by(_MARK, _RUN).alias(_MARK)).collect()}
+
+
 def _latest(df: DataFrame) -> DataFrame:
     """Rows of the newest run that wrote each (visitor, bucket)."""
     newest = F.max(_RUN).over(Window.partitionBy(*_KEYS))
@@ -111,8 +131,11 @@ def add_folder(
     state_dir: str,
     gap_seconds: int = op.DEFAULT_GAP_SECONDS,
     bucket_seconds: int = op.DEFAULT_BUCKET_SECONDS,
+    mark: str | None = None,
 ) -> None:
-    """Fold one landing folder's raw click rows into the stored state."""
+    """Fold one landing folder's raw click rows into the stored state. A folder
+    may come in any order, and again when rows were added to it. ``mark`` is its
+    text from ``folder_marks`` if that is known."""
     p = _paths(state_dir)
     state = _state_of(spark, p)
     run = state[0] + 1 if state else 1
@@ -165,6 +188,8 @@ def add_folder(
     )
     _overwrite(keyed, p["sessions"], _RUN)
     _overwrite(visitors.withColumn(_RUN, F.lit(run)), p["visitors"], _RUN)
+    mark = mark or folder_marks(folder_rows.withColumn(BATCH_COLUMN, F.lit(folder)))[folder]
+    _overwrite(spark.createDataFrame([(folder, mark, run)], f"{BATCH_COLUMN} string, {_MARK} string, {_RUN} int"), p["folders"], _RUN)
     record_state(spark, p["current"], f"{run} {folder} {floor}")
 
 
@@ -200,18 +225,18 @@ def incremental_sessions(
     bucket_seconds: int = op.DEFAULT_BUCKET_SECONDS,
     compact_every: int | None = None,
 ) -> DataFrame:
-    """Process the folders of ``raw`` in increasing order, one run each,
-    resuming after the last folder already in the state, and return the
-    final session table. With ``compact_every``, the state is compacted
+    """Process the folders of ``raw`` that are new or have changed, in increasing
+    order, one run each, and return the final session table. So a folder that
+    was filled late is added when it comes, as are rows that were added to a
+    processed one. With ``compact_every``, the state is compacted
     after that many folders."""
-    folders = sorted((r[0] for r in raw.select(BATCH_COLUMN).distinct().collect()), key=lambda b: (len(b), b))
-    done = processed_folders(spark, state_dir)
+    marks, done = folder_marks(raw), _stored_marks(spark, state_dir)
     added = 0
-    for folder in folders:
-        if done is not None and (len(folder), folder) <= (len(done), done):
+    for folder in sorted(marks, key=lambda b: (len(b), b)):
+        if done.get(folder) == marks[folder]:
             continue
         rows = raw.where(F.col(BATCH_COLUMN) == F.lit(folder))
-        add_folder(spark, rows, folder, state_dir, gap_seconds, bucket_seconds)
+        add_folder(spark, rows, folder, state_dir, gap_seconds, bucket_seconds, marks[folder])
         added += 1
         if compact_every and added % compact_every == 0:
             compact(spark, state_dir)

@@ -74,3 +74,14 @@ def test_check_files_round_trip(spark, tables, workdir):
         if r["file"].endswith(".json")
     )
     assert got == expected
+
+
+def test_a_second_check_of_a_batch_is_counted(spark):
+    """Ten more lines of the same labels are another check, not lines to drop."""
+    labels = ["s3MessageidCount", "distinctCount", "TotalCount", "redShiftMessageidCount", "distinctCount",
+              "TotalCount", "s3SessionidCount", "totalCount", "redShiftSessionidCount", "totalCount"]
+    lines = [(f"b1/{f}.json", i, "1", label, f * 100 + i) for f in (1, 2) for i, label in enumerate(labels)]
+    rows = label_audit_rows(spark.createDataFrame(lines, "file string, line int, batch string, metric string, value long"))
+    assert rows.count() == 20
+    by_metric = rows.groupBy("table_name", "side", "metric").agg(F.sort_array(F.collect_list("value")).alias("v")).collect()
+    assert len(by_metric) == 10 and all(b - a == 100 for a, b in (r["v"] for r in by_metric))

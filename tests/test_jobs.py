@@ -12,6 +12,7 @@ from clickflow.plans.logs import click_event_log, procedure_log
 from clickflow.schemas import BATCH_COLUMN, PROCEDURE_SCHEMA
 from clickflow.sources.feeds import read_click_events, read_table
 from clickflow.sources.storage import read_back, write_batch
+from tests.builders import click_rows
 
 BATCH = "1734393600000"
 
@@ -210,3 +211,20 @@ def test_compressed_landing_files_are_read(spark, workdir):
         f.write('{"messageId": "m2"}\n{"messageId": "m3"}\n')
     rows = read_click_events(spark, f"{workdir}/land", BATCH).collect()
     assert sorted(r["messageId"] for r in rows) == ["m1", "m2", "m3"]
+
+
+def test_an_emptied_folder_replaces_its_earlier_output(spark, workdir):
+    raw = click_rows(spark, [{"messageId": "m1"}, {"messageId": "m2"}], BATCH)
+    values = lambda rows: [r["value"] for r in rows.collect()]
+    assert values(jobs.click_log_audit_job(spark, raw, workdir, BATCH)) == [2] * 6
+    assert values(jobs.click_log_audit_job(spark, raw.limit(0), workdir, BATCH)) == [0] * 6
+
+
+def test_folders_get_few_files(spark, workdir):
+    """However many tasks hold rows of a folder, its rows are brought together."""
+    df = spark.range(0, 4000, 1, 40).selectExpr("id", f"cast(id % 5 as string) as {BATCH_COLUMN}")
+    write_batch(df, workdir, "t")
+    files = [len([f for f in os.listdir(f"{workdir}/t/{BATCH_COLUMN}={b}") if f.endswith(".json")]) for b in range(5)]
+    assert max(files) <= 2
+    assert read_back(spark, workdir, "t", df.schema, ["1", "3", "absent"]).count() == 1600
+    assert read_back(spark, workdir, "t", df.schema, ["absent"]).count() == 0

@@ -14,6 +14,7 @@ from clickflow.schemas import BATCH_COLUMN
 from clickflow.sources.feeds import read_table
 from clickflow.streaming import counts, ingest
 from clickflow.streaming.sessions import incremental_sessions
+from tests.builders import click_rows
 
 FOLDERS = ["1734307200000", "1734393600000", "1734480000000"]
 
@@ -202,3 +203,27 @@ def test_incremental_sessions_random_arrivals(spark, events, tmp_path_factory):
     got = incremental_sessions(spark, raw, state, bucket_seconds=1800)
     expected = session_table(raw)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_files_with_old_dates_are_ingested(spark, workdir):
+    """A moved or copied file may keep a modification time of long ago."""
+    raw = click_rows(spark, [{"messageId": m, "partition_0": b} for m, b in (("m1", FOLDERS[1]), ("m2", FOLDERS[0]))])
+    land, out, ck = f"{workdir}/land", f"{workdir}/log", f"{workdir}/ck"
+    _land(raw, land, FOLDERS[1], "a")
+    ingest.ingest_new_files(spark, land, out, ck)
+    _land(raw, land, FOLDERS[0], "old")
+    for name in os.listdir(f"{land}/{FOLDERS[0]}"):
+        os.utime(f"{land}/{FOLDERS[0]}/{name}", (1_000_000_000, 1_000_000_000))
+    ingest.ingest_new_files(spark, land, out, ck)
+    assert sorted(r["messageId"] for r in ingest.ingested_log(spark, out).collect()) == ["m1", "m2"]
+
+
+def test_incremental_sessions_take_late_folders_and_late_rows(spark, workdir):
+    day = lambda d, h, visitor: {"anonymousId": visitor, "messageId": f"{visitor}{d}{h}", "timestamp": f"2024-12-{d}T{h}:00:00Z"}
+    rows = [{**day(16 + i, h, v), "partition_0": f} for i, f in enumerate(FOLDERS) for h in (10, 12) for v in "ab"]
+    all_rows = click_rows(spark, [*rows, {**day(17, 11, "a"), "partition_0": FOLDERS[1]}])
+    without_second = click_rows(spark, [r for r in rows if r["partition_0"] != FOLDERS[1]])
+    state = f"{workdir}/state"
+    for raw in (without_second, click_rows(spark, rows), all_rows):
+        got, expected = incremental_sessions(spark, raw, state), session_table(raw)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -128,3 +128,11 @@ def test_reports_do_not_depend_on_session_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_local_time_is_always_nine_hours_ahead(spark):
+    """Also where Korean clocks once differed, which wrong client clocks reach."""
+    texts = ["1988-07-01T00:00:00Z", "1958-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "2024-12-31T15:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(local_time(parse_instant("t")).cast("string")).collect()]
+    assert got == ["1988-07-01 09:00:00", "1958-01-01 09:00:00", "0001-01-01 09:00:00", "2025-01-01 00:00:00"]
