@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from clickflow.operators import audit as audit_ops
 from clickflow.operators import extremes as ex
 from clickflow.operators.landing import landing_inventory as _inventory
+from clickflow.plans import attribution
 from clickflow.plans import click_reports as cr
 from clickflow.plans import jobs
 from clickflow.plans import procedure_reports as pr
 from clickflow.plans import sessions as ss
+from clickflow.plans import visitors as people
 from clickflow.plans import weather as wx
 from clickflow.plans.logs import click_event_log, procedure_log as _procedure_log
 from clickflow.schemas import BATCH_COLUMN
@@ -445,3 +447,26 @@ def approx_reading_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def incremental_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The continuous session table maintained folder by folder."""
     return folder_sessions.incremental_sessions(spark, _clicks(spark, root), fresh_dir(spark, "incremental-sessions"))
+
+
+# ---- people ---------------------------------------------------------------
+
+
+def visitor_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor ids of the same person, joined by shared logins across devices."""
+    return people.visitor_identity_groups(_clicks(spark, root))
+
+
+def weekly_visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the visitors first seen in a week, how many come back in each later week."""
+    return people.weekly_visitor_retention(click_event_log(_clicks(spark, root)))
+
+
+def hospital_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital: sessions that viewed its page, and how many went on to click."""
+    return ss.hospital_session_funnel(_clicks(spark, root))
+
+
+def search_click_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital clicks credited to their user's latest search, per keyword."""
+    return attribution.search_click_attribution(_clicks(spark, root), _procedures(spark, root))

@@ -21,8 +21,8 @@ def _least_neighbour(pairs: DataFrame) -> DataFrame:
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Columns ``id`` and ``component``, the least id that can be reached, for
-    every id in a pair of the first two columns of ``pairs`` (integers; a pair
-    with a null, or of an id with itself, says nothing).
+    every id in a pair of the first two columns of ``pairs`` (of any type that has
+    an order; a pair with a null, or of an id with itself, says nothing).
 
     Alternates two steps until nothing changes: link every vertex's greater
     neighbours to its least one, then link its smaller neighbours and itself

@@ -9,6 +9,8 @@ hospital) is reduced to one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,20 +60,21 @@ def approx_daily_visitors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def hospital_clicks(raw: DataFrame, with_week: bool = False) -> DataFrame:
-    """One row per click on a hospital: the action struct when present,
-    otherwise the button struct; slot 1 of its array (trimmed) is the
-    hospital id, slot 2 the name. Clicks without an id are dropped."""
+def clicked_hospital(slot: int) -> Column:
+    """Of a raw click event the hospital's id (slot 0) or name (slot 1), without
+    surrounding blanks: from the action struct when present, otherwise from the
+    button struct; null for other events."""
     action, button = F.col("properties.action"), F.col("properties.button")
-    arr = F.when(action.isNotNull(), action.getField("hospital")).otherwise(button.getField("hospital"))
-    cols = [
-        strip_blanks(F.get(arr, 0)).alias("hospital_id"),
-        strip_blanks(F.get(arr, 1)).alias("hospital_name"),
-        F.col("anonymousId"),
-    ]
-    if with_week:
-        cols.append(sunday_week_start(local_time(parse_instant("timestamp"))).alias("ywd"))
-    clicks = raw.where(action.isNotNull() | button.isNotNull()).select(*cols)
+    hospital = F.when(action.isNotNull(), action.getField("hospital")).otherwise(button.getField("hospital"))
+    return strip_blanks(F.get(hospital, slot))
+
+
+def hospital_clicks(raw: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per click on a hospital with its id and name, the visitor and the
+    ``extra`` columns. Clicks without an id are dropped."""
+    clicks = raw.select(
+        clicked_hospital(0).alias("hospital_id"), clicked_hospital(1).alias("hospital_name"), "anonymousId", *extra
+    )
     return clicks.where(F.col("hospital_id").isNotNull() & (F.col("hospital_id") != ""))
 
 
@@ -111,7 +114,7 @@ def hospital_click_ranking(raw: DataFrame, n: int = 20) -> DataFrame:
 def weekly_top_hospitals(raw: DataFrame, n: int = 10) -> DataFrame:
     """Per Sunday-start week, the ``n`` most-clicked hospitals."""
     per_week = (
-        hospital_clicks(raw, with_week=True)
+        hospital_clicks(raw, [sunday_week_start(local_time(parse_instant("timestamp"))).alias("ywd")])
         .where(F.col("ywd").isNotNull())
         .groupBy("ywd", "hospital_id")
         .agg(F.count(F.lit(1)).alias("clicks"))

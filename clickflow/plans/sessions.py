@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.functions.text import strip_blanks
 from clickflow.functions.time import local_time, parse_instant
 from clickflow.operators.sessions import (
     DEFAULT_BUCKET_SECONDS,
@@ -22,6 +23,7 @@ from clickflow.operators.sessions import (
     session_rollup,
     session_starts,
 )
+from clickflow.plans.click_reports import clicked_hospital
 from clickflow.schemas import BATCH_COLUMN
 
 VISITOR = "anonymousId"
@@ -137,6 +139,27 @@ def cross_folder_sessions(raw: DataFrame) -> DataFrame:
     )
 
 
+def hospital_session_funnel(raw: DataFrame) -> DataFrame:
+    """Per hospital: the sessions that viewed its page, those of them that went
+    on to click an action or button for it, and their share.
+
+    A session counts once for a hospital, and only if the click came at or after
+    its first view there. Events without a valid time divide sessions but are
+    neither views nor clicks.
+    """
+    viewed = F.when(F.col("type") == "page", strip_blanks("hospitalId"))
+    events = marked_events(_known_visitors(raw).withColumns({"viewed": viewed, "clicked": clicked_hospital(0)}), extra=("viewed", "clicked"))
+    steps = F.array(F.struct(F.col("viewed").alias("id"), F.lit(True).alias("view")), F.struct(F.col("clicked").alias("id"), F.lit(False).alias("view")))
+    steps = events.where(F.col(EVENT_AT).isNotNull()).select(VISITOR, "session_seq", EVENT_AT, F.explode(steps).alias("step")).where("step.id != ''")
+    per_session = steps.groupBy(VISITOR, "session_seq", F.col("step.id").alias("hospital_id")).agg(
+        F.min(F.when(F.col("step.view"), F.col(EVENT_AT))).alias("first_view"), F.max(F.when(~F.col("step.view"), F.col(EVENT_AT))).alias("last_click")
+    )
+    counts = per_session.where("first_view is not null").groupBy("hospital_id").agg(
+        F.count(F.lit(1)).alias("view_sessions"), F.count_if(F.col("last_click") >= F.col("first_view")).alias("click_sessions")
+    )
+    return counts.withColumn("conversion", F.col("click_sessions") / F.col("view_sessions"))
+
+
 def session_length_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of events per session and
     of session duration (rank error about 1/accuracy of the count)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickflow.schemas import BATCH_COLUMN, CLICK_SCHEMA
+from clickflow.schemas import BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 
 
 def _fill(schema: T.StructType, rec: dict | None):
@@ -26,3 +26,10 @@ def click_rows(spark: SparkSession, records: list[dict], batch: str = "170406720
     schema = T.StructType([*CLICK_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
     rows = [_fill(schema, {BATCH_COLUMN: batch, **r}) for r in records]
     return spark.createDataFrame(rows, schema)
+
+
+def procedure_rows(spark: SparkSession, records: list[dict], batch: str = "1704067200000") -> DataFrame:
+    """Raw procedure events from partial records, like ``click_rows``."""
+    schema = T.StructType([*PROCEDURE_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
+    rows = [_fill(schema, {BATCH_COLUMN: batch, **r}) for r in records]
+    return spark.createDataFrame(rows, schema)
