@@ -130,7 +130,8 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text
 
 def without_contaminated(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that share no passage with a test item."""
-    leaked = contaminated(docs, tests, id_col, text_col).select("key").distinct()
+    # stored, its size is known beforehand: if small it is broadcast, and no text moves for this join
+    leaked = stored(contaminated(docs, tests, id_col, text_col).select("key").distinct(), "contaminated")
     return docs.join(leaked, row_key(docs[id_col], docs[text_col]) == leaked["key"], "left_anti")
 
 

@@ -145,7 +145,9 @@ def plan_mix(sizes: DataFrame, weights: Weights, share: float = 1.0, most: int =
     draws = _with_source(draws.withColumn("place", F.row_number().over(order)), ends_at)
     shard = F.size(F.filter("run_ends", lambda end: end < F.col("place")))
     draws = draws.select("source", "block", F.struct("pass", shard.alias("shard"), "end").alias("draw"))
-    return Plan(sources, draws.groupBy("source", "block").agg(F.sort_array(F.collect_list("draw")).alias("draws")))
+    draws = draws.groupBy("source", "block").agg(F.sort_array(F.collect_list("draw")).alias("draws"))
+    # stored, its size is known beforehand: if small it is broadcast, and no text moves to find its draws
+    return Plan(sources, stored(draws, "mix-draws"))
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
