@@ -407,4 +407,6 @@ def document_scores(spark, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False))
     model = fit(docs.where(~held_out).select("text"))
-    return score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    scores = score(docs, model)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
