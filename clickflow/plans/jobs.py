@@ -70,26 +70,27 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: s
     Returns the stored audit rows; a folder with no rows writes nothing.
     Tables are stored as JSON lines unless ``fmt`` names another format.
     """
-    present = sorted(r[0] for r in raw.select(BATCH_COLUMN).distinct().collect())
-    if not present:
-        return _empty(spark, _audit_schema())
-    only = present[0] if len(present) == 1 else None
-    # The input is read once for the log, and again for the few columns that
-    # sessions and counts need.
-    log = click_event_log(raw)
-    write_batch(log, out_root, LOG_TABLE, fmt, only)
-    # Sessions are written and then counted for the audit; keep them rather
-    # than sessionizing the input twice.
-    sessions = session_table(raw, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The input is read once for the log, and once for the few columns that
+    # sessions and counts need; only these are kept. Sessions are written and
+    # then counted for the audit, so they are kept, too.
+    narrow = raw.select("anonymousId", "timestamp", "messageId", BATCH_COLUMN).persist(StorageLevel.MEMORY_AND_DISK)
+    sessions = session_table(narrow, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        present = sorted(r[0] for r in narrow.select(BATCH_COLUMN).distinct().collect())
+        if not present:
+            return _empty(spark, _audit_schema())
+        only = present[0] if len(present) == 1 else None
+        log = click_event_log(raw)
+        write_batch(log, out_root, LOG_TABLE, fmt, only)
         write_batch(sessions, out_root, SESSION_TABLE, fmt, only)
         log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present, fmt=fmt)
         ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
-        audit = reconcile_batch(raw, log_back, sessions, ses_back, by=[BATCH_COLUMN])
+        audit = reconcile_batch(narrow, log_back, sessions, ses_back, by=[BATCH_COLUMN])
         audit = audit.select(F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN)
         write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt, only)
     finally:
         sessions.unpersist()
+        narrow.unpersist()
     return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present, fmt=fmt).select(*AUDIT_COLUMNS)
 
 
