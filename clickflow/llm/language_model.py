@@ -1,19 +1,16 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Every word that often precedes others has a restaurant, in which each word that
-followed it is a customer. Customers sit at tables, and each table is itself a
+Every word has a restaurant, in which each word that followed it is a customer. Customers sit at tables, and each table is itself a
 customer of the one parent restaurant that all contexts share, whose own tables
 draw on a uniform base. A word's probability in a context is what its customers
 there have beyond the discount of their tables, plus what the tables pass on
 from the parent. How many tables a word has is not observed: it is sampled by
 Gibbs sweeps, each of which seats all customers anew given the state of the sweep
-before, and predictions use the average over the kept sweeps.
+before, and predictions use the average of several seatings in the last.
 
-Spark counts words and word pairs over the whole corpus and seats them where
-they lie. What tasks need to look up while they read texts has a fixed size: the
-counts of the most frequent words, and the pairs that tell most. Tokens of
-other pairs sit in the parent directly, and those with a rarer word are joined
-with the full table of counts.
+Spark counts all words and word pairs of the corpus and seats them where they
+lie. While they read texts, tasks look up the most frequent words and pairs in
+memory, whose number is fixed; all others are joined with the stored tables.
 """
 
 from __future__ import annotations
@@ -30,15 +27,17 @@ from clickflow.llm.labelled import fold
 from clickflow.llm.words import SPACED, find_words, hash_words, lists_by_text, slices
 from clickflow.sources.workspace import stored
 
-#: Words whose counts tasks hold, at most; the words with restaurants among them;
-#: and the pairs whose tokens sit in these.
-LEXICON, CONTEXTS, PAIRS = 1 << 19, 1 << 16, 1 << 20
-SWEEPS, BURN_IN = 3, 1
+#: Words and pairs that tasks hold in memory, at most; the others are joined.
+LEXICON, PAIRS = 1 << 19, 1 << 20
+#: Sweeps over all customers, and the seatings in the last one that are averaged.
+SWEEPS, DRAWS = 3, 3
 STRENGTH = 1.0
 FOLDS, HELD_OUT = 7, 2
 
 #: The token behind a text's last word.
 END = np.uint64(0x656E64206F662074)
+#: Marks the ids of words that are not in the lexicon.
+SIGN = np.uint64(1 << 63)
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -111,13 +110,10 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
 @dataclass
 class Lexicon:
     """The most frequent words in the order of their hashes, with their counts.
-    ``rank`` numbers them from the most frequent, and the first ``contexts``
-    of them have restaurants."""
+    It only saves joins: what is not in it is looked up in stored tables."""
 
     word: np.ndarray
     count: np.ndarray
-    rank: np.ndarray
-    contexts: int
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """The place of each token's word, or -1."""
@@ -126,27 +122,36 @@ class Lexicon:
         at = np.minimum(np.searchsorted(self.word, tokens), len(self.word) - 1)
         return np.where(self.word[at] == tokens, at, -1)
 
-    def in_context(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given the places of consecutive tokens, the restaurant of the token
-        before each, or -1; and both tokens as one number, or -1 if either has
-        no restaurant. Before the first token stands the END of another text."""
-        rank = np.where(at >= 0, np.append(self.rank, 0)[at], self.contexts)
-        rank = np.where(rank < self.contexts, rank, -1)
-        end = self.find(np.array([END]))
-        context = np.append(np.where(end >= 0, np.append(self.rank, 0)[end], -1), rank[:-1])
-        return context, np.where((context >= 0) & (rank >= 0), context * self.contexts + rank, -1)
+    def ids(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token's word, or a negative number made of its hash."""
+        at = self.find(tokens)
+        return np.where(at >= 0, at, (tokens | SIGN).view(np.int64))
+
+    def contexts(self, ids: np.ndarray) -> np.ndarray:
+        """Given the ids of consecutive tokens, that of the token before each.
+        Before the first token stands the END of another text."""
+        return np.append(self.ids(np.array([END])), ids[:-1])
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for two ids, never 0; negative if either is."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.where((context >= 0) & (word >= 0), context + 1 << 32 | word, (mixed ^ mixed >> np.uint64(32) | SIGN).view(np.int64))
 
 
 def count_pairs(texts: DataFrame, lexicon) -> DataFrame:
-    """``pair`` and ``n`` for all consecutive tokens that both have restaurants."""
+    """``context``, ``word`` (both ids) and ``n`` for all consecutive tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [lexicon.value.in_context(lexicon.value.find(tokens))[1] for tokens, _ in tokens_of(batch.column(0))]
-            if pairs:
-                yield from _counted([p[p >= 0] for p in pairs], ["pair", "n"])
+            for tokens, _ in tokens_of(batch.column(0)):
+                word = lexicon.value.ids(tokens)
+                context = lexicon.value.contexts(word)
+                _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(word[first]), pa.array(n)], ["context", "word", "n"])
 
-    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -177,176 +182,184 @@ def seat_parent(customers: np.ndarray, words: np.ndarray, discount: float, rng:
 
 
 @dataclass
-class Contexts:
-    """The restaurants of the contexts, by rank: how many tokens followed each,
-    how many of these count for the parent, and the probability in the parent
-    of the words with the same ranks."""
+class Restaurants:
+    """The state that customers are seated by: for each word of the lexicon the
+    tables in its own restaurant (``after``) and its probability in the parent."""
 
-    total: np.ndarray
-    passed_on: np.ndarray
-    parent: np.ndarray
+    after: np.ndarray
+    known: np.ndarray
+    parent: Parent
     discount: float
 
-    def seat(self, pairs: np.ndarray, n: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        context, word = np.divmod(pairs, len(self.parent))
-        return seat(n, self.passed_on[context] * self.parent[word], self.discount, rng)
+    def new_table(self, context: np.ndarray, word: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The weight of a new table for each pair. ``after`` and ``before`` count
+        where the context or the word is not in the lexicon."""
+        tables, p = after.copy(), self.parent.probability(before)
+        tables[context >= 0] = self.after[context[context >= 0]]
+        p[word >= 0] = self.known[word[word >= 0]]
+        return (STRENGTH + self.discount * tables) * p
+
+
+def tables_by_word(pairs: DataFrame) -> DataFrame:
+    """For each ``id`` the tables in its own restaurant, ``after``, and those that
+    serve it in all restaurants, ``before``: its customers in the parent."""
+    one = lambda id, after, before: F.struct(F.col(id).alias("id"), after.alias("after"), before.alias("before"))
+    none, tables = F.lit(0.0), F.col("tables")
+    return _summed(pairs.select(F.explode(F.array(one("context", tables, none), one("word", none, tables))).alias("w")).select("w.*"))
 
 
-def _by_rank(pairs: DataFrame, value: str, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sum a column of the pairs by context and by word."""
-    ranks = F.explode(F.array(F.expr(f"pair div {contexts}"), F.col("pair") % contexts + contexts)).alias("rank")
-    rows = pairs.select(ranks, value).groupBy("rank").agg(F.sum(value).alias("total")).toArrow().to_pandas()
-    out = np.zeros(2 * contexts)
-    out[rows["rank"].to_numpy(dtype=np.int64)] = rows["total"]
-    return out[:contexts], out[contexts:]
+def _summed(words: DataFrame) -> DataFrame:
+    return words.groupBy("id").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
 
 
-def _sweep(pairs: DataFrame, state, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Seat the customers of all pairs anew; tables by context and by word."""
+def _with_state(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``after`` of the context and ``before`` of the word where these are not
+    in the lexicon, else 0. Only pairs with such words are joined."""
+    for key, value in (("context", "after"), ("word", "before")):
+        own = words.where("id < 0").select(F.col("id").alias(key), value)
+        pairs = pairs.where(F.col(key) >= 0).withColumn(value, F.lit(0.0)).unionByName(pairs.where(F.col(key) < 0).join(own, key))
+    return pairs
+
+
+def _seated(pairs: DataFrame, words: DataFrame, state, draws: int, seed: int) -> DataFrame:
+    """Seat the customers of all pairs anew: ``tables``, averaged over ``draws``."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = len(state.value.parent)
-        total = np.zeros(2 * contexts, dtype=np.int64)
-        for batch in batches:
-            pair, n = (c.to_numpy() for c in batch.columns)
-            seated = state.value.seat(pair, n, np.random.default_rng([seed, *pair[:1]]))
-            np.add.at(total, pair // contexts, seated)
-            np.add.at(total, pair % contexts + contexts, seated)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["rank", "total"])
-
-    contexts = len(state.value.parent)
-    rows = pairs.mapInArrow(tables, "rank long, total long").groupBy("rank").agg(F.sum("total").alias("total")).toArrow().to_pandas()
-    out = np.zeros(2 * contexts)
-    out[rows["rank"].to_numpy(dtype=np.int64)] = rows["total"]
-    return out[:contexts], out[contexts:]
-
-
-def _shares(pairs: DataFrame, state, seed: int) -> DataFrame:
-    """For each pair ``own``, the probability that the word's customers in the
-    context add, averaged over seatings."""
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        s = state.value
         for batch in batches:
-            pair, n = (c.to_numpy() for c in batch.columns)
-            rng = np.random.default_rng([seed, *pair[:1]])
-            tables = np.mean([s.seat(pair, n, rng) for _ in range(SWEEPS)], axis=0)
-            own = (n - s.discount * tables) / s.total[pair // len(s.parent)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own)], ["pair", "own"])
+            context, word, n, after, before = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            new = state.value.new_table(context, word, after, before)
+            rng = np.random.default_rng([seed, *pair_keys(context[:1], word[:1]).view(np.uint64)])
+            drawn = np.mean([seat(n, new, state.value.discount, rng) for _ in range(draws)], axis=0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(drawn)], ["context", "word", "n", "tables"])
 
-    return pairs.mapInArrow(shares, "pair long, own double")
+    rows = _with_state(pairs.select("context", "word", "n"), words).select("context", "word", "n", "after", "before")
+    return rows.mapInArrow(tables, "context long, word long, n long, tables double")
 
 
-def telling_pairs(pairs: DataFrame, lexicon: Lexicon, tokens: int, most: int) -> DataFrame:
-    """At most ``most`` of the pairs: those whose tokens gain most in all when
-    the word's share after the context replaces its share of all tokens."""
-    frequent = np.zeros(lexicon.contexts)
-    own = lexicon.rank < lexicon.contexts
-    frequent[lexicon.rank[own]] = lexicon.count[own]
-    shared = pairs.sparkSession.sparkContext.broadcast(frequent)
+def _gains(pairs: DataFrame, words: DataFrame, state) -> DataFrame:
+    """``pair``, its key; ``n``; and ``gain``, what the word's own customers in the
+    context add to the log10 of the probability that comes from the parent."""
 
-    @F.arrow_udf("double")
-    def gain(pair: pa.Array, n: pa.Array) -> pa.Array:
-        (context, word), n = np.divmod(pair.to_numpy(), len(shared.value)), n.to_numpy()
-        return pa.array(n * np.log(n * tokens / (shared.value[context] * shared.value[word])))
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n, tables, after, before = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            gain = np.log10(1 + (n - state.value.discount * tables) / state.value.new_table(context, word, after, before))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(context, word)), batch.column(2), pa.array(gain.astype(np.float32))], ["pair", "n", "gain"])
 
-    rated = pairs.withColumn("gain", gain("pair", "n")).where("gain > 0").select("pair", "n", _bin(F.col("gain")).cast("int").alias("bin"))
-    rated = stored(rated, "pair-counts")
-    return stored(rated.where(F.col("bin") >= lowest_bin(rated.select("bin"), most)).select("pair", "n"), "telling-pairs")
+    rows = _with_state(pairs, words).select("context", "word", "n", "tables", "after", "before")
+    return rows.mapInArrow(gains, "pair long, n long, gain float")
 
 
 @dataclass
 class Tables:
-    """What tasks look up: the lexicon, its words' probabilities in the parent,
-    the kept pairs with what they add, and the share that each context takes
-    from the parent."""
+    """What tasks look up: the lexicon; the log10 of the share that each of its
+    words takes from the parent as a context, and of its own probability there;
+    and the most frequent pairs with their gains."""
 
     lexicon: Lexicon
+    passed_on: np.ndarray
     parent: np.ndarray
     pair: np.ndarray
-    own: np.ndarray
-    passed_on: np.ndarray
-
-    def probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the lexicon, and its probability. For a token
-        that isn't there, only the share that its context takes from the parent."""
-        at = self.lexicon.find(tokens)
-        context, pairs = self.lexicon.in_context(at)
-        p = np.where(context >= 0, self.passed_on[context], 1.0)
-        p *= np.where(at >= 0, np.append(self.parent, 1.0)[at], 1.0)
+    gain: np.ndarray
+
+    def probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's id, the log10 of its probability as far as it is known here,
+        and the key of its pair, or 0 if the pair's gain is included."""
+        ids = self.lexicon.ids(tokens)
+        context = self.lexicon.contexts(ids)
+        p = np.append(self.passed_on, 0.0)[np.where(context >= 0, context, -1)] + np.append(self.parent, 0.0)[np.where(ids >= 0, ids, -1)]
+        pairs = pair_keys(context, ids)
         if len(self.pair):
             k = np.minimum(np.searchsorted(self.pair, pairs), len(self.pair) - 1)
-            p += np.where(self.pair[k] == pairs, self.own[k], 0.0)
-        return at, p
+            found = self.pair[k] == pairs
+            p += np.where(found, self.gain[k], 0.0)
+            pairs[found] = 0
+        return ids, p, pairs
 
 
 @dataclass
 class Model:
-    """``counts`` has all training words; ``tokens`` and ``words`` are the numbers
-    of their tokens and of themselves."""
+    """``tokens`` and ``words`` are the numbers of training tokens and of distinct
+    words. ``rare`` has the words that are not in the lexicon: ``word``, an id,
+    ``n``, and ``alone``, the log10 of its probability in the parent and of the
+    share that it takes from there as a context. ``pairs`` has the gains of all pairs."""
 
-    counts: DataFrame
+    rare: DataFrame
+    pairs: DataFrame
     tokens: int
     words: int
-    parents: list[Parent]
+    parent: Parent
     tables: Tables
 
 
-def fit(texts: DataFrame, lexicon: int = LEXICON, contexts: int = CONTEXTS, pairs: int = PAIRS, seed: int = 0) -> Model:
-    """Fit a model to the one column of ``texts``. The driver holds the lexicon,
-    the restaurants' totals and the kept pairs, whose sizes are fixed."""
+def fit(texts: DataFrame, lexicon: int = LEXICON, pairs: int = PAIRS, seed: int = 0) -> Model:
+    """Fit a model to the one column of ``texts``. All words have restaurants and
+    all pairs count; ``lexicon`` and ``pairs`` only bound what is held in memory."""
     spark, rng = texts.sparkSession, np.random.default_rng(seed)
     counts = stored(count_words(texts), "word-counts")
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     lowest = lowest_bin(counts.select(_bin(F.col("n"))), lexicon)
-    top = counts.where(_bin(F.col("n")) >= lowest).toArrow().to_pandas()
-    order = np.lexsort((top["word"], -top["n"]))
-    rank = np.empty(len(top), dtype=np.int64)
-    rank[order] = np.arange(len(top))
-    word, count = top["word"].to_numpy(dtype=np.int64).view(np.uint64), top["n"].to_numpy(dtype=np.int64)
-    by_word = np.argsort(word)
-    lexicon = Lexicon(word[by_word], count[by_word], rank[by_word], contexts)
-    rare = counts.where(_bin(F.col("n")) < lowest).groupBy(_bin(F.col("n")))
-    rare = rare.agg(F.avg("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
-
-    all_pairs = count_pairs(texts, spark.sparkContext.broadcast(lexicon))
-    kept = telling_pairs(all_pairs, lexicon, tokens, pairs)
-    discount, parent_discount = discount_of(kept), discount_of(counts)
-    restaurants = lexicon.rank < contexts
-    own_rank = lexicon.rank[restaurants]
-    total = np.full(contexts, STRENGTH)
-    total[own_rank] += lexicon.count[restaurants]
-    after, followed = _by_rank(kept, "n", contexts)
-    tables, passed_up = _by_rank(kept.withColumn("one", F.lit(1)), "one", contexts)  # one table a pair
-    parents, known = [], []
-    for sweep in range(SWEEPS):
-        # in the parent sit the tables of the contexts, and all tokens of other pairs
-        seen = lexicon.count.astype(np.float64)
-        seen[restaurants] += (passed_up - followed)[own_rank]
-        each = np.concatenate((seen, rare["n"].to_numpy(dtype=np.float64)))
-        parent = seat_parent(each, np.concatenate((np.ones(len(seen)), rare["words"].to_numpy(dtype=np.float64))), parent_discount, rng)
-        p = np.full(contexts, parent.new / parent.total)
-        p[own_rank] = parent.probability(seen)[restaurants]
-        state = spark.sparkContext.broadcast(Contexts(total, total - after + discount * tables, p, discount))
-        if sweep >= BURN_IN:
-            parents.append(parent)
-            known.append(parent.probability(seen))
-        if sweep < SWEEPS - 1:
-            tables, passed_up = _sweep(kept, state, seed + sweep)
-
-    shares = _shares(kept, state, seed + SWEEPS).toArrow().to_pandas().sort_values("pair")
-    pair, own = shares["pair"].to_numpy(dtype=np.int64), shares["own"].to_numpy(dtype=np.float64)
-    passed_on = 1 - np.bincount(pair // contexts, weights=own, minlength=contexts)
-    return Model(counts, tokens, words, parents, Tables(lexicon, np.mean(known, axis=0), pair, own, passed_on))
-
-
-SCORES = "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<struct<word: bigint, n: bigint>>>"
+    top = counts.where(_bin(F.col("n")) >= lowest).toArrow()
+    word, count = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    by_hash = np.argsort(word)
+    lexicon = Lexicon(word[by_hash], count[by_hash])
+
+    counted = stored(count_pairs(texts, spark.sparkContext.broadcast(lexicon)), "pair-counts")
+    discount = discount_of(counted)
+    # a single customer has one table in every sweep
+    single = counted.where("n = 1").withColumn("tables", F.lit(1.0))
+    several = counted.where("n > 1")
+    of_single = stored(tables_by_word(single), "single-tables")
+    seated = several.withColumn("tables", F.lit(1.0))
+    for sweep in range(SWEEPS + 1):
+        by_word = stored(_summed(of_single.union(tables_by_word(seated))), "word-tables")
+        if not sweep:
+            parent_discount = discount_of(by_word.select(F.col("before").alias("n")))
+        customers = by_word.groupBy(_bin(F.col("before"))).agg(F.avg("before").alias("n"), F.count("*").alias("words")).toArrow()
+        parent = seat_parent(customers["n"].to_numpy(), customers["words"].to_numpy(), parent_discount, rng)
+        own = by_word.where("id >= 0").toArrow()
+        after, before = np.zeros(len(lexicon.word)), np.zeros(len(lexicon.word))
+        after[own["id"].to_numpy()], before[own["id"].to_numpy()] = own["after"].to_numpy(), own["before"].to_numpy()
+        known = parent.probability(before)
+        state = spark.sparkContext.broadcast(Restaurants(after, known, parent, discount))
+        if sweep < SWEEPS:
+            seated = stored(_seated(several, by_word, state, DRAWS if sweep == SWEEPS - 1 else 1, seed + sweep), "pair-tables")
+
+    gains = stored(_gains(single.union(seated), by_word, state), "pair-gains")
+    frequent = gains.where(_bin(F.col("n")) >= lowest_bin(gains.select(_bin(F.col("n"))), pairs)).select("pair", "gain").toArrow()
+    by_key = np.argsort(frequent["pair"].to_numpy())
+    passed_on = np.log10((STRENGTH + discount * after) / (STRENGTH + lexicon.count))
+    tables = Tables(lexicon, passed_on, np.log10(known), frequent["pair"].to_numpy()[by_key], frequent["gain"].to_numpy()[by_key])
+
+    @F.arrow_udf("double")
+    def in_parent(before: pa.Array) -> pa.Array:
+        return pa.array(np.log10(parent.probability(before.to_numpy(zero_copy_only=False))))
+
+    rare = counts.where(_bin(F.col("n")) < lowest).select(F.col("word").bitwiseOR(F.lit(-(2**63))).alias("id"), "n").join(by_word, "id")
+    share = F.log10((STRENGTH + discount * F.col("after")) / (STRENGTH + F.col("n")))
+    rare = stored(rare.select(F.col("id").alias("word"), "n", (share + in_parent("before")).alias("alone")), "rare-words")
+    return Model(rare, gains.select("pair", "gain"), tokens, n_words, parent, tables)
+
+
+SCORES = (
+    "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, "
+    "rare: array<struct<word: bigint, n: bigint>>, pairs: array<struct<pair: bigint, n: bigint>>>"
+)
+
+
+def _numbers_by_text(keys: np.ndarray, at: np.ndarray, bounds: np.ndarray, name: str) -> pa.Array:
+    """For each text its distinct keys with their numbers, of the tokens ``at``."""
+    text, keys = np.searchsorted(bounds, at, side="right") - 1, keys[at]
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (keys[1:] != keys[:-1]))[: len(text)])
+    n = np.diff(np.append(first, len(text)))
+    return lists_by_text(pa.StructArray.from_arrays([pa.array(keys[first]), pa.array(n)], [name, "n"]), text[first], len(bounds) - 1)
 
 
 def _text_scores(text: Column, model: Model, spark) -> Column:
-    """The sums over each text's tokens as far as tasks know the words, and the
-    other words with their numbers."""
+    """The sums over each text's tokens as far as tasks know the words and pairs,
+    and the other words and pairs with their numbers."""
     tables, total = spark.sparkContext.broadcast(model.tables), model.tokens + model.words + 1
 
     @F.arrow_udf(SCORES)
@@ -354,20 +367,14 @@ def _text_scores(text: Column, model: Model, spark) -> Column:
         for texts in batches:
             parts = []
             for tokens, bounds in tokens_of(texts):
-                at, p = tables.value.probabilities(tokens)
-                known = at >= 0
-                count = np.append(tables.value.lexicon.count, 0)[at]
+                ids, p, pairs = tables.value.probabilities(tokens)
+                known = ids >= 0
+                count = np.append(tables.value.lexicon.count, 0)[np.where(known, ids, -1)]
                 base = np.where(known, np.log10((count + 1) / total), 0.0)
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, np.log10(p))]
-                rare = np.flatnonzero(~known)
-                text = np.searchsorted(bounds, rare, side="right") - 1
-                order = np.lexsort((tokens[rare], text))
-                text, word = text[order], tokens[rare[order]]
-                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))[: len(text)])
-                n = np.diff(np.append(first, len(text)))
-                others = pa.StructArray.from_arrays([pa.array(word[first].view(np.int64)), pa.array(n)], ["word", "n"])
-                columns = [pa.array(np.diff(bounds)), *map(pa.array, sums), lists_by_text(others, text[first], len(bounds) - 1)]
-                parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "score", "rare"]))
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, p)]
+                others = [_numbers_by_text(ids, np.flatnonzero(~known), bounds, "word"), _numbers_by_text(pairs, np.flatnonzero(pairs), bounds, "pair")]
+                columns = [pa.array(np.diff(bounds)), *map(pa.array, sums), *others]
+                parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "score", "rare", "pairs"]))
             yield pa.concat_arrays(parts)
 
     return scores.asNondeterministic()(text)  # so that Spark runs it once a row
@@ -382,24 +389,20 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), _text_scores(F.col(text_col), model, docs.sparkSession).alias("own"))
     rows = stored(rows.select("row", "doc_id", "own.*"), "text-scores")
 
-    parents = model.parents
-
-    @F.arrow_udf("double")
-    def parent_log(n: pa.Array) -> pa.Array:
-        n = n.to_numpy(zero_copy_only=False).astype(np.float64)
-        return pa.array(np.log10(np.mean([p.probability(n) for p in parents], axis=0)))
-
+    # every token is a context once, so a word's share from the parent as a context is added with the word
+    unseen = F.lit(float(np.log10(model.parent.new / model.parent.total)))
     rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
-    rare = rare.join(model.counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    rare = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((F.col("n") + 1) / total)).alias("more_base"),
-        F.sum(F.col("times") * parent_log("n")).alias("more_score"),
-    )
-    more = lambda name, other: (F.col(name) + F.coalesce(other, F.lit(0))).alias
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", more("n_known", "more_known")("n_known"), more("base", "more_base")("base_score"), more("score", "more_score")("score")
+    rare = rare.join(model.rare, "word", "left").select(
+        "row",
+        F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
+        (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("base"),
+        (F.col("times") * F.coalesce("alone", unseen)).alias("score"),
     )
+    pairs = rows.select("row", F.explode("pairs").alias("p")).select("row", "p.pair", F.col("p.n").alias("times")).join(model.pairs, "pair")
+    pairs = pairs.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("gain")).alias("score"))
+    others = rare.union(pairs).groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
+    more = lambda name: (F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))).alias
+    return rows.drop("rare", "pairs").join(others, "row", "left").select("doc_id", "n_tokens", more("n_known")("n_known"), more("base")("base_score"), more("score")("score"))
 
 
 def document_scores(spark, tables: str) -> DataFrame:

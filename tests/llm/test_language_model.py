@@ -37,7 +37,7 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA), rows
 
 
-@pytest.mark.parametrize("sizes", [{}, {"lexicon": 40, "contexts": 16, "pairs": 30}])
+@pytest.mark.parametrize("sizes", [{}, {"lexicon": 40, "pairs": 30}])
 def test_scores(docs, sizes):
     table, rows = docs
     trains = lambda i: i is None or i % 4 > 0 and i != 402
@@ -55,7 +55,7 @@ def test_scores(docs, sizes):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
     held_out = [r for r in got if r.doc_id is not None and r.doc_id % 4 == 0 and r.doc_id < 300]
     gain = sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out)
-    assert gain > (0 if sizes else 0.5)
+    assert gain > 0.5  # however little is held in memory
 
 
 def test_probabilities_sum_to_one(docs):
@@ -63,11 +63,20 @@ def test_probabilities_sum_to_one(docs):
     model = fit(table.select("text"))
     words = model.tables.lexicon.word
     for before in (END, *words[:10]):
-        total = sum(model.tables.probabilities(np.array([before, w]))[1][1] for w in words)
-        unseen = model.tables.probabilities(np.array([before, np.uint64(1)]))[1][1] * np.mean([p.new / p.total for p in model.parents])
+        total = sum(10 ** model.tables.probabilities(np.array([before, w]))[1][1] for w in words)
+        unseen = 10 ** model.tables.probabilities(np.array([before, np.uint64(1)]))[1][1] * model.parent.new / model.parent.total
         assert total + unseen == pytest.approx(1, abs=0.03)
 
 
+def test_scores_do_not_depend_on_what_is_held_in_memory(docs):
+    table, _ = docs
+    texts = table.where("doc_id < 300").select("text")
+    all_held, few_held = ({r.doc_id: r for r in score(table, fit(texts, **sizes)).collect()} for sizes in ({}, {"lexicon": 20, "pairs": 10}))
+    apart = {i: (r.score - few_held[i].score) / r.n_tokens for i, r in all_held.items()}
+    # seatings are random, which shows most in short texts
+    assert abs(np.mean(list(apart.values()))) < 0.01 and max(map(abs, apart.values())) < 0.15
+
+
 def test_empty_table(spark, docs):
     table, _ = docs
     none = table.limit(0)
