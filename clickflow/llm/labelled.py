@@ -13,13 +13,18 @@ def fold(id: Column, folds: int) -> Column:
     return (F.crc32(id.cast("string")) % folds).cast("int")
 
 
+def labelled_ids(labels: DataFrame, label: str, folds: int, held_out: int, id_col: str = "doc_id") -> DataFrame:
+    """``labelled_id`` and ``label_value`` of all documents outside the held-out
+    fold. Ids with a null label or with both labels are left out."""
+    ids = labels.where(fold(F.col(id_col), folds) != held_out).groupBy(F.col(id_col).alias("labelled_id"))
+    return ids.agg(F.min(label).alias("label_value"), F.max(label).alias("other")).where("label_value = other").drop("other")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, columns: list[str], per_class: int, folds: int, held_out: int, id_col: str = "doc_id") -> DataFrame:
     """``labelled_id``, ``label_value`` and the given ``columns`` of at most
     ``per_class`` documents of each class, chosen by a hash of their ids from
-    all labelled documents outside the held-out fold. Ids with a null label or
-    with both labels are left out."""
-    ids = labels.where(fold(F.col(id_col), folds) != held_out).groupBy(F.col(id_col).alias("labelled_id"))
-    ids = ids.agg(F.min(label).alias("label_value"), F.max(label).alias("other")).where("label_value = other").drop("other")
+    the ``labelled_ids``."""
+    ids = labelled_ids(labels, label, folds, held_out, id_col)
     by_hash = F.xxhash64("labelled_id")
     ids = ids.where("label_value = 0").orderBy(by_hash).limit(per_class).union(ids.where("label_value = 1").orderBy(by_hash).limit(per_class))
     # at most 2 * per_class ids

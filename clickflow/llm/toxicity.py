@@ -8,7 +8,7 @@ seen in training have zero vectors and say nothing.
 
 The network is trained in numpy on a bounded sample of labelled documents. The
 decision whether a text is toxic compares its score with a threshold that was
-calibrated for its language; the score itself does not depend on the language.
+calibrated on all labelled documents of its language; the score itself does not depend on the language.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.labelled import fit_output, fold, labelled_sample, share_of_ones, sigmoid
+from clickflow.llm.labelled import fit_output, fold, labelled_ids, labelled_sample, share_of_ones, sigmoid
 from clickflow.llm.words import ALPHANUMERIC, ByteSums, find_words, lists_by_text, slices
 
 LOG_BUCKETS = 18
@@ -34,6 +34,8 @@ FILTERS = 8
 PER_CLASS = 1500
 #: Labelled documents of a language that its own threshold needs, of each class.
 LEAST_TO_CALIBRATE = 10
+#: Bins of the score histograms for each unit of log-odds.
+BINS = 64
 
 FOLDS, HELD_OUT = 5, 0
 
@@ -150,20 +152,38 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: i
     return model
 
 
-def threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best F1; of several the middle of the widest gap."""
-    order = np.argsort(-scores)
-    s, y = scores[order], labels[order]
-    f1 = 2 * np.cumsum(y) / (np.arange(1, len(y) + 1) + y.sum())
-    gap = s - np.append(s[1:], 0)
-    best = max(np.flatnonzero((f1 >= f1[gap > 0].max() - 1e-9) & (gap > 0)), key=lambda i: gap[i])
-    return float(s[best] - gap[best] / 2)
+def threshold(low: np.ndarray, high: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> float:
+    """The threshold with the best F1; of several the middle of the widest gap.
+    Given are the lowest and the highest score in each bin of a histogram, and
+    the numbers of toxic and of all texts in it."""
+    order = np.argsort(-low)
+    low, high, toxic, n = low[order], high[order], toxic[order], n[order]
+    f1 = 2 * np.cumsum(toxic) / (np.cumsum(n) + toxic.sum())
+    gap = low - np.append(high[1:], 0)
+    best = max(np.flatnonzero(f1 >= f1.max() - 1e-9), key=lambda i: gap[i])
+    return float(low[best] - gap[best] / 2)
+
+
+def calibrated(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> dict[str, float]:
+    """The threshold of each language, from all labelled documents outside the
+    held-out fold; none for a language with fewer than LEAST_TO_CALIBRATE of
+    either class."""
+    ids = labelled_ids(labels, "toxic", FOLDS, HELD_OUT)
+    scored = docs.select(F.col("doc_id").alias("labelled_id"), F.col("lang").alias("lang"), toxicity(F.col("text"), model, docs.sparkSession).alias("p"))
+    bins = scored.join(ids, "labelled_id").where("lang is not null").groupBy("lang", F.floor(F.log(F.col("p") / (1 - F.col("p"))) * BINS).alias("bin"))
+    bins = bins.agg(F.min("p").alias("low"), F.max("p").alias("high"), F.sum("label_value").alias("toxic"), F.count("*").alias("n")).toArrow().to_pandas()
+    out = {}
+    for lang, own in bins.groupby("lang"):
+        low, high, toxic, n = (own[c].to_numpy(dtype=np.float64) for c in ("low", "high", "toxic", "n"))
+        if min(toxic.sum(), (n - toxic).sum()) >= LEAST_TO_CALIBRATE:
+            out[lang] = threshold(low, high, toxic, n)
+    return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit a model for ``labels.toxic`` on at most ``per_class`` documents of
-    each class outside the held-out fold, and on their whole texts. Without
-    labels of both classes every text gets the share of toxic labels."""
+    each class outside the held-out fold, and on their whole texts; thresholds
+    are calibrated on all labelled documents outside it. Without labels of both classes every text gets the share of toxic labels."""
 
     @F.arrow_udf("array<int>")
     def flat_buckets(texts: pa.Array) -> pa.Array:
@@ -174,8 +194,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     share = share_of_ones(labels, "toxic", FOLDS, HELD_OUT)
-    sample = labelled_sample(docs, labels, "toxic", ["text", "lang"], per_class, FOLDS, HELD_OUT)
-    sample = sample.select("labelled_id", "label_value", F.col("lang").alias("lang"), flat_buckets(F.col("text")).alias("buckets")).toArrow().to_pandas()
+    sample = labelled_sample(docs, labels, "toxic", ["text"], per_class, FOLDS, HELD_OUT)
+    sample = sample.select("labelled_id", "label_value", flat_buckets(F.col("text")).alias("buckets")).toArrow().to_pandas()
     sample = sample.sort_values("labelled_id", ignore_index=True)
     y = sample["label_value"].to_numpy(dtype=np.int64)
     if len(np.unique(y)) < 2:
@@ -186,11 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
     # embeddings know the texts they were trained on, so the output layer is fitted on others
     pooled = np.concatenate([model.pooled(t, np.array([0, len(t)])) for t in texts])
     model.weights, model.intercept = fit_output(pooled[calibrating], y[calibrating], share, model.weights, model.intercept)
-    scores = sigmoid(pooled @ model.weights + model.intercept)
-    for lang in sample["lang"].dropna().unique():
-        own = calibrating & (sample["lang"] == lang).to_numpy()
-        if min((y[own] == 0).sum(), (y[own] == 1).sum()) >= LEAST_TO_CALIBRATE:
-            model.thresholds[lang] = threshold(scores[own], y[own])
+    model.thresholds = calibrated(docs, labels, model)
     return model
 
 

@@ -59,6 +59,14 @@ def test_held_out_accuracy(tables, kind):
         assert sorted(map(str, stays)) == sorted(str(r.doc_id) for r in got if r.p >= least)
 
 
+def test_thresholds_come_from_all_labelled_documents(tables):
+    docs, labels, *_ = tables
+    model = toxicity.fit(docs, labels, per_class=40)  # too few of each language in the sample
+    assert set(model.thresholds) == {"xx", "yy"}
+    bins = np.array([0.9, 0.5, 0.1]), np.array([0.95, 0.6, 0.2]), np.array([5, 3, 0]), np.array([5, 4, 90])
+    assert toxicity.threshold(*bins) == pytest.approx(0.35)
+
+
 def test_scores_do_not_depend_on_neighbouring_texts(tables):
     docs, labels, doc_rows, _ = tables
     texts = [r[1] for r in doc_rows[-40:]] + ["ab", "!! A", "B" * 255, "B" * 256, "B!! " * 65]
