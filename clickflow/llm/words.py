@@ -3,8 +3,9 @@
 Arrow hands a task a column of texts as one byte buffer with offsets. The
 functions here find and hash every word of that buffer with array
 operations, a slice of texts at a time, so that no Python loop runs per word
-and memory follows the slice, not the batch. A word's identity is a 64-bit
-hash of its bytes with A-Z lower-cased.
+and memory follows the slice, not the batch. Within a very long text the work
+goes on in pieces, so that only what is kept of it grows with its length. A
+word's identity is a 64-bit hash of its bytes with A-Z lower-cased.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ import pyarrow.compute as pc
 #: Bytes of text worked on at once; one longer text is taken alone.
 SLICE_BYTES = 1 << 20
 
+#: Bytes hashed at once.
+_PIECE = SLICE_BYTES - 1
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -31,6 +35,7 @@ def _lower() -> np.ndarray:
 
 
 LOWER = _lower()
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 
 def word_bytes(separators: list[tuple[int, int]]) -> np.ndarray:
@@ -90,14 +95,22 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
 
 def find_words(texts: Texts, kind: np.ndarray) -> Words:
     """Every word of the texts; no word runs from one text into the next."""
-    inside = np.concatenate(([False], kind[texts.data], [False]))
-    starts = inside[1:] & ~inside[:-1]
-    ends = inside[:-1] & ~inside[1:]
-    cuts = texts.offsets[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(texts.data))]
-    starts[cuts] = inside[cuts + 1]
-    ends[cuts] = inside[cuts]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+    data = texts.data
+    starts, ends = [], []
+    for at in range(0, len(data), SLICE_BYTES):
+        inside = kind[data[max(at - 1, 0) : at + SLICE_BYTES]]
+        if not at:
+            inside = np.append(False, inside)
+        starts.append(np.flatnonzero(inside[1:] & ~inside[:-1]) + at)
+        ends.append(np.flatnonzero(inside[:-1] & ~inside[1:]) + at)
+    if len(data) and kind[data[-1]]:
+        ends.append([len(data)])
+    cuts = np.unique(texts.offsets[1:-1])
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    cuts = cuts[kind[data[cuts - 1]] & kind[data[cuts]]]
+    starts, ends = (np.concatenate([*found, cuts]).astype(np.int64) for found in (starts, ends))
+    if len(cuts):
+        starts, ends = np.sort(starts), np.sort(ends)
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
@@ -122,20 +135,46 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 class ByteSums:
     """Running sums over lower-cased bytes, from which the hash of any span of
-    bytes follows in constant time."""
+    bytes follows in constant time. ``letters`` says what each byte counts as."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, letters: np.ndarray = LOWER):
         n = 1 << max(20, int(len(data)).bit_length())
         powers, self._inverse = _powers(n)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=self._sums[1:])
+        np.cumsum((letters[data].astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=self._sums[1:])
+
+    def sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The sums over spans as if each stood at the start."""
+        return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        return mix(self.sums(starts, ends))
+
 
+def _hash_of_long(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """The hash of one span of any length, from sums over its pieces."""
+    total = np.zeros(1, np.uint64)
+    for at in range(0, len(data), _PIECE):
+        piece = data[at : at + _PIECE]
+        total += ByteSums(piece, letters).sums(np.array([0]), np.array([len(piece)])) * np.uint64(pow(_BASE, at, 1 << 64))
+    return mix(total)
 
-def hash_words(texts: Texts, words: Words) -> np.ndarray:
-    return ByteSums(texts.data).hashes(words.starts, words.ends)
+
+def hash_words(texts: Texts, words: Words, letters: np.ndarray = LOWER) -> np.ndarray:
+    """The hashes of the words, by pieces of the texts."""
+    out = np.empty(len(words.starts), np.uint64)
+    i = 0
+    while i < len(out):
+        start = words.starts[i]
+        j = int(np.searchsorted(words.ends, start + _PIECE, side="right"))
+        if j > i:
+            own = slice(i, j)
+            out[own] = ByteSums(texts.data[start : words.ends[j - 1]], letters).hashes(words.starts[own] - start, words.ends[own] - start)
+        else:
+            j = i + 1
+            out[i:j] = _hash_of_long(texts.data[start : words.ends[i]], letters)
+        i = j
+    return out
 
 
 def rolling(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
