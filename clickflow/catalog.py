@@ -18,6 +18,7 @@ from clickflow.plans import attribution
 from clickflow.plans import click_reports as cr
 from clickflow.plans import jobs
 from clickflow.plans import procedure_reports as pr
+from clickflow.plans import service_report
 from clickflow.plans import sessions as ss
 from clickflow.plans import visitors as people
 from clickflow.plans import weather as wx
@@ -470,3 +471,8 @@ def hospital_session_funnel(spark: SparkSession, root: str) -> DataFrame:
 def search_click_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Hospital clicks credited to their user's latest search, per keyword."""
     return attribution.search_click_attribution(_clicks(spark, root), _procedures(spark, root))
+
+
+def daily_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily service report over both feeds, built folder by folder."""
+    return service_report.daily_report_refresh(spark, _clicks(spark, root), _procedures(spark, root), fresh_dir(spark, "service-report"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.schemas import BATCH_COLUMN
 from clickflow.sources.storage import JSON_OPTIONS
-from clickflow.sources.workspace import stored
+from clickflow.sources.workspace import new_run, publish_run, stored
 
 DIFFERENCES = "differences"
 
@@ -24,16 +24,19 @@ def compare_copies(new: DataFrame, old: DataFrame, out_root: str) -> DataFrame:
 
     Rows match when all columns are equal, and repeats count: of n equal rows in
     one copy and m in the other the smaller number match. Rows without a match
-    are stored under ``out_root`` with their side and how often each occurs.
+    are stored with their side and how often each occurs, below ``out_root``, where
+    ``published_run`` finds those of the newest comparison.
     Only digests are shuffled to find them, and only they are then read in full.
     """
     sides = [df.select(BATCH_COLUMN, row_digest(df).alias("digest"), F.lit(n).alias("n"), F.lit(1 - n).alias("o")) for df, n in ((new, 1), (old, 0))]
     counts = sides[0].union(sides[1]).groupBy(BATCH_COLUMN, "digest").agg(F.sum("n").alias("n"), F.sum("o").alias("o"))
     counts = stored(counts, "copy-digests")
+    run = new_run(out_root)
     for side, df, times in (("missing", new, F.col("n") - F.col("o")), ("extra", old, F.col("o") - F.col("n"))):
         without_match = counts.select("digest", times.alias("times")).where("times > 0")
         rows = df.withColumn("digest", row_digest(df)).join(without_match, "digest").dropDuplicates(["digest"])
-        rows.drop("digest").write.parquet(f"{out_root.rstrip('/')}/{DIFFERENCES}/side={side}")
+        rows.drop("digest").write.parquet(f"{run}/{DIFFERENCES}/side={side}")
+    publish_run(new.sparkSession, run)
     matched = F.sum(F.least("n", "o")).alias("matched")
     folders = counts.groupBy(BATCH_COLUMN).agg(F.sum("n").alias("new_rows"), F.sum("o").alias("old_rows"), matched)
     missing, extra = F.col("new_rows") - F.col("matched"), F.col("old_rows") - F.col("matched")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.repeats import repeated_rows
@@ -17,6 +17,26 @@ from clickflow.operators.extremes import (
     is_valid,
     long_readings,
 )
+from clickflow.schemas import WEATHER_SCHEMA
+from clickflow.sources.feeds import read_yearly_csv
+from clickflow.sources.workspace import new_run, publish_run
+
+ARCHIVE_TABLE = "weather"
+TEXTS = ("STATION", "NAME", "FRSHTT")
+
+
+def weather_archive_intake(spark: SparkSession, archive_root: str, out_root: str) -> DataFrame:
+    """Read the CSV folders of all years, ``<archive_root>/<year>/``, into one typed
+    table: sentinels become null, empty texts too, and rows that are equal in all
+    columns are one. It is stored by year below ``out_root``, where
+    ``published_run`` finds the newest."""
+    raw = read_yearly_csv(spark, archive_root, "*", line_breaks=True)
+    clean = {m: F.when(is_valid(m), F.col(m)) for m in MEASURES} | {t: F.nullif(t, F.lit("")) for t in TEXTS}
+    rows = raw.withColumns(clean).distinct()
+    run = new_run(out_root)
+    rows.withColumn("year", F.year("DATE")).hint("rebalance", "year").write.partitionBy("year").parquet(f"{run}/{ARCHIVE_TABLE}")
+    publish_run(spark, run)
+    return spark.read.schema(WEATHER_SCHEMA).parquet(f"{run}/{ARCHIVE_TABLE}").select(WEATHER_SCHEMA.names)
 
 
 def yearly_reading_count(df: DataFrame, year: int = 2024) -> DataFrame:

@@ -56,13 +56,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_yearly_csv(
-    spark: SparkSession, root: str, year: int | None = None, schema: T.StructType | None = WEATHER_SCHEMA
+    spark: SparkSession, root: str, year: int | str | None = None, schema: T.StructType | None = WEATHER_SCHEMA, line_breaks: bool = False
 ) -> DataFrame:
-    """One year's CSV folder ``<root>/<year>/`` with a header row; the year
-    defaults to the current one. With ``schema=None`` types are inferred
-    (an extra pass over the data)."""
+    """One year's CSV folder ``<root>/<year>/`` with a header row in each file;
+    the year defaults to the current one, and ``"*"`` reads all. With
+    ``schema=None`` types are inferred (an extra pass over the data). With
+    ``line_breaks``, quoted text may hold line breaks and doubled quotes, and
+    each file is read by one task."""
     year = year or _dt.date.today().year
     reader = spark.read.option("header", True)
+    if line_breaks:
+        reader = reader.options(multiLine=True, escape='"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(f"{root.rstrip('/')}/{year}/")
 

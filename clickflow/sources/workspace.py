@@ -46,6 +46,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_run(root: str) -> str:
+    """A new folder below ``root`` for the tables of one run. Those of earlier
+    runs stay, and readers see none of it before ``publish_run``."""
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
+def publish_run(spark: SparkSession, run: str) -> None:
+    """Make the finished run in this folder the current one."""
+    root, name = run.rsplit("/", 1)
+    record_state(spark, f"{root}/current", name)
+
+
+def published_run(spark: SparkSession, root: str) -> str | None:
+    """The folder of the current run below ``root``, or None."""
+    name = current_state(spark, f"{root.rstrip('/')}/current")
+    return name and f"{root.rstrip('/')}/{name}"
+
+
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ import os
 
 from clickflow.plans.intake import raw_line_intake
 from clickflow.plans.migration import compare_copies
+from clickflow.sources.workspace import published_run
 
 
 def test_unreadable_lines_are_set_aside(spark, workdir):
@@ -22,11 +23,20 @@ def test_unreadable_lines_are_set_aside(spark, workdir):
     got = raw_line_intake(spark, f"{workdir}/land", f"{workdir}/out")
     assert got.columns == ["partition_0", "lines", "quarantined", "loaded", "null_context", "distinct_message_ids"]
     assert sorted(map(tuple, got.collect())) == [("1", 4, 1, 3, 2, 1), ("2", 2, 1, 1, 1, 0), ("3", 1, 0, 1, 1, 1)]
-    kept = spark.read.parquet(f"{workdir}/out/quarantine")
+    run = published_run(spark, f"{workdir}/out")
+    kept = spark.read.parquet(f"{run}/quarantine")
     assert sorted(r["line"] for r in kept.collect()) == ["not json", '{"messageId":"m2"']
-    events = {r["userId"] for r in spark.read.parquet(f"{workdir}/out/events").where("messageId = 'm1'").collect()}
+    events = {r["userId"] for r in spark.read.parquet(f"{run}/events").where("messageId = 'm1'").collect()}
     assert events == {None, "7"}
 
+    # both damaged lines are mended, and the folders are read again
+    for folder, text in (("1", '{"messageId":"m2"}\n'), ("2", "{}\n")):
+        with open(f"{workdir}/land/{folder}/part-0.json", "w") as f:
+            f.write(text)
+    again = raw_line_intake(spark, f"{workdir}/land", f"{workdir}/out")
+    assert sorted(map(tuple, again.collect())) == [("1", 1, 0, 1, 1, 1), ("2", 1, 0, 1, 1, 0), ("3", 1, 0, 1, 1, 1)]
+    assert spark.read.schema("line string").parquet(f"{published_run(spark, f'{workdir}/out')}/quarantine").count() == 0
+
 
 def test_copies_are_compared_by_value(spark, workdir):
     schema = "a string, b struct<x: string, y: array<string>>, partition_0 string"
@@ -36,5 +46,8 @@ def test_copies_are_compared_by_value(spark, workdir):
     got = compare_copies(spark.createDataFrame(new, schema), spark.createDataFrame(old, schema), workdir)
     assert got.columns == ["partition_0", "new_rows", "old_rows", "matched", "missing", "extra", "same"]
     assert sorted(map(tuple, got.collect())) == [("1", 4, 4, 1, 3, 3, False), ("2", 1, 1, 1, 0, 0, True), ("3", 1, 0, 0, 1, 0, False)]
-    stored = spark.read.parquet(f"{workdir}/differences").groupBy("side").sum("times").collect()
-    assert sorted(map(tuple, stored)) == [("extra", 3), ("missing", 4)]
+    differences = lambda: spark.read.parquet(f"{published_run(spark, workdir)}/differences").groupBy("side").sum("times").collect()
+    assert sorted(map(tuple, differences())) == [("extra", 3), ("missing", 4)]
+    again = compare_copies(spark.createDataFrame(new, schema), spark.createDataFrame(old + new[:1], schema), workdir)
+    assert again.where("partition_0 = '1'").first().matched == 2
+    assert sorted(map(tuple, differences())) == [("extra", 3), ("missing", 3)]
