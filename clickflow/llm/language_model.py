@@ -8,9 +8,16 @@ from the parent. How many tables a word has is not observed: it is sampled by
 Gibbs sweeps, each of which seats all customers anew given the state of the sweep
 before, and predictions use the average of several seatings in the last.
 
-Spark counts all words and word pairs of the corpus and seats them where they
-lie. While they read texts, tasks look up the most frequent words and pairs in
-memory, whose number is fixed; all others are joined with the stored tables.
+All words and pairs of words of the corpus count. Restaurants are dealt to
+buckets of bounded size by their word, and each bucket is stored packed in one row.
+Seatings are never stored: a bucket's random numbers follow from its number, so
+any task can seat its customers again, and a sweep only leaves sums for each word.
+To be scored, the pairs of all texts go to the buckets of their restaurants.
+
+Tasks know the most frequent words, whose number is fixed. Of any other word they
+know its restaurant, but not how often it is served elsewhere. So where it has
+customers of its own, its small share from the parent is the average of such words;
+where it has none, its own share is joined.
 """
 
 from __future__ import annotations
@@ -24,11 +31,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.labelled import fold
-from clickflow.llm.words import SPACED, find_words, hash_words, lists_by_text, slices
+from clickflow.llm.words import SPACED, find_words, hash_words, lists_by_text, mix, slices
 from clickflow.sources.workspace import stored
 
-#: Words and pairs that tasks hold in memory, at most; the others are joined.
-LEXICON, PAIRS = 1 << 19, 1 << 20
+#: Words that tasks hold in memory, at most.
+LEXICON = 1 << 19
+#: Tokens whose pairs share a bucket, about, and those that a task packs at once.
+BUCKET, CHUNK = 1 << 22, 1 << 21
 #: Sweeps over all customers, and the seatings in the last one that are averaged.
 SWEEPS, DRAWS = 3, 3
 STRENGTH = 1.0
@@ -83,9 +92,8 @@ def lowest_bin(bins: DataFrame, most: int) -> int:
     return -(2**31)
 
 
-def discount_of(counts: DataFrame) -> float:
+def discount_for(once: int, twice: int) -> float:
     """The discount that the numbers of things seen once and twice suggest."""
-    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     return min(max(once / (once + 2 * twice), 0.1), 0.9) if once + twice else 0.5
 
 
@@ -133,25 +141,121 @@ class Lexicon:
         return np.append(self.ids(np.array([END])), ids[:-1])
 
 
-def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for two ids, never 0; negative if either is."""
-    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.where((context >= 0) & (word >= 0), context + 1 << 32 | word, (mixed ^ mixed >> np.uint64(32) | SIGN).view(np.int64))
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as the steps between them, compressed with bytes of equal
+    weight side by side, since those of great weight are mostly zero."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    steps = steps << 1 ^ steps >> 63  # small for small steps down, too
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def count_pairs(texts: DataFrame, lexicon) -> DataFrame:
-    """``context``, ``word`` (both ids) and ``n`` for all consecutive tokens."""
+def unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * size, codec="zstd", asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
+    return np.cumsum(steps.view(np.uint64) >> np.uint64(1) ^ -(steps.view(np.uint64) & np.uint64(1))).view(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values starts in sorted columns."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(at, values, size).astype(np.float64)  # without values, it would count
+
+
+MESSAGE = "bucket int, size int, context binary, word binary, n binary, text binary, keys binary"
+
+
+def _message(bucket: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, text: np.ndarray | None = None, keys: np.ndarray | None = None) -> dict:
+    packed = {"context": pack(context), "word": pack(word), "n": pack(n), "text": None, "keys": None}
+    if text is not None:
+        own, text = np.unique(text, return_inverse=True)
+        packed |= {"text": pack(text), "keys": keys[own].tobytes()}
+    return {"bucket": int(bucket), "size": len(n), **packed}
+
+
+@dataclass
+class Deal:
+    """Which bucket a pair of words belongs to: all of a context share one, unless
+    the context is so ``frequent`` that it is dealt to all buckets."""
+
+    lexicon: Lexicon
+    buckets: int
+    frequent: np.ndarray
+
+    def bucket(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        spread = np.append(self.frequent, False)[np.where(context >= 0, context, -1)]
+        slot = context.view(np.uint64) + np.where(spread, mix(word.view(np.uint64)), np.uint64(0))
+        return (mix(slot) % np.uint64(self.buckets)).astype(np.int32)
+
+    def messages(self, ids: np.ndarray, text: np.ndarray | None = None, keys: np.ndarray | None = None) -> Iterator[dict]:
+        """The pairs of consecutive tokens with their numbers, a message for each
+        bucket; ``text`` and ``keys`` keep those of different texts apart."""
+        context = self.lexicon.contexts(ids)
+        columns = [ids, context, self.bucket(context, ids)]
+        order = np.lexsort(columns if text is None else [text, *columns])
+        columns = [c[order] for c in (columns if text is None else [*columns, text])]
+        first = _runs(*columns)
+        n = np.diff(np.append(first, len(ids)))
+        word, context, bucket, *text = (c[first] for c in columns)
+        starts = _runs(bucket)
+        for a, b in zip(starts, np.append(starts[1:], len(bucket))):
+            yield _message(bucket[a], context[a:b], word[a:b], n[a:b], *(t[a:b] for t in text), *([keys] if text else []))
+
+
+def _messages(texts: DataFrame, deal, by_text: bool) -> DataFrame:
+    """The pairs of all (key, text) rows in messages to their buckets."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def packed() -> pa.RecordBatch:
+            ids, text, keys = map(np.concatenate, zip(*held))
+            rows = deal.value.messages(ids, text, keys) if by_text else deal.value.messages(ids)
+            return pa.RecordBatch.from_pylist(list(rows), schema=MESSAGE_SCHEMA)
+
+        size = n_texts = 0
         for batch in batches:
-            for tokens, _ in tokens_of(batch.column(0)):
-                word = lexicon.value.ids(tokens)
-                context = lexicon.value.contexts(word)
-                _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(word[first]), pa.array(n)], ["context", "word", "n"])
+            keys, row = batch.column(0).to_numpy(), 0
+            for tokens, bounds in tokens_of(batch.column(1)):
+                n = len(bounds) - 1
+                text = np.repeat(np.arange(n_texts, n_texts + n), np.diff(bounds))
+                held.append((deal.value.lexicon.ids(tokens), text, keys[row : row + n]))
+                size, n_texts, row = size + len(tokens), n_texts + n, row + n
+                if size >= CHUNK:
+                    yield packed()
+                    held, size, n_texts = [], 0, 0
+        if held:
+            yield packed()
+
+    return texts.mapInArrow(send, MESSAGE)
+
+
+MESSAGE_SCHEMA = pa.schema([(name, {"int": pa.int32(), "binary": pa.binary()}[kind]) for name, kind in (c.split() for c in MESSAGE.split(", "))])
+
+
+def _pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of some messages: contexts, words and numbers."""
+    columns = [[unpack(r[name], r["size"]) for r in rows] for name in ("context", "word", "n")]
+    return tuple(np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns)
+
+
+def _merged(group: pa.Table) -> pa.Table:
+    context, word, n = _pairs(group.to_pylist())
+    order = np.lexsort([word, context])
+    context, word = context[order], word[order]
+    first = _runs(context, word)
+    n = np.add.reduceat(n[order], first)
+    row = _message(group["bucket"][0].as_py(), context[first], word[first], n)
+    return pa.Table.from_pylist([row | {"once": int((n == 1).sum()), "twice": int((n == 2).sum())}], schema=RESTAURANTS)
+
 
-    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+RESTAURANTS = pa.schema([*MESSAGE_SCHEMA, ("once", pa.int64()), ("twice", pa.int64())])
 
 
 @dataclass
@@ -182,119 +286,118 @@ def seat_parent(customers: np.ndarray, words: np.ndarray, discount: float, rng:
 
 
 @dataclass
-class Restaurants:
-    """The state that customers are seated by: for each word of the lexicon the
-    tables in its own restaurant (``after``) and its probability in the parent."""
+class State:
+    """What customers are seated by: for each word of the lexicon the tables in
+    its own restaurant (``after``) and its probability in the parent; and the
+    average probability of all ``other`` words."""
 
+    lexicon: Lexicon
     after: np.ndarray
     known: np.ndarray
+    other: float
     parent: Parent
     discount: float
+    sweep: int
 
-    def new_table(self, context: np.ndarray, word: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The weight of a new table for each pair. ``after`` and ``before`` count
-        where the context or the word is not in the lexicon."""
-        tables, p = after.copy(), self.parent.probability(before)
-        tables[context >= 0] = self.after[context[context >= 0]]
-        p[word >= 0] = self.known[word[word >= 0]]
-        return (STRENGTH + self.discount * tables) * p
-
-
-def tables_by_word(pairs: DataFrame) -> DataFrame:
-    """For each ``id`` the tables in its own restaurant, ``after``, and those that
-    serve it in all restaurants, ``before``: its customers in the parent."""
-    one = lambda id, after, before: F.struct(F.col(id).alias("id"), after.alias("after"), before.alias("before"))
-    none, tables = F.lit(0.0), F.col("tables")
-    return _summed(pairs.select(F.explode(F.array(one("context", tables, none), one("word", none, tables))).alias("w")).select("w.*"))
-
-
-def _summed(words: DataFrame) -> DataFrame:
-    return words.groupBy("id").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
-
+    def from_parent(self, word: np.ndarray) -> np.ndarray:
+        return np.append(self.known, self.other)[np.where(word >= 0, word, -1)]
 
-def _with_state(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Add ``after`` of the context and ``before`` of the word where these are not
-    in the lexicon, else 0. Only pairs with such words are joined."""
-    for key, value in (("context", "after"), ("word", "before")):
-        own = words.where("id < 0").select(F.col("id").alias(key), value)
-        pairs = pairs.where(F.col(key) >= 0).withColumn(value, F.lit(0.0)).unionByName(pairs.where(F.col(key) < 0).join(own, key))
-    return pairs
 
+class Restaurants:
+    """Those of one bucket. Of a word in the lexicon a bucket may have only a part
+    of the customers, so their sums are in the state; all others are here."""
+
+    def __init__(self, rows: list[dict], state: State):
+        self.state = state
+        self.context, self.word, self.n = _pairs(rows)
+        self.starts = _runs(self.context)
+        self.bucket = rows[0]["bucket"] if rows else 0
+
+    def _each(self, context: np.ndarray, in_lexicon: np.ndarray, here: np.ndarray) -> np.ndarray:
+        """A value for each context, from the lexicon's or those of the bucket."""
+        own = self.context[self.starts]
+        at = np.minimum(np.searchsorted(own, context), len(own) - 1)
+        here = np.where(own[at] == context, here[at], 0) if len(own) else np.zeros(len(context))
+        return np.where(context >= 0, np.append(in_lexicon, 0)[np.where(context >= 0, context, -1)], here)
+
+    def tables_after(self, context: np.ndarray) -> np.ndarray:
+        """The tables of a restaurant; one for each dish where it isn't in the lexicon."""
+        return self._each(context, self.state.after, np.diff(np.append(self.starts, len(self.n))))
+
+    def customers(self, context: np.ndarray) -> np.ndarray:
+        return self._each(context, self.state.lexicon.count, np.add.reduceat(self.n, self.starts) if len(self.n) else self.n)
+
+    def seated(self, draws: int) -> np.ndarray:
+        """Seat all customers anew: each dish's tables, averaged over ``draws``."""
+        tables, several = np.ones(len(self.n)), np.flatnonzero(self.n > 1)
+        if len(several):
+            new = (STRENGTH + self.state.discount * self.tables_after(self.context[several])) * self.state.from_parent(self.word[several])
+            rng = np.random.default_rng([self.state.sweep, self.bucket])
+            tables[several] = np.mean([seat(self.n[several], new, self.state.discount, rng) for _ in range(draws)], axis=0)
+        return tables
+
+    def probabilities(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair its probability from the restaurant's own customers, the
+        share that goes to the parent, and whether the restaurant has the word."""
+        key = lambda context, word: mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
+        own = key(self.context, self.word)
+        order = np.argsort(own)
+        wanted = key(context, word)
+        at = order[np.minimum(np.searchsorted(own, wanted, sorter=order), len(own) - 1)] if len(own) else np.zeros(len(wanted), np.int64)
+        has = own[at] == wanted if len(own) else np.zeros(len(wanted), bool)
+        total = STRENGTH + self.customers(context)
+        rest = np.append(self.n - self.state.discount * self.seated(DRAWS), 0)[np.where(has, at, -1)]
+        return rest / total, (STRENGTH + self.state.discount * self.tables_after(context)) / total, has
+
+
+TABLES = "id long, after double, before double"
+
+
+def _tables(restaurants: DataFrame, state, first: bool) -> DataFrame:
+    """For each ``id`` of a word the tables in its own restaurant, ``after`` (only
+    if it is in the lexicon), and those that serve it in all, ``before``. Either
+    the ``first`` table of every dish, or those that a new seating adds."""
 
-def _seated(pairs: DataFrame, words: DataFrame, state, draws: int, seed: int) -> DataFrame:
-    """Seat the customers of all pairs anew: ``tables``, averaged over ``draws``."""
-
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, word, n, after, before = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            new = state.value.new_table(context, word, after, before)
-            rng = np.random.default_rng([seed, *pair_keys(context[:1], word[:1]).view(np.uint64)])
-            drawn = np.mean([seat(n, new, state.value.discount, rng) for _ in range(draws)], axis=0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(drawn)], ["context", "word", "n", "tables"])
-
-    rows = _with_state(pairs.select("context", "word", "n"), words).select("context", "word", "n", "after", "before")
-    return rows.mapInArrow(tables, "context long, word long, n long, tables double")
-
-
-def _gains(pairs: DataFrame, words: DataFrame, state) -> DataFrame:
-    """``pair``, its key; ``n``; and ``gain``, what the word's own customers in the
-    context add to the log10 of the probability that comes from the parent."""
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            context, word, n, tables, after, before = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            gain = np.log10(1 + (n - state.value.discount * tables) / state.value.new_table(context, word, after, before))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(context, word)), batch.column(2), pa.array(gain.astype(np.float32))], ["pair", "n", "gain"])
+            for row in batch.to_pylist():
+                own = Restaurants([row], state.value if state else None)
+                tables = np.ones(len(own.n)) if first else own.seated(1) - 1
+                some = np.flatnonzero(tables)
+                context, word, tables = own.context[some], own.word[some], tables[some]
+                ids, at = np.unique(np.concatenate([context[context >= 0], word]), return_inverse=True)
+                n = np.count_nonzero(context >= 0)
+                after, before = _sums(at[:n], tables[context >= 0], len(ids)), _sums(at[n:], tables, len(ids))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(after), pa.array(before)], ["id", "after", "before"])
 
-    rows = _with_state(pairs, words).select("context", "word", "n", "tables", "after", "before")
-    return rows.mapInArrow(gains, "pair long, n long, gain float")
+    sums = restaurants.mapInArrow(count, TABLES).groupBy("id")
+    return sums.agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
 
 
-@dataclass
-class Tables:
-    """What tasks look up: the lexicon; the log10 of the share that each of its
-    words takes from the parent as a context, and of its own probability there;
-    and the most frequent pairs with their gains."""
-
-    lexicon: Lexicon
-    passed_on: np.ndarray
-    parent: np.ndarray
-    pair: np.ndarray
-    gain: np.ndarray
-
-    def probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's id, the log10 of its probability as far as it is known here,
-        and the key of its pair, or 0 if the pair's gain is included."""
-        ids = self.lexicon.ids(tokens)
-        context = self.lexicon.contexts(ids)
-        p = np.append(self.passed_on, 0.0)[np.where(context >= 0, context, -1)] + np.append(self.parent, 0.0)[np.where(ids >= 0, ids, -1)]
-        pairs = pair_keys(context, ids)
-        if len(self.pair):
-            k = np.minimum(np.searchsorted(self.pair, pairs), len(self.pair) - 1)
-            found = self.pair[k] == pairs
-            p += np.where(found, self.gain[k], 0.0)
-            pairs[found] = 0
-        return ids, p, pairs
+def _in_lexicon(tables: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    own = tables.where("id >= 0").toArrow()
+    after, before = np.zeros(size), np.zeros(size)
+    after[own["id"].to_numpy()], before[own["id"].to_numpy()] = own["after"].to_numpy(), own["before"].to_numpy()
+    return after, before
 
 
 @dataclass
 class Model:
     """``tokens`` and ``words`` are the numbers of training tokens and of distinct
     words. ``rare`` has the words that are not in the lexicon: ``word``, an id,
-    ``n``, and ``alone``, the log10 of its probability in the parent and of the
-    share that it takes from there as a context. ``pairs`` has the gains of all pairs."""
+    ``n``, and ``alone``, the log10 of its probability in the parent."""
 
+    restaurants: DataFrame
     rare: DataFrame
-    pairs: DataFrame
     tokens: int
     words: int
-    parent: Parent
-    tables: Tables
+    deal: Deal
+    state: State
 
 
-def fit(texts: DataFrame, lexicon: int = LEXICON, pairs: int = PAIRS, seed: int = 0) -> Model:
+def fit(texts: DataFrame, lexicon: int = LEXICON, bucket: int = BUCKET, seed: int = 0) -> Model:
     """Fit a model to the one column of ``texts``. All words have restaurants and
-    all pairs count; ``lexicon`` and ``pairs`` only bound what is held in memory."""
+    all pairs count; ``lexicon`` and ``bucket`` only bound what is held in memory."""
     spark, rng = texts.sparkSession, np.random.default_rng(seed)
     counts = stored(count_words(texts), "word-counts")
     tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -303,106 +406,123 @@ def fit(texts: DataFrame, lexicon: int = LEXICON, pairs: int = PAIRS, seed: int
     word, count = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     by_hash = np.argsort(word)
     lexicon = Lexicon(word[by_hash], count[by_hash])
-
-    counted = stored(count_pairs(texts, spark.sparkContext.broadcast(lexicon)), "pair-counts")
-    discount = discount_of(counted)
-    # a single customer has one table in every sweep
-    single = counted.where("n = 1").withColumn("tables", F.lit(1.0))
-    several = counted.where("n > 1")
-    of_single = stored(tables_by_word(single), "single-tables")
-    seated = several.withColumn("tables", F.lit(1.0))
+    deal = Deal(lexicon, max(1, round(tokens / bucket)), lexicon.count > bucket // 8)
+
+    messages = _messages(texts.select(F.lit(0).cast("long"), texts[0]), spark.sparkContext.broadcast(deal), by_text=False)
+    restaurants = stored(messages.groupBy("bucket").applyInArrow(_merged, f"{MESSAGE}, once long, twice long"), "restaurants")
+    once, twice = restaurants.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice")]).first()
+    first = stored(_tables(restaurants, None, first=True), "first-tables")
+    discount = discount_for(once, twice)
+    parent_discount = discount_for(*first.agg(F.count_if(F.col("before") == 1), F.count_if(F.col("before") == 2)).first())
+    # words that are not in the lexicon, by the number of restaurants that serve them
+    others = first.where("id < 0").groupBy(_bin(F.col("before"))).agg(F.avg("before").alias("n"), F.count("*").alias("words")).toArrow()
+    others, n_others = others["n"].to_numpy(), others["words"].to_numpy()
+
+    after, before = first_after, first_before = _in_lexicon(first, len(lexicon.word))
     for sweep in range(SWEEPS + 1):
-        by_word = stored(_summed(of_single.union(tables_by_word(seated))), "word-tables")
-        if not sweep:
-            parent_discount = discount_of(by_word.select(F.col("before").alias("n")))
-        customers = by_word.groupBy(_bin(F.col("before"))).agg(F.avg("before").alias("n"), F.count("*").alias("words")).toArrow()
-        parent = seat_parent(customers["n"].to_numpy(), customers["words"].to_numpy(), parent_discount, rng)
-        own = by_word.where("id >= 0").toArrow()
-        after, before = np.zeros(len(lexicon.word)), np.zeros(len(lexicon.word))
-        after[own["id"].to_numpy()], before[own["id"].to_numpy()] = own["after"].to_numpy(), own["before"].to_numpy()
-        known = parent.probability(before)
-        state = spark.sparkContext.broadcast(Restaurants(after, known, parent, discount))
+        parent = seat_parent(np.concatenate([before, others]), np.concatenate([np.ones(len(before), np.int64), n_others]), parent_discount, rng)
+        other = np.average(parent.probability(others), weights=n_others) if len(others) else parent.probability(np.zeros(1))[0]
+        state = State(lexicon, after, parent.probability(before), float(other), parent, discount, seed + sweep)
         if sweep < SWEEPS:
-            seated = stored(_seated(several, by_word, state, DRAWS if sweep == SWEEPS - 1 else 1, seed + sweep), "pair-tables")
-
-    gains = stored(_gains(single.union(seated), by_word, state), "pair-gains")
-    frequent = gains.where(_bin(F.col("n")) >= lowest_bin(gains.select(_bin(F.col("n"))), pairs)).select("pair", "gain").toArrow()
-    by_key = np.argsort(frequent["pair"].to_numpy())
-    passed_on = np.log10((STRENGTH + discount * after) / (STRENGTH + lexicon.count))
-    tables = Tables(lexicon, passed_on, np.log10(known), frequent["pair"].to_numpy()[by_key], frequent["gain"].to_numpy()[by_key])
+            more_after, more_before = _in_lexicon(_tables(restaurants, spark.sparkContext.broadcast(state), first=False), len(lexicon.word))
+            after, before = first_after + more_after, first_before + more_before
 
     @F.arrow_udf("double")
     def in_parent(before: pa.Array) -> pa.Array:
         return pa.array(np.log10(parent.probability(before.to_numpy(zero_copy_only=False))))
 
-    rare = counts.where(_bin(F.col("n")) < lowest).select(F.col("word").bitwiseOR(F.lit(-(2**63))).alias("id"), "n").join(by_word, "id")
-    share = F.log10((STRENGTH + discount * F.col("after")) / (STRENGTH + F.col("n")))
-    rare = stored(rare.select(F.col("id").alias("word"), "n", (share + in_parent("before")).alias("alone")), "rare-words")
-    return Model(rare, gains.select("pair", "gain"), tokens, n_words, parent, tables)
+    rare = counts.where(_bin(F.col("n")) < lowest).select(F.col("word").bitwiseOR(F.lit(-(2**63))).alias("id"), "n").join(first, "id")
+    rare = stored(rare.select(F.col("id").alias("word"), "n", in_parent("before").alias("alone")), "rare-words")
+    return Model(restaurants, rare, tokens, n_words, deal, state)
 
 
-SCORES = (
-    "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, "
-    "rare: array<struct<word: bigint, n: bigint>>, pairs: array<struct<pair: bigint, n: bigint>>>"
-)
+COUNTS = "struct<n_tokens: bigint, n_known: bigint, base: double, rare: array<struct<word: bigint, n: bigint>>>"
 
 
-def _numbers_by_text(keys: np.ndarray, at: np.ndarray, bounds: np.ndarray, name: str) -> pa.Array:
-    """For each text its distinct keys with their numbers, of the tokens ``at``."""
+def _numbers_by_text(keys: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text its distinct words with their numbers, of the tokens ``at``."""
     text, keys = np.searchsorted(bounds, at, side="right") - 1, keys[at]
     order = np.lexsort((keys, text))
     text, keys = text[order], keys[order]
-    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (keys[1:] != keys[:-1]))[: len(text)])
+    first = _runs(text, keys)
     n = np.diff(np.append(first, len(text)))
-    return lists_by_text(pa.StructArray.from_arrays([pa.array(keys[first]), pa.array(n)], [name, "n"]), text[first], len(bounds) - 1)
+    return lists_by_text(pa.StructArray.from_arrays([pa.array(keys[first]), pa.array(n)], ["word", "n"]), text[first], len(bounds) - 1)
 
 
-def _text_scores(text: Column, model: Model, spark) -> Column:
-    """The sums over each text's tokens as far as tasks know the words and pairs,
-    and the other words and pairs with their numbers."""
-    tables, total = spark.sparkContext.broadcast(model.tables), model.tokens + model.words + 1
+def _text_counts(text: Column, model: Model, spark) -> Column:
+    """The sums over each text's tokens that are in the lexicon, and the other
+    words with their numbers."""
+    lexicon, total = spark.sparkContext.broadcast(model.deal.lexicon), model.tokens + model.words + 1
 
-    @F.arrow_udf(SCORES)
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(COUNTS)
+    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = []
             for tokens, bounds in tokens_of(texts):
-                ids, p, pairs = tables.value.probabilities(tokens)
+                ids = lexicon.value.ids(tokens)
                 known = ids >= 0
-                count = np.append(tables.value.lexicon.count, 0)[np.where(known, ids, -1)]
+                count = np.append(lexicon.value.count, 0)[np.where(known, ids, -1)]
                 base = np.where(known, np.log10((count + 1) / total), 0.0)
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, p)]
-                others = [_numbers_by_text(ids, np.flatnonzero(~known), bounds, "word"), _numbers_by_text(pairs, np.flatnonzero(pairs), bounds, "pair")]
-                columns = [pa.array(np.diff(bounds)), *map(pa.array, sums), *others]
-                parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "score", "rare", "pairs"]))
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base)]
+                columns = [pa.array(np.diff(bounds)), *map(pa.array, sums), _numbers_by_text(ids, np.flatnonzero(~known), bounds)]
+                parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "rare"]))
             yield pa.concat_arrays(parts)
 
-    return scores.asNondeterministic()(text)  # so that Spark runs it once a row
+    return counts.asNondeterministic()(text)  # so that Spark runs it once a row
+
+
+def _pair_scores(messages: DataFrame, model: Model) -> DataFrame:
+    """For each text's ``key`` the number ``n`` of its tokens and the sum of their
+    ``score``s, in parts. A part with a ``word`` lacks that word's ``alone``, ``n`` times."""
+    state = messages.sparkSession.sparkContext.broadcast(model.state)
+
+    def scores(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        own = Restaurants([r for r in rows if r["text"] is None], state.value)
+        asked = [r for r in rows if r["text"] is not None]
+        context, word, n = _pairs(asked)
+        customers, passed_on, has = own.probabilities(context, word)
+        missing = (word < 0) & ~has
+        p = n * np.log10(customers + passed_on * np.where(missing, 1, state.value.from_parent(word)))
+        keys = np.concatenate([np.frombuffer(r["keys"], np.int64)[unpack(r["text"], r["size"])] for r in asked] or [np.zeros(0, np.int64)])
+        key, at = np.unique(keys, return_inverse=True)
+        whole = pa.table({"key": key, "word": pa.nulls(len(key), pa.int64()), "n": _sums(at, n, len(key)).astype(np.int64), "score": _sums(at, p, len(key))})
+        parts = pa.table({"key": keys[missing], "word": word[missing], "n": n[missing], "score": np.zeros(np.count_nonzero(missing))})
+        return pa.concat_tables([whole, parts])
+
+    restaurants = model.restaurants.select(messages.columns)
+    return messages.unionByName(restaurants).groupBy("bucket").applyInArrow(scores, "key long, word long, n long, score double")
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of each row's text: ``doc_id``; ``n_tokens``, its words
     and one end; ``n_known``, those seen in training; ``base_score`` by counts
     with one added to each; and ``score`` by the model, which gives all unseen
-    words together one word's share of the base. A null text counts as empty."""
-    total = model.tokens + model.words + 1
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), _text_scores(F.col(text_col), model, docs.sparkSession).alias("own"))
-    rows = stored(rows.select("row", "doc_id", "own.*"), "text-scores")
-
-    # every token is a context once, so a word's share from the parent as a context is added with the word
-    unseen = F.lit(float(np.log10(model.parent.new / model.parent.total)))
-    rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
-    rare = rare.join(model.rare, "word", "left").select(
-        "row",
-        F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
-        (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("base"),
-        (F.col("times") * F.coalesce("alone", unseen)).alias("score"),
+    words together one word's share of the base. A null text counts as empty.
+    Equal texts have equal scores."""
+    spark, total = docs.sparkSession, model.tokens + model.words + 1
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("key"), _text_counts(text, model, spark).alias("own"))
+    rows = stored(rows.select("doc_id", "key", "own.*"), "text-counts")
+    rare = rows.select("key", F.explode("rare").alias("r")).groupBy("key", "r.word").agg(F.max("r.n").alias("times")).join(model.rare.select("word", "n"), "word", "left")
+    rare = rare.groupBy("key").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("more_base"),
+    )
+
+    messages = _messages(docs.select(F.xxhash64(text), text), spark.sparkContext.broadcast(model.deal), by_text=True)
+    parts = stored(_pair_scores(messages, model), "pair-scores")
+    unseen = F.lit(float(np.log10(model.state.parent.probability(np.zeros(1))[0])))
+    alone = parts.where("word is not null").join(model.rare.select("word", "alone"), "word", "left")
+    alone = alone.select("key", F.lit(0).alias("n"), (F.col("n") * F.coalesce("alone", unseen)).alias("score"))
+    scores = parts.where("word is null").select("key", "n", "score").unionByName(alone).groupBy("key")
+    # copies of a text are in the sums together; rounded, since the order of sums differs from run to run
+    scores = scores.agg((F.sum("score") / F.sum("n")).alias("each"))
+    found = rows.join(rare, "key", "left").join(scores, "key")
+    more = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0)))
+    return found.select(
+        "doc_id", "n_tokens", more("n_known", "more_known").alias("n_known"), more("base", "more_base").alias("base_score"), F.round(F.col("each") * F.col("n_tokens"), 6).alias("score")
     )
-    pairs = rows.select("row", F.explode("pairs").alias("p")).select("row", "p.pair", F.col("p.n").alias("times")).join(model.pairs, "pair")
-    pairs = pairs.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("gain")).alias("score"))
-    others = rare.union(pairs).groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
-    more = lambda name: (F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))).alias
-    return rows.drop("rare", "pairs").join(others, "row", "left").select("doc_id", "n_tokens", more("n_known")("n_known"), more("base")("base_score"), more("score")("score"))
 
 
 def document_scores(spark, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm.language_model import END, fit, score, seat
+from clickflow.llm.language_model import Restaurants, fit, pack, score, seat, unpack
 
 SCHEMA = "doc_id long, text string, row string, word string, n string"
 
@@ -37,7 +37,7 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA), rows
 
 
-@pytest.mark.parametrize("sizes", [{}, {"lexicon": 40, "pairs": 30}])
+@pytest.mark.parametrize("sizes", [{}, {"lexicon": 40, "bucket": 500}])
 def test_scores(docs, sizes):
     table, rows = docs
     trains = lambda i: i is None or i % 4 > 0 and i != 402
@@ -61,17 +61,25 @@ def test_scores(docs, sizes):
 def test_probabilities_sum_to_one(docs):
     table, _ = docs
     model = fit(table.select("text"))
-    words = model.tables.lexicon.word
-    for before in (END, *words[:10]):
-        total = sum(10 ** model.tables.probabilities(np.array([before, w]))[1][1] for w in words)
-        unseen = 10 ** model.tables.probabilities(np.array([before, np.uint64(1)]))[1][1] * model.parent.new / model.parent.total
+    restaurants = Restaurants([r.asDict() for r in model.restaurants.collect()], model.state)
+    words = np.arange(len(model.deal.lexicon.word))
+    for before in words[:10]:
+        own, passed_on, _ = restaurants.probabilities(np.full(len(words), before), words)
+        total = (own + passed_on * model.state.from_parent(words)).sum()
+        unseen = passed_on[0] * model.state.parent.probability(np.zeros(1))[0]
         assert total + unseen == pytest.approx(1, abs=0.03)
 
 
+def test_packed_numbers_are_restored():
+    low, high = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    for numbers in ([], [0], [5, 5, -1, high, low, 0, low, high, 3]):
+        assert unpack(pack(np.array(numbers, dtype=np.int64)), len(numbers)).tolist() == numbers
+
+
 def test_scores_do_not_depend_on_what_is_held_in_memory(docs):
     table, _ = docs
     texts = table.where("doc_id < 300").select("text")
-    all_held, few_held = ({r.doc_id: r for r in score(table, fit(texts, **sizes)).collect()} for sizes in ({}, {"lexicon": 20, "pairs": 10}))
+    all_held, few_held = ({r.doc_id: r for r in score(table, fit(texts, **sizes)).collect()} for sizes in ({}, {"lexicon": 20, "bucket": 900}))
     apart = {i: (r.score - few_held[i].score) / r.n_tokens for i, r in all_held.items()}
     # seatings are random, which shows most in short texts
     assert abs(np.mean(list(apart.values()))) < 0.01 and max(map(abs, apart.values())) < 0.15
