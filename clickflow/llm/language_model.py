@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from clickflow.sources.workspace import stored
 #: Words that tasks hold in memory, at most.
 LEXICON = 1 << 19
 #: Tokens whose pairs share a bucket, about, and those that a task packs at once.
-BUCKET, CHUNK = 1 << 22, 1 << 21
+BUCKET, CHUNK = 1 << 21, 1 << 21
 #: Sweeps over all customers, and the seatings in the last one that are averaged.
 SWEEPS, DRAWS = 3, 3
 STRENGTH = 1.0
@@ -115,6 +116,10 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     return tables
 
 
+#: Leading bits of a hash that say where in the lexicon to look for it.
+_LEADING = 21
+
+
 @dataclass
 class Lexicon:
     """The most frequent words in the order of their hashes, with their counts.
@@ -123,12 +128,23 @@ class Lexicon:
     word: np.ndarray
     count: np.ndarray
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.searchsorted(self.word, np.arange(1 << _LEADING, dtype=np.uint64) << np.uint64(64 - _LEADING)).astype(np.int32)
+
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """The place of each token's word, or -1."""
-        if not len(self.word):
+        last = len(self.word) - 1
+        if last < 0:
             return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.word, tokens), len(self.word) - 1)
-        return np.where(self.word[at] == tokens, at, -1)
+        at = np.minimum(self._starts[tokens >> np.uint64(64 - _LEADING)], last)
+        before = np.flatnonzero(self.word[at] < tokens)
+        while len(before):
+            at[before] += 1
+            before = before[at[before] <= last]
+            before = before[self.word[at[before]] < tokens[before]]
+        at = np.minimum(at, last)
+        return np.where(self.word[at] == tokens, at, -1).astype(np.int64)
 
     def ids(self, tokens: np.ndarray) -> np.ndarray:
         """The place of each token's word, or a negative number made of its hash."""
@@ -143,16 +159,20 @@ class Lexicon:
 
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers as the steps between them, compressed with bytes of equal
-    weight side by side, since those of great weight are mostly zero."""
+    weight side by side, since those of great weight are mostly zero. The first
+    byte says how many bytes a step has."""
     steps = np.diff(numbers.astype(np.int64), prepend=0)
-    steps = steps << 1 ^ steps >> 63  # small for small steps down, too
-    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    steps = (steps << 1 ^ steps >> 63).view(np.uint64)  # small for small steps down, too
+    width = next(w for w in (1, 2, 4, 8) if steps.max(initial=0) < 1 << 8 * w)
+    planes = steps.astype(f"u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * size, codec="zstd", asbytes=True), np.uint8)
-    steps = np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
-    return np.cumsum(steps.view(np.uint64) >> np.uint64(1) ^ -(steps.view(np.uint64) & np.uint64(1))).view(np.int64)
+    width = data[0]
+    planes = np.frombuffer(pa.decompress(data[1:], decompressed_size=width * size, codec="zstd", asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(width, size).T).view(f"u{width}").ravel().astype(np.uint64)
+    return np.cumsum(steps >> np.uint64(1) ^ -(steps & np.uint64(1))).view(np.int64)
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -188,26 +208,34 @@ class Deal:
     buckets: int
     frequent: np.ndarray
 
-    def bucket(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        spread = np.append(self.frequent, False)[np.where(context >= 0, context, -1)]
-        slot = context.view(np.uint64) + np.where(spread, mix(word.view(np.uint64)), np.uint64(0))
-        return (mix(slot) % np.uint64(self.buckets)).astype(np.int32)
-
     def messages(self, ids: np.ndarray, text: np.ndarray | None = None, keys: np.ndarray | None = None) -> Iterator[dict]:
         """The pairs of consecutive tokens with their numbers, a message for each
         bucket; ``text`` and ``keys`` keep those of different texts apart."""
         context = self.lexicon.contexts(ids)
-        columns = [ids, context, self.bucket(context, ids)]
-        order = np.lexsort(columns if text is None else [text, *columns])
-        columns = [c[order] for c in (columns if text is None else [*columns, text])]
+        for i in range(0, len(ids), _ORDERED):
+            yield from self._messages(context[i : i + _ORDERED], ids[i : i + _ORDERED], None if text is None else text[i : i + _ORDERED], keys)
+
+    def _messages(self, context: np.ndarray, word: np.ndarray, text: np.ndarray | None, keys: np.ndarray | None) -> Iterator[dict]:
+        spread = np.append(self.frequent, False)[np.where(context >= 0, context, -1)]
+        slot = mix(context.view(np.uint64) + np.where(spread, mix(word.view(np.uint64)), np.uint64(0)))
+        # one number to sort by: bits of the slot, so that buckets and contexts lie together, of the word, and the place
+        order = slot >> np.uint64(40) << np.uint64(40) | (word.view(np.uint64) & np.uint64((1 << 19) - 2)) << np.uint64(21) | np.arange(len(word), dtype=np.uint64)
+        order.sort()
+        order = order & np.uint64(_ORDERED - 1)
+        columns = [c[order] for c in ((context, word) if text is None else (context, word, text))]
         first = _runs(*columns)
-        n = np.diff(np.append(first, len(ids)))
-        word, context, bucket, *text = (c[first] for c in columns)
+        n = np.diff(np.append(first, len(word)))
+        context, word, *text = (c[first] for c in columns)
+        bucket = (slot[order[first]] >> np.uint64(40)) * np.uint64(self.buckets) >> np.uint64(24)
         starts = _runs(bucket)
         for a, b in zip(starts, np.append(starts[1:], len(bucket))):
             yield _message(bucket[a], context[a:b], word[a:b], n[a:b], *(t[a:b] for t in text), *([keys] if text else []))
 
 
+#: Tokens that are sorted at once.
+_ORDERED = 1 << 22
+
+
 def _messages(texts: DataFrame, deal, by_text: bool) -> DataFrame:
     """The pairs of all (key, text) rows in messages to their buckets."""
 
@@ -313,6 +341,18 @@ class Restaurants:
         self.starts = _runs(self.context)
         self.bucket = rows[0]["bucket"] if rows else 0
 
+    @cached_property
+    def _own(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of all pairs, and their customers less those that the
+        discount takes."""
+        keys = self._key(self.context, self.word)
+        order = np.argsort(keys)
+        return keys[order], (self.n - self.state.discount * self.seated(DRAWS))[order]
+
+    @staticmethod
+    def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
+
     def _each(self, context: np.ndarray, in_lexicon: np.ndarray, here: np.ndarray) -> np.ndarray:
         """A value for each context, from the lexicon's or those of the bucket."""
         own = self.context[self.starts]
@@ -339,24 +379,25 @@ class Restaurants:
     def probabilities(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each pair its probability from the restaurant's own customers, the
         share that goes to the parent, and whether the restaurant has the word."""
-        key = lambda context, word: mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
-        own = key(self.context, self.word)
-        order = np.argsort(own)
-        wanted = key(context, word)
-        at = order[np.minimum(np.searchsorted(own, wanted, sorter=order), len(own) - 1)] if len(own) else np.zeros(len(wanted), np.int64)
-        has = own[at] == wanted if len(own) else np.zeros(len(wanted), bool)
+        keys, rest = self._own
+        wanted = self._key(context, word)
+        has = np.zeros(len(wanted), dtype=bool)
+        at = np.full(len(wanted), -1)
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            has = keys[at] == wanted
         total = STRENGTH + self.customers(context)
-        rest = np.append(self.n - self.state.discount * self.seated(DRAWS), 0)[np.where(has, at, -1)]
-        return rest / total, (STRENGTH + self.state.discount * self.tables_after(context)) / total, has
+        return np.where(has, np.append(rest, 0)[at], 0) / total, (STRENGTH + self.state.discount * self.tables_after(context)) / total, has
 
 
-TABLES = "id long, after double, before double"
+TABLES = "id long, after double, before double, n long"
 
 
 def _tables(restaurants: DataFrame, state, first: bool) -> DataFrame:
     """For each ``id`` of a word the tables in its own restaurant, ``after`` (only
-    if it is in the lexicon), and those that serve it in all, ``before``. Either
-    the ``first`` table of every dish, or those that a new seating adds."""
+    if it is in the lexicon), those that serve it in all, ``before``, and their
+    customers, ``n``. Either the ``first`` table of every dish, or those that a new
+    seating adds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -368,10 +409,11 @@ def _tables(restaurants: DataFrame, state, first: bool) -> DataFrame:
                 ids, at = np.unique(np.concatenate([context[context >= 0], word]), return_inverse=True)
                 n = np.count_nonzero(context >= 0)
                 after, before = _sums(at[:n], tables[context >= 0], len(ids)), _sums(at[n:], tables, len(ids))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(after), pa.array(before)], ["id", "after", "before"])
+                customers = _sums(at[n:], own.n[some], len(ids)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(after), pa.array(before), pa.array(customers)], ["id", "after", "before", "n"])
 
     sums = restaurants.mapInArrow(count, TABLES).groupBy("id")
-    return sums.agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
+    return sums.agg(*[F.sum(c).alias(c) for c in ("after", "before", "n")])
 
 
 def _in_lexicon(tables: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -431,8 +473,7 @@ def fit(texts: DataFrame, lexicon: int = LEXICON, bucket: int = BUCKET, seed: in
     def in_parent(before: pa.Array) -> pa.Array:
         return pa.array(np.log10(parent.probability(before.to_numpy(zero_copy_only=False))))
 
-    rare = counts.where(_bin(F.col("n")) < lowest).select(F.col("word").bitwiseOR(F.lit(-(2**63))).alias("id"), "n").join(first, "id")
-    rare = stored(rare.select(F.col("id").alias("word"), "n", in_parent("before").alias("alone")), "rare-words")
+    rare = first.where("id < 0").select(F.col("id").alias("word"), "n", in_parent("before").alias("alone"))
     return Model(restaurants, rare, tokens, n_words, deal, state)
 
 
@@ -471,6 +512,9 @@ def _text_counts(text: Column, model: Model, spark) -> Column:
     return counts.asNondeterministic()(text)  # so that Spark runs it once a row
 
 
+PART = pa.schema([("key", pa.int64()), ("word", pa.int64()), ("n", pa.int64()), ("score", pa.float64())])
+
+
 def _pair_scores(messages: DataFrame, model: Model) -> DataFrame:
     """For each text's ``key`` the number ``n`` of its tokens and the sum of their
     ``score``s, in parts. A part with a ``word`` lacks that word's ``alone``, ``n`` times."""
@@ -479,16 +523,16 @@ def _pair_scores(messages: DataFrame, model: Model) -> DataFrame:
     def scores(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         own = Restaurants([r for r in rows if r["text"] is None], state.value)
-        asked = [r for r in rows if r["text"] is not None]
-        context, word, n = _pairs(asked)
-        customers, passed_on, has = own.probabilities(context, word)
-        missing = (word < 0) & ~has
-        p = n * np.log10(customers + passed_on * np.where(missing, 1, state.value.from_parent(word)))
-        keys = np.concatenate([np.frombuffer(r["keys"], np.int64)[unpack(r["text"], r["size"])] for r in asked] or [np.zeros(0, np.int64)])
-        key, at = np.unique(keys, return_inverse=True)
-        whole = pa.table({"key": key, "word": pa.nulls(len(key), pa.int64()), "n": _sums(at, n, len(key)).astype(np.int64), "score": _sums(at, p, len(key))})
-        parts = pa.table({"key": keys[missing], "word": word[missing], "n": n[missing], "score": np.zeros(np.count_nonzero(missing))})
-        return pa.concat_tables([whole, parts])
+        parts = []
+        for row in (r for r in rows if r["text"] is not None):
+            context, word, n = _pairs([row])
+            customers, passed_on, has = own.probabilities(context, word)
+            missing = (word < 0) & ~has
+            p = n * np.log10(customers + passed_on * np.where(missing, 1, state.value.from_parent(word)))
+            keys, at = np.frombuffer(row["keys"], np.int64), unpack(row["text"], row["size"])
+            parts.append(pa.table([keys, pa.nulls(len(keys), pa.int64()), _sums(at, n, len(keys)).astype(np.int64), _sums(at, p, len(keys))], PART))
+            parts.append(pa.table([keys[at[missing]], word[missing], n[missing], np.zeros(np.count_nonzero(missing))], PART))
+        return pa.concat_tables([PART.empty_table(), *parts])
 
     restaurants = model.restaurants.select(messages.columns)
     return messages.unionByName(restaurants).groupBy("bucket").applyInArrow(scores, "key long, word long, n long, score double")
@@ -504,24 +548,29 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("key"), _text_counts(text, model, spark).alias("own"))
     rows = stored(rows.select("doc_id", "key", "own.*"), "text-counts")
-    rare = rows.select("key", F.explode("rare").alias("r")).groupBy("key", "r.word").agg(F.max("r.n").alias("times")).join(model.rare.select("word", "n"), "word", "left")
-    rare = rare.groupBy("key").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("more_base"),
-    )
-
     messages = _messages(docs.select(F.xxhash64(text), text), spark.sparkContext.broadcast(model.deal), by_text=True)
     parts = stored(_pair_scores(messages, model), "pair-scores")
+
+    # words that tasks don't know: all of them count, those without customers in their context also lack their share
+    rare = rows.select("key", F.explode("rare").alias("r")).groupBy("key", "r.word").agg(F.max("r.n").alias("times"))
+    rare = rare.withColumn("lacks", F.lit(0)).unionByName(parts.where("word is not null").select("key", "word", F.lit(0).alias("times"), F.col("n").alias("lacks")))
     unseen = F.lit(float(np.log10(model.state.parent.probability(np.zeros(1))[0])))
-    alone = parts.where("word is not null").join(model.rare.select("word", "alone"), "word", "left")
-    alone = alone.select("key", F.lit(0).alias("n"), (F.col("n") * F.coalesce("alone", unseen)).alias("score"))
-    scores = parts.where("word is null").select("key", "n", "score").unionByName(alone).groupBy("key")
-    # copies of a text are in the sums together; rounded, since the order of sums differs from run to run
-    scores = scores.agg((F.sum("score") / F.sum("n")).alias("each"))
-    found = rows.join(rare, "key", "left").join(scores, "key")
-    more = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0)))
-    return found.select(
-        "doc_id", "n_tokens", more("n_known", "more_known").alias("n_known"), more("base", "more_base").alias("base_score"), F.round(F.col("each") * F.col("n_tokens"), 6).alias("score")
+    rare = rare.join(model.rare, "word", "left").select(
+        "key",
+        F.lit(0).alias("n"),
+        (F.col("lacks") * F.coalesce("alone", unseen)).alias("score"),
+        F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("more_known"),
+        (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("more_base"),
+    )
+    sums = parts.where("word is null").select("key", "n", "score", F.lit(0).alias("more_known"), F.lit(0.0).alias("more_base")).unionByName(rare).groupBy("key")
+    # copies of a text are in the scores together, hence the average
+    sums = sums.agg((F.sum("score") / F.sum("n")).alias("each"), F.sum("more_known").alias("more_known"), F.sum("more_base").alias("more_base"))
+    return rows.join(sums, "key").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.col("more_known")).alias("n_known"),
+        (F.col("base") + F.col("more_base")).alias("base_score"),
+        F.round(F.col("each") * F.col("n_tokens"), 6).alias("score"),  # the order of sums differs from run to run
     )
 
 
