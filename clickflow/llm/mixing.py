@@ -10,18 +10,23 @@ while only counts are shuffled. Each shard then takes its own run of every
 source's permuted blocks and orders its documents at random.
 
 Documents never meet in one place before they are written: the plan is made
-from sizes per block, and each row finds its draws by its own block.
+from sizes per block, and each row finds its draws by its own block. Blocks are
+numbered by ranges, and the lower part of the tree is split in tasks, so that a
+plan takes as long as it has blocks and shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.ranks import ranked
 from clickflow.sources.workspace import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +37,8 @@ BLOCK_WORDS = 100_000
 LEAST_BLOCKS = 16
 #: Words of an output shard, about.
 SHARD_WORDS = 2_000_000
+#: Shards that one task splits blocks among.
+SUBTREE = 1024
 
 Weights = Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -54,25 +61,42 @@ def fill_targets(sizes: Sequence[int], weights: Sequence[float], total: float, m
     return out
 
 
-def split_blocks(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """How many of each source's blocks each shard gets: ``blocks`` by source
-    in, a row by source and a column by shard out. Each node of the tree
-    draws what the left half of its shards gets; all shards get equally many
-    blocks, give or take one for each level."""
-    out = np.zeros((len(blocks), shards), dtype=np.int64)
-
-    def split(first: int, last: int, own: np.ndarray) -> None:
-        if last - first == 1:
-            out[:, first] = own
-            return
-        middle = (first + last) // 2
-        part = int(own.sum()) * (middle - first) // (last - first)
-        left = rng.multivariate_hypergeometric(own, part, method="marginals")
-        split(first, middle, left)
-        split(middle, last, own - left)
-
-    split(0, shards, np.asarray(blocks, dtype=np.int64))
-    return out
+def split_blocks(blocks: np.ndarray, shards: int, seed: int, first: int = 0, subtree: int = 1) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Split the blocks of each source among shards: the first shard and the number of
+    shards of each node with at most ``subtree`` of them, and its blocks of each
+    source. A node above draws what the left half of its shards gets; all
+    shards get equally many blocks, give or take one for each level. A node's
+    draw depends on the seed and its place, so that a tree can be split in parts."""
+    if shards <= subtree:
+        yield first, shards, blocks
+        return
+    half = shards // 2
+    part = int(blocks.sum()) * half // shards
+    left = np.random.default_rng([seed, first, shards]).multivariate_hypergeometric(blocks, part, method="marginals")
+    yield from split_blocks(left, half, seed, first, subtree)
+    yield from split_blocks(blocks - left, shards - half, seed, first + half, subtree)
+
+
+def _runs(spark: SparkSession, blocks: np.ndarray, shards: int, seed: int) -> DataFrame:
+    """Each shard's run of each source's draws: ``number`` of the source, ``shard``,
+    and the places from ``first`` up to ``end``."""
+    starts, nodes = np.zeros_like(blocks), []
+    for first, n, own in split_blocks(blocks, shards, seed, subtree=SUBTREE):
+        nodes.append((first, n, starts.tolist(), own.tolist()))
+        starts = starts + own
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node in batch.to_pylist():
+                leaves = list(split_blocks(np.array(node["own"]), node["n"], seed, node["node"]))
+                own = np.array([blocks for _, _, blocks in leaves])
+                ends = np.array(node["starts"]) + own.cumsum(axis=0)
+                leaf, number = np.nonzero(own)
+                columns = [number.astype(np.int32), leaf + node["node"], (ends - own)[leaf, number], ends[leaf, number]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "shard", "first", "end"])
+
+    nodes = spark.createDataFrame(nodes, "node long, n long, starts array<long>, own array<long>")
+    return nodes.mapInArrow(split, "number int, shard long, first long, end long")
 
 
 def _measures(id: Column, text: Column, source: Column) -> list[Column]:
@@ -88,8 +112,8 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 @dataclass
 class Plan:
-    """``sources``: a row for each source with its size, target and number of
-    blocks. ``draws``: for each block of a source that the mix takes from, an
+    """``sources``: a row for each source with its ``number``, size, target and number
+    of blocks. ``draws``: for each block of a source that the mix takes from, an
     array of its draws: the pass, the shard, and for the one block of a source
     that is taken in part the last key and its words."""
 
@@ -111,41 +135,43 @@ def plan_mix(sizes: DataFrame, weights: Weights, share: float = 1.0, most: int =
     for name, n, target in zip(names, words, targets):
         taken = min(round(target), most * n)
         passes, rest = divmod(taken, n) if n else (0, 0)
-        rows.append((name, n, float(target), passes, rest, max(LEAST_BLOCKS, -(-n // block_words))))
-    sources = spark.createDataFrame(rows, "source string, source_size long, target double, passes int, rest long, blocks long")
+        rows.append((len(rows), name, n, float(target), passes, rest, max(LEAST_BLOCKS, -(-n // block_words))))
+    sources = spark.createDataFrame(rows, "number int, source string, source_size long, target double, passes int, rest long, blocks long")
+    of_source = lambda values: F.get(F.lit(list(values) or [0]), "number")
 
     dealt = _with_source(sizes, sources).withColumn("block", F.pmod("key", "blocks"))
-    blocks = dealt.groupBy("source", "passes", "rest", "block").agg(F.sum("size").alias("words")).where("words > 0")
-    order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "block"), "block")
-    blocks = blocks.withColumn("before", F.sum("words").over(order) - F.col("words"))
-    blocks = stored(blocks.withColumn("part", F.greatest(F.lit(0), F.least("words", F.col("rest") - F.col("before")))), "mix-blocks")
-
-    cut = blocks.where("part > 0 and part < words").select("source", "block", "part")
-    same = cut["source"].eqNullSafe(dealt["source"]) & (cut["block"] == dealt["block"])
-    rows_of_cut = dealt.join(F.broadcast(cut), same).select(cut["source"], cut["block"], "part", "key", "size")  # one row a source
-    rows_of_cut = rows_of_cut.groupBy("source", "block", "part", "key").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
-    order = Window.partitionBy("source", "block").orderBy("key")
+    blocks = dealt.groupBy("number", "block").agg(F.sum("size").alias("words")).where("words > 0")
+    blocks = ranked(blocks.withColumn("order", F.xxhash64(F.lit(seed), "block")), "number", "order", "block", value="words", name="block-order")
+    before = F.col("before") - of_source(accumulate(words, initial=0))
+    part = F.greatest(F.lit(0), F.least("words", of_source(r[5] for r in rows) - before))
+    blocks = stored(blocks.select("number", "block", "words", part.alias("part")), "mix-blocks")
+
+    cut = blocks.where("part > 0 and part < words").select("number", "block", "part")
+    rows_of_cut = dealt.join(F.broadcast(cut), ["number", "block"])  # one row a source
+    rows_of_cut = rows_of_cut.groupBy("number", "block", "part", "key").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+    order = Window.partitionBy("number", "block").orderBy("key")
     left = F.col("part") - (F.sum("words").over(order) - F.col("words"))
     ends = rows_of_cut.withColumn("left", left).where("left > 0 and left <= words")
-    ends = ends.select(F.col("source").alias("s"), F.col("block").alias("b"), F.struct(F.col("key").alias("last"), F.expr("left div rows").alias("words")).alias("end"))
-
-    draw = F.explode(F.sequence(F.lit(0), F.col("passes"))).alias("pass")
-    draws = blocks.select("source", "block", "words", "part", "passes", draw).where("pass < passes or part > 0")
-    draws = draws.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
-    end = F.when((F.col("pass") == F.col("passes")) & (F.col("part") < F.col("words")), F.col("end"))
-    draws = draws.select("source", "block", "pass", end.alias("end"))
-
-    counts = {r.source: r.n for r in draws.groupBy("source").agg(F.count("*").alias("n")).collect()}
+    ends = ends.select("number", "block", F.struct(F.col("key").alias("last"), F.expr("left div rows").alias("words")).alias("end"))
+
+    passes = blocks.withColumn("passes", of_source(r[4] for r in rows))
+    draws = passes.select("*", F.explode(F.sequence(F.lit(0), "passes")).alias("pass")).where("pass < passes or part > 0")
+    in_part = (F.col("pass") == F.col("passes")) & (F.col("part") < F.col("words"))
+    draws = draws.select("number", "block", "pass", in_part.alias("in_part"), F.xxhash64(F.lit(seed), "pass", "block").alias("order"))
+    draws = ranked(draws, "number", "order", "pass", "block", name="draw-order")
+    found = {r.number: r.n for r in draws.groupBy("number").agg(F.count("*").alias("n")).collect()}
+    counts = np.array([found.get(i, 0) for i in range(len(rows))], dtype=np.int64)
     shards = max(1, round(sum(min(round(t), most * n) for t, n in zip(targets, words)) / shard_words))
-    quotas = split_blocks(np.array([counts.get(s, 0) for s in names], dtype=np.int64), shards, np.random.default_rng(seed))
-    ends_at = spark.createDataFrame(
-        [(s, np.cumsum(q).tolist()) for s, q in zip(names, quotas)], "source string, run_ends array<long>"
-    )
-    order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "pass", "block")
-    draws = _with_source(draws.withColumn("place", F.row_number().over(order)), ends_at)
-    shard = F.size(F.filter("run_ends", lambda end: end < F.col("place")))
-    draws = draws.select("source", "block", F.struct("pass", shard.alias("shard"), "end").alias("draw"))
-    draws = draws.groupBy("source", "block").agg(F.sort_array(F.collect_list("draw")).alias("draws"))
+
+    # a draw finds its run among those that touch its stretch of places, which are few
+    stretch = max(1, int(counts.sum()) // (shards * max(1, len(rows))))
+    at = lambda place: F.floor(place / stretch)
+    runs = _runs(spark, counts, shards, seed).withColumn("at", F.explode(F.sequence(at(F.col("first")), at(F.col("end") - 1))))
+    draws = draws.withColumn("place", F.col("place") - of_source(accumulate(counts.tolist(), initial=0)))
+    draws = draws.withColumn("at", at(F.col("place"))).join(runs, ["number", "at"]).where("place >= first and place < end").drop("end")
+    draws = draws.join(F.broadcast(ends), ["number", "block"], "left")
+    draw = F.struct("pass", "shard", F.when(F.col("in_part"), F.col("end")).alias("end"))
+    draws = draws.groupBy("number", "block").agg(F.sort_array(F.collect_list(draw)).alias("draws"))
     # stored, its size is known beforehand: if small it is broadcast, and no text moves to find its draws
     return Plan(sources, stored(draws, "mix-draws"))
 
@@ -160,8 +186,7 @@ def drawn(sizes: DataFrame, plan: Plan) -> DataFrame:
     ``source_size`` and ``target`` and the ``draws`` of the row: for each time
     that the mix takes it the pass, the shard and the words taken."""
     rows = _with_source(sizes, plan.sources).withColumn("block", F.pmod("key", "blocks"))
-    draws = plan.draws.select(F.col("source").alias("s"), F.col("block").alias("b"), F.col("draws").alias("of_block"))
-    rows = rows.join(draws, rows["source"].eqNullSafe(draws["s"]) & (rows["block"] == draws["b"]), "left")
+    rows = rows.join(plan.draws.withColumnRenamed("draws", "of_block"), ["number", "block"], "left")
 
     def words(draw: Column) -> Column:
         end = draw["end"]
@@ -170,7 +195,7 @@ def drawn(sizes: DataFrame, plan: Plan) -> DataFrame:
 
     own = F.transform("of_block", lambda d: F.struct(d["pass"].alias("pass"), d["shard"].alias("shard"), words(d).alias("words")))
     own = F.filter(F.coalesce(own, F.array()), lambda d: d["words"] > 0)
-    return rows.withColumn("draws", own).drop("s", "b", "of_block", "block", "blocks", "passes", "rest")
+    return rows.withColumn("draws", own).drop("number", "of_block", "block", "blocks", "passes", "rest")
 
 
 def first_words(text: Column, n: Column) -> Column:

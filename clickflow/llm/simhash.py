@@ -3,8 +3,9 @@
 Documents whose 64-bit fingerprints differ in few bits are linked, and linked
 documents form groups. Equal fingerprints are looked at once. The search for
 close ones is exact: if two fingerprints differ in at most d bits and are cut
-into d + 1 bands, they agree on a whole band, so only fingerprints with a
-common band meet. Those are held in a hierarchical index: sorted by Gray rank,
+into n bands, they agree on n - d whole bands, so only fingerprints with so many
+equal bands meet. The more fingerprints there are, the more bands they are cut
+into, so that those that meet stay few. They are held in a hierarchical index: sorted by Gray rank,
 which puts fingerprints with few differing bits side by side, with the bits
 that neighbours share factored into the nodes above them. Two nodes whose
 shared bits already differ too much are dropped with all that is below them.
@@ -13,6 +14,7 @@ shared bits already differ too much are dropped with all that is below them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from clickflow.sources.workspace import stored
 FAN_OUT = 8
 #: Node pairs that a task compares at once.
 FRONTIER = 1 << 18
-#: Fingerprints with a common band that one index holds; more are cut into
+#: Fingerprints with common bands that one index holds; more are cut into
 #: pieces, and every two pieces meet in an index of their own.
 PIECE = 2048
 #: Rows of a search task, about.
@@ -117,8 +119,8 @@ class GrayIndex:
 
 
 def _search(rows: pa.Table, most: int) -> pa.Table:
-    """Link the close fingerprints of a task's cells. A cell is a band's value
-    and two pieces; within one piece all pairs count, else those across."""
+    """Link the close fingerprints of a task's cells. A cell is the value of some
+    bands and two pieces; within one piece all pairs count, else those across."""
     cell, side, bits = (rows[c].to_numpy() for c in ("cell", "side", "bits"))
     bits = bits.view(np.uint64)
     order = np.lexsort((gray_rank(bits), side, cell))
@@ -136,15 +138,26 @@ def _search(rows: pa.Table, most: int) -> pa.Table:
     return pa.table({"a": bits[a].view(np.int64), "b": bits[b].view(np.int64)})
 
 
-def close_fingerprints(prints: DataFrame, most: int, piece: int = PIECE) -> DataFrame:
-    """Links ``a``, ``b`` that join all fingerprints (the one column of
-    ``prints``, distinct) at most ``most`` bits apart into groups."""
+def common_bands(most: int, n: int, piece: int = PIECE) -> list[int]:
+    """Masks over bands of the 64 bits, one of which covers only equal bits of any
+    two fingerprints at most ``most`` bits apart. Bands are as few as leave, of
+    ``n`` fingerprints spread evenly, at most half a ``piece`` with an equal value."""
     bands = most + 1
+    while n > piece // 2 << 64 * (bands - most) // bands and bands < 2 * most + 2:
+        bands += 1
     ends = [64 * k // bands for k in range(bands + 1)]
-    value = [
-        F.struct(F.lit(k).alias("band"), F.shiftrightunsigned(F.shiftleft("bits", 64 - end), 64 - end + start).alias("value"))
-        for k, (start, end) in enumerate(zip(ends, ends[1:]))
-    ]
+    each = [(1 << end) - (1 << start) for start, end in zip(ends, ends[1:])]
+    return [sum(own) for own in combinations(each, bands - most)]
+
+
+def close_fingerprints(prints: DataFrame, most: int, piece: int = PIECE, spread: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` that join all fingerprints (the one column of
+    ``prints``, distinct) at most ``most`` bits apart into groups. ``spread``
+    is their number, if known."""
+    spread = prints.count() if spread is None else spread
+    masks = common_bands(most, spread, piece)
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    value = [F.struct(F.lit(k).alias("bands"), F.col("bits").bitwiseAND(signed(mask)).alias("value")) for k, mask in enumerate(masks)]
     rows = prints.toDF("bits").withColumn("key", F.explode(F.array(*value)))
     sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
     crowded = sizes.where(F.col("n") > piece).select("key", F.ceil(F.col("n") / piece).cast("int").alias("pieces"))
@@ -156,7 +169,7 @@ def close_fingerprints(prints: DataFrame, most: int, piece: int = PIECE) -> Data
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
         "bits",
     )
-    tasks = max(prints.count() * bands // TASK_ROWS, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spread * len(masks) // TASK_ROWS, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = rows.withColumn("task", F.pmod("cell", F.lit(tasks)))
     return rows.groupBy("task").applyInArrow(lambda cells: _search(cells, most), "a long, b long")
 
@@ -195,13 +208,15 @@ def near_duplicates(docs: DataFrame, words: int = 3, most: int = 3, id_col: str
 def one_per_group(docs: DataFrame, words: int = 3, most: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that remain when one of each group of near-duplicates
     stays: the one with the smallest id, and a single one of rows that
-    repeat this id. A group of rows without ids keeps one of them."""
+    repeat this id, chosen by its content. A group of rows without ids keeps one of them."""
     mark = "simhash of " + " ".join(docs.columns)  # no column has this name
     docs = stored(docs.withColumn(mark, fingerprint(F.col(text_col), words)), "fingerprinted")
     groups = _groups(docs.select(F.col(id_col).alias("doc_id"), F.col(f"`{mark}`").alias("fingerprint")), most)
     leaders = groups.where("fingerprint = leader")
     leads = (docs[f"`{mark}`"] == leaders["fingerprint"]) & docs[id_col].eqNullSafe(leaders["component_id"])
-    return docs.join(leaders, leads, "left_semi").dropDuplicates([mark]).drop(mark)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != mark))
+    kept = docs.join(leaders, leads, "left_semi").groupBy(mark).agg(F.min_by(whole, F.xxhash64(F.col(text_col))).alias("row"))
+    return kept.select("row.*")
 
 
 def hexadecimal(fingerprints: Column) -> Column:

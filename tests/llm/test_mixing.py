@@ -23,11 +23,14 @@ def test_targets_are_shared_by_weight_up_to_the_limit():
 
 def test_tree_splits_all_blocks_evenly():
     blocks = np.array([1000, 37, 0, 1])
-    quotas = split_blocks(blocks, 7, np.random.default_rng(0))
-    assert (quotas.sum(axis=1) == blocks).all() and (quotas >= 0).all()
-    assert quotas.sum(axis=0).max() - quotas.sum(axis=0).min() <= 3
-    many = np.mean([split_blocks(np.array([30, 10]), 4, np.random.default_rng(s)) for s in range(300)], axis=0)
+    quotas = lambda blocks, shards, seed: np.array([own for _, _, own in split_blocks(np.array(blocks), shards, seed)]).T
+    found = quotas(blocks, 7, 0)
+    assert (found.sum(axis=1) == blocks).all() and (found >= 0).all()
+    assert found.sum(axis=0).max() - found.sum(axis=0).min() <= 3
+    many = np.mean([quotas([30, 10], 4, seed) for seed in range(300)], axis=0)
     assert np.allclose(many, [[7.5] * 4, [2.5] * 4], atol=0.3)
+    in_parts = [leaf for first, n, own in split_blocks(blocks, 7, 0, subtree=3) for leaf in split_blocks(own, n, 0, first)]
+    assert (np.array([own for _, _, own in in_parts]).T == found).all()
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import random
 import pytest
 import xxhash
 
-from clickflow.llm.simhash import close_fingerprints, fingerprint_of, near_duplicates, one_per_group
+from clickflow.llm.simhash import close_fingerprints, common_bands, fingerprint_of, near_duplicates, one_per_group
 from clickflow.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, fingerprint string, task int"
@@ -36,15 +36,25 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert fingerprint_of(text, 3) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("piece", [3, 2048])
-def test_close_fingerprints_are_all_linked(spark, piece):
+def test_one_mask_covers_only_equal_bits():
+    rng = random.Random(1)
+    differing = [sum(1 << b for b in rng.sample(range(64), 3)) for _ in range(500)]
+    for n in (10, 10**8, 10**10, 10**12):
+        masks = common_bands(3, n)
+        assert all(any(mask & bits == 0 for mask in masks) for bits in differing)
+        assert min(n >> mask.bit_count() for mask in masks) <= 1024
+    assert [len(common_bands(3, n)) for n in (10, 10**10, 10**12)] == [4, 10, 20] and len(common_bands(0, 10**10)) == 1
+
+
+@pytest.mark.parametrize("piece, spread", [(3, None), (2048, None), (2048, 10**10)])
+def test_close_fingerprints_are_all_linked(spark, piece, spread):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(12)] + [0, 2**64 - 1]
     prints = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for c in centres for _ in range(30)}
     prints = sorted(prints)
     rows = spark.createDataFrame([(p - 2**64 if p >= 2**63 else p,) for p in prints], "f long")
     for most in (0, 3):
-        got = {r.id % 2**64: r.component for r in connected_components(close_fingerprints(rows, most, piece)).collect()}
+        got = {r.id % 2**64: r.component for r in connected_components(close_fingerprints(rows, most, piece, spread)).collect()}
         want = groups_of_all_pairs(prints, most)
         ours: dict = {}
         theirs: dict = {}
@@ -76,6 +86,13 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 6, 7, 9, None], key=str)
 
 
+def test_of_rows_that_repeat_an_id_the_same_one_stays(spark):
+    """Both texts are made up and have one fingerprint."""
+    rows = [(1, "A b c", "x", 1), (1, "a b C", "y", 2)]
+    kept = {one_per_group(spark.createDataFrame(r, SCHEMA).coalesce(1)).first() for r in (rows, rows[::-1])}
+    assert len(kept) == 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).collect() == [] and one_per_group(docs).collect() == []
