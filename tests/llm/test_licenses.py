@@ -39,5 +39,16 @@ def test_changed_notices_are_found_on_neighbouring_diagonals(spark):
     assert got[0].score > got[2].score > got[3].score == 0
 
 
+def test_changed_words_leave_a_notice_and_parts_make_no_phrase(spark):
+    """Made-up changes to a notice, and a made-up phrase in two parts."""
+    notice = next(n for n, label in NOTICES.items() if label == "bsd").split()
+    changed = lambda *places: " ".join("other" if i in places else w for i, w in enumerate(notice))
+    texts = [changed(4, 9), changed(1, 4, 7, 10), "alpha beta gamma x beta gamma delta", "so alpha beta gamma delta"]
+    docs = spark.createDataFrame([(i, f"Text before {t}, and text after it.", "", "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r for r in license_notices(docs, phrases={"alpha beta gamma delta": "greek"}).collect()}
+    assert [(got[i].n_base, got[i].labels) for i in range(4)] == [(0, "bsd"), (0, ""), (0, ""), (1, "greek")]
+    assert got[0].score == 12 / 14
+
+
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], SCHEMA)).collect() == []
