@@ -512,30 +512,66 @@ def _text_counts(text: Column, model: Model, spark) -> Column:
     return counts.asNondeterministic()(text)  # so that Spark runs it once a row
 
 
-PART = pa.schema([("key", pa.int64()), ("word", pa.int64()), ("n", pa.int64()), ("score", pa.float64())])
+PACKED = "part int, keys binary, n binary, scores binary, missing array<struct<key: bigint, word: bigint, n: bigint>>"
+SUMS = pa.schema([("key", pa.int64()), ("word", pa.int64()), ("n", pa.int64()), ("score", pa.float64())])
+
+
+def _summed(keys: np.ndarray, n: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, _sums(at, n, len(keys)).astype(np.int64), _sums(at, scores, len(keys))
 
 
 def _pair_scores(messages: DataFrame, model: Model) -> DataFrame:
     """For each text's ``key`` the number ``n`` of its tokens and the sum of their
-    ``score``s, in parts. A part with a ``word`` lacks that word's ``alone``, ``n`` times."""
-    state = messages.sparkSession.sparkContext.broadcast(model.state)
+    ``score``s. A row with a ``word`` lacks that word's ``alone``, ``n`` times.
+
+    A text has pairs in many buckets. Each bucket packs its sums for a range of
+    keys into one row, and these are added up for each range."""
+    state, ranges = messages.sparkSession.sparkContext.broadcast(model.state), model.deal.buckets
 
     def scores(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         own = Restaurants([r for r in rows if r["text"] is None], state.value)
-        parts = []
+        found, missing = [], []
         for row in (r for r in rows if r["text"] is not None):
             context, word, n = _pairs([row])
             customers, passed_on, has = own.probabilities(context, word)
-            missing = (word < 0) & ~has
-            p = n * np.log10(customers + passed_on * np.where(missing, 1, state.value.from_parent(word)))
-            keys, at = np.frombuffer(row["keys"], np.int64), unpack(row["text"], row["size"])
-            parts.append(pa.table([keys, pa.nulls(len(keys), pa.int64()), _sums(at, n, len(keys)).astype(np.int64), _sums(at, p, len(keys))], PART))
-            parts.append(pa.table([keys[at[missing]], word[missing], n[missing], np.zeros(np.count_nonzero(missing))], PART))
-        return pa.concat_tables([PART.empty_table(), *parts])
+            lacks = (word < 0) & ~has
+            p = n * np.log10(customers + passed_on * np.where(lacks, 1, state.value.from_parent(word)))
+            keys = np.frombuffer(row["keys"], np.int64)[unpack(row["text"], row["size"])]
+            found.append(_summed(keys, n, p))
+            missing.append(np.stack([keys[lacks], word[lacks], n[lacks]]))
+        keys, n, sums = _summed(*map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
+        lacking = np.concatenate(missing, axis=1) if missing else np.zeros((3, 0), np.int64)
+        out = []
+        part, part_of_lacking = keys % ranges, lacking[0] % ranges
+        for i in np.unique(part):
+            at = part == i
+            more = [dict(zip(("key", "word", "n"), r)) for r in lacking[:, part_of_lacking == i].T.tolist()]
+            out.append({"part": int(i), "keys": keys[at].tobytes(), "n": n[at].tobytes(), "scores": sums[at].tobytes(), "missing": more})
+        return pa.Table.from_pylist(out, schema=PACKED_SCHEMA)
+
+    def add_up(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        columns = [np.concatenate([np.frombuffer(r[c], kind) for r in rows]) for c, kind in (("keys", np.int64), ("n", np.int64), ("scores", np.float64))]
+        keys, n, sums = _summed(*columns)
+        whole = pa.table([keys, pa.nulls(len(keys), pa.int64()), n, sums], SUMS)
+        return pa.concat_tables([whole, pa.Table.from_pylist([m | {"score": 0.0} for r in rows for m in r["missing"]], schema=SUMS)])
 
     restaurants = model.restaurants.select(messages.columns)
-    return messages.unionByName(restaurants).groupBy("bucket").applyInArrow(scores, "key long, word long, n long, score double")
+    packed = messages.unionByName(restaurants).groupBy("bucket").applyInArrow(scores, PACKED)
+    return packed.groupBy("part").applyInArrow(add_up, "key long, word long, n long, score double")
+
+
+PACKED_SCHEMA = pa.schema(
+    [
+        ("part", pa.int32()),
+        ("keys", pa.binary()),
+        ("n", pa.binary()),
+        ("scores", pa.binary()),
+        ("missing", pa.list_(pa.struct([("key", pa.int64()), ("word", pa.int64()), ("n", pa.int64())]))),
+    ]
+)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
