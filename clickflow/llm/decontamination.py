@@ -5,12 +5,13 @@ still matches where an ignored word was replaced. MASKS leave no gap: however
 two of WINDOW consecutive words are replaced, some seed within them survives.
 Seeds of training documents that a filter cannot rule out are joined with the
 seeds of the test items. Each hit gives an alignment, along which the words
-around it are compared.
+around it are compared. An item that is shorter than such a window is sought as
+a whole, by a seed of its own length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,11 +27,15 @@ from clickflow.sources.workspace import stored
 MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 3, 6, 7))
 #: An overlap has so many consecutive words, of which so many may differ.
 WINDOW, SUBSTITUTIONS = 13, 2
+#: An item of fewer words is anywhere by chance, so it counts only as a whole document.
+PHRASE = 5
+
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 SEEDS = "struct<words: array<int>, seeds: array<struct<at: int, seed: bigint>>>"
 
 
-def _seeds_of(texts: pa.Array, keep: BitFilter | None) -> pa.Array:
+def _seeds_of(texts: pa.Array, masks: Sequence[tuple[int, ...]], keep: BitFilter | None) -> pa.Array:
     """The word hashes and seeds of each text; only seeds that ``keep`` may hold,
     and no words of a text without any."""
     parts = []
@@ -38,7 +43,7 @@ def _seeds_of(texts: pa.Array, keep: BitFilter | None) -> pa.Array:
         words = find_words(part, ALPHANUMERIC)
         hashes = hash_words(part, words)
         at, seeds = [], []
-        for mask in MASKS:
+        for mask in masks:
             found, place = rolling_in_texts(hashes, words, mask)
             if keep:
                 kept = keep.find(found)
@@ -60,13 +65,13 @@ def _seeds_of(texts: pa.Array, keep: BitFilter | None) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("words", pa.list_(pa.int32())), ("seeds", pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())])))]))
 
 
-def _seeds(text: Column, keep=None) -> Column:
+def _seeds(text: Column, masks: Sequence[tuple[int, ...]], keep=None) -> Column:
     """``keep``: a broadcast filter."""
 
     @F.arrow_udf(SEEDS)
     def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield _seeds_of(texts, keep.value if keep else None)
+            yield _seeds_of(texts, masks, keep.value if keep else None)
 
     return seeds.asNondeterministic()(text)  # so that Spark runs it once a row
 
@@ -74,16 +79,20 @@ def _seeds(text: Column, keep=None) -> Column:
 def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
     """Compare the words of a document, from ``shift`` on, with a test item's.
     Returns the first word in the document, the length and the number of equal
-    words of all that lies in windows with few enough substitutions."""
+    words of all that lies in windows with few enough substitutions. An item
+    shorter than a window has to be there unchanged."""
+    window, changed = (WINDOW, SUBSTITUTIONS) if len(item) >= WINDOW else (len(item), 0)
+    if len(item) < PHRASE and len(item) != len(doc):
+        return None
     first, last = max(0, -shift), min(len(item), len(doc) - shift)
     same = doc[first + shift : last + shift] == item[first:last]
-    if len(same) < WINDOW:
+    if len(same) < window:
         return None
     sums = np.concatenate(([0], np.cumsum(same)))
-    good = np.flatnonzero(sums[WINDOW:] - sums[:-WINDOW] >= WINDOW - SUBSTITUTIONS)
+    good = np.flatnonzero(sums[window:] - sums[:-window] >= window - changed)
     if not len(good):
         return None
-    start, end = int(good[0]), int(good[-1]) + WINDOW
+    start, end = int(good[0]), int(good[-1]) + window
     return first + shift + start, end - start, int(sums[end] - sums[start])
 
 
@@ -105,17 +114,23 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text
     ``doc_id``, ``item_id``, ``first_word`` in the document, ``n_words`` and
     ``n_same``, the number of equal words; also ``key``, the row's ``row_key``.
 
-    Words are runs of letters and digits; the case of A-Z doesn't matter. Items of fewer
-    than WINDOW words are too short to tell a copy from chance and match
-    nothing; so do null and empty texts.
+    Words are runs of letters and digits; the case of A-Z doesn't matter. An item of
+    fewer than WINDOW words is found where it stands unchanged, and one of fewer
+    than PHRASE words where it is the whole document. Null and empty texts match
+    nothing.
     """
-    items = tests.select(F.col(item_col).alias("item_id"), _seeds(F.col(text_col)).alias("own"))
+    tests = tests.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text"), F.regexp_count(text_col, F.lit(WORD)).alias("n"))
+    short = tests.where(F.col("n").between(1, WINDOW - 1))
+    runs = [tuple(range(r.n)) for r in short.select("n").distinct().orderBy("n").collect()]
+    items = tests.where(F.col("n") >= WINDOW).select("item_id", _seeds(F.col("text"), MASKS).alias("own"))
+    if runs:
+        items = items.unionByName(short.select("item_id", _seeds(F.col("text"), runs).alias("own")))
     items = stored(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "own.words", "own.seeds"), "test-seeds")
     item_seeds = items.select("item", F.explode("seeds").alias("s")).select("item", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"))
     keep = docs.sparkSession.sparkContext.broadcast(BitFilter.of(item_seeds.select("seed")))
 
     key = row_key(F.col(id_col), F.col(text_col)).alias("key")
-    suspects = docs.select(F.col(id_col).alias("doc_id"), key, _seeds(F.col(text_col), keep).alias("own"))
+    suspects = docs.select(F.col(id_col).alias("doc_id"), key, _seeds(F.col(text_col), [*MASKS, *runs], keep).alias("own"))
     suspects = suspects.where(F.size("own.seeds") > 0)
     suspects = stored(suspects.select(F.monotonically_increasing_id().alias("row"), "doc_id", "key", "own.words", "own.seeds"), "suspects")
 

@@ -27,6 +27,9 @@ FILTERS = 8
 #: Bytes of half a chunk.
 HALF = 256
 
+#: Bytes whose responses are held at once, of short texts together or of a long one.
+PIECE = 1 << 20
+
 #: Labelled documents of each class that training uses at most.
 PER_CLASS = 1000
 FOLDS, HELD_OUT = 4, 2
@@ -63,14 +66,20 @@ class QualityModel:
         full = np.flatnonzero(np.diff(offsets))
         if not len(full):
             return out
-        responses = self.responses(data)
         sizes = np.diff(offsets)[full]
         halves = -(-sizes // HALF)
         first = np.cumsum(halves) - halves
         starts = np.repeat(offsets[full], halves) + HALF * (np.arange(halves.sum()) - np.repeat(first, halves))
-        for k in range(1, WIDTH):  # from here a filter would see the next text
-            responses[(offsets[full + 1] - k)[sizes >= k]] = -np.inf
-        half = np.maximum(np.maximum.reduceat(responses, starts, axis=0), 0)
+        # places from which a filter would see the next text
+        late = np.unique(np.concatenate([(offsets[full + 1] - k)[sizes >= k] for k in range(1, WIDTH)]))
+        half = np.zeros((len(starts), FILTERS), np.float32)
+        for i in range(0, len(starts), PIECE // HALF):
+            own = starts[i : i + PIECE // HALF]
+            end = starts[i + len(own)] if i + len(own) < len(starts) else len(data)
+            responses = self.responses(data[own[0] : end + WIDTH - 1])[: end - own[0]]
+            a, b = np.searchsorted(late, [own[0], end])
+            responses[late[a:b] - own[0]] = -np.inf
+            half[i : i + len(own)] = np.maximum(np.maximum.reduceat(responses, own - own[0], axis=0), 0)
         last = np.append(first[1:], len(half)) - 1
         chunk = np.maximum(half, np.append(half[1:], half[-1:], axis=0))
         chunk[last] = half[last]
@@ -100,9 +109,10 @@ class Adam:
         self.values -= self.rate * self.mean / (1 - 0.9**self.n) / size
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int = 512) -> QualityModel:
+def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 160, batch: int = 512) -> QualityModel:
     """Train the filters on single chunks with their text's label, then leave
-    it to the output layer to combine the chunks of a text."""
+    it to the output layer to combine the chunks of a text. All chunks are used
+    equally often, and at least once; ``steps`` says how many batches there are at least."""
     model = QualityModel.untrained()
     rng = np.random.default_rng(1)
     size = 2 * HALF
@@ -115,9 +125,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: i
     weight = 1 / np.bincount(of[:, 0])[of[:, 0]] ** 0.5  # long texts don't outweigh the others
     out = np.where(np.arange(FILTERS) % 2, 0.3, -0.3).astype(np.float32)
     intercept = np.zeros(1, np.float32)
-    steps = [Adam(model.filters, 0.02), Adam(model.bias, 0.02), Adam(out, 0.02), Adam(intercept, 0.02)]
-    for _ in range(epochs):
-        order = rng.permutation(len(of))[: 20 * batch]
+    parameters = [Adam(model.filters, 0.02), Adam(model.bias, 0.02), Adam(out, 0.02), Adam(intercept, 0.02)]
+    for _ in range(-(-steps * batch // len(of))):
+        order = rng.permutation(len(of))
         for i in range(0, len(order), batch):
             own = order[i : i + batch]
             data = np.stack([chunks[t][at : at + size + WIDTH - 1] for t, at in of[own]])
@@ -132,7 +142,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: i
             for k in range(WIDTH):
                 np.add.at(slope[k], (np.take_along_axis(data, at + k, axis=1), np.arange(FILTERS)), back)
             slopes = [slope + 1e-3 * model.filters, back.sum(axis=0), wrong @ greatest, wrong.sum(keepdims=True)]
-            for s, g in zip(steps, slopes):
+            for s, g in zip(parameters, slopes):
                 s.step(g.astype(np.float32))
     return model
 

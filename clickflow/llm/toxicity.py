@@ -7,8 +7,9 @@ its greatest response, and these give one probability. Words that were not
 seen in training have zero vectors and say nothing.
 
 The network is trained in numpy on a bounded sample of labelled documents. The
-decision whether a text is toxic compares its score with a threshold that was
-calibrated on all labelled documents of its language; the score itself does not depend on the language.
+decision whether a text is toxic compares its score with a threshold for its
+language. This is calibrated on all labelled documents that the network has not
+seen; the score itself does not depend on the language.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.labelled import fit_output, fold, labelled_ids, labelled_sample, share_of_ones, sigmoid
-from clickflow.llm.words import ALPHANUMERIC, ByteSums, find_words, lists_by_text, slices
+from clickflow.llm.words import ALPHANUMERIC, Words, find_words, hash_words, lists_by_text, slices
+from clickflow.sources.workspace import stored
 
 LOG_BUCKETS = 18
 STEM_BYTES = 4
@@ -36,6 +39,8 @@ PER_CLASS = 1500
 LEAST_TO_CALIBRATE = 10
 #: Bins of the score histograms for each unit of log-odds.
 BINS = 64
+#: Words of a very long text that are worked on at once.
+PIECE = 1 << 18
 
 FOLDS, HELD_OUT = 5, 0
 
@@ -45,9 +50,8 @@ def word_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     word, and the bounds of the texts' words."""
     for part in slices(texts):
         words = find_words(part, ALPHANUMERIC)
-        sums = ByteSums(part.data)
-        whole = sums.hashes(words.starts, words.ends)
-        stem = sums.hashes(words.starts, np.minimum(words.ends, words.starts + STEM_BYTES))
+        whole = hash_words(part, words)
+        stem = hash_words(part, Words(words.starts, np.minimum(words.ends, words.starts + STEM_BYTES), words.bounds))
         shift = np.uint64(64 - LOG_BUCKETS)
         buckets = np.stack([whole >> shift, (stem >> shift) + np.uint64(1 << LOG_BUCKETS)], axis=1)
         yield buckets.astype(np.int32), words.bounds
@@ -60,7 +64,7 @@ class ToxicityModel:
     bias: np.ndarray
     weights: np.ndarray
     intercept: float
-    thresholds: dict[str, float] = field(default_factory=dict)
+    seen: list = field(default_factory=list)  # ids of the documents that the network was trained on
 
     @classmethod
     def untrained(cls, share: float = 0.5) -> ToxicityModel:
@@ -93,6 +97,10 @@ class ToxicityModel:
 
     def pooled(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each filter's greatest response in each text, 0 at least."""
+        reach = max(WIDTHS) - 1
+        if len(bounds) == 2 and len(buckets) > PIECE + reach:  # pieces overlap by as much as a filter reaches over
+            pieces = (buckets[i : i + PIECE + reach] for i in range(0, len(buckets), PIECE))
+            return np.max([self.pooled(p, np.array([0, len(p)])) for p in pieces], axis=0)
         pooled = np.zeros((len(bounds) - 1, len(self.weights)), dtype=np.float32)
         full = np.flatnonzero(np.diff(bounds))
         if len(full):
@@ -164,26 +172,43 @@ def threshold(low: np.ndarray, high: np.ndarray, toxic: np.ndarray, n: np.ndarra
     return float(low[best] - gap[best] / 2)
 
 
-def calibrated(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> dict[str, float]:
-    """The threshold of each language, from all labelled documents outside the
-    held-out fold; none for a language with fewer than LEAST_TO_CALIBRATE of
-    either class."""
-    ids = labelled_ids(labels, "toxic", FOLDS, HELD_OUT)
-    scored = docs.select(F.col("doc_id").alias("labelled_id"), F.col("lang").alias("lang"), toxicity(F.col("text"), model, docs.sparkSession).alias("p"))
-    bins = scored.join(ids, "labelled_id").where("lang is not null").groupBy("lang", F.floor(F.log(F.col("p") / (1 - F.col("p"))) * BINS).alias("bin"))
-    bins = bins.agg(F.min("p").alias("low"), F.max("p").alias("high"), F.sum("label_value").alias("toxic"), F.count("*").alias("n")).toArrow().to_pandas()
-    out = {}
-    for lang, own in bins.groupby("lang"):
+@dataclass
+class Thresholds:
+    """From which score on a text counts as toxic: by language, and ``general``
+    for a text whose language has none."""
+
+    own: dict[str, float]
+    general: float
+
+    def for_language(self, lang: Column) -> Column:
+        return F.coalesce(*[F.when(lang == name, F.lit(t)) for name, t in self.own.items()], F.lit(self.general))
+
+
+def calibrated(scores: DataFrame, labels: DataFrame, model: ToxicityModel) -> Thresholds:
+    """Thresholds from ``scores`` (``doc_id``, ``lang``, ``score``) of all labelled
+    documents outside the held-out fold that the network has not seen. A language
+    with fewer than LEAST_TO_CALIBRATE of either class shares the threshold of all
+    together; 0.5 if they are too few, too."""
+    spark = scores.sparkSession
+    seen = spark.createDataFrame([(i,) for i in model.seen], f"labelled_id {scores.schema['doc_id'].dataType.simpleString()}")
+    unseen = labelled_ids(labels, "toxic", FOLDS, HELD_OUT).join(F.broadcast(seen), "labelled_id", "left_anti")
+    odds = F.floor(F.log(F.col("score") / (1 - F.col("score"))) * BINS)
+    bins = scores.join(unseen, F.col("doc_id") == F.col("labelled_id")).groupBy("lang", odds.alias("bin"))
+    bins = bins.agg(F.min("score").alias("low"), F.max("score").alias("high"), F.sum("label_value").alias("toxic"), F.count("*").alias("n")).toArrow().to_pandas()
+
+    def from_bins(own: pd.DataFrame) -> float | None:
         low, high, toxic, n = (own[c].to_numpy(dtype=np.float64) for c in ("low", "high", "toxic", "n"))
-        if min(toxic.sum(), (n - toxic).sum()) >= LEAST_TO_CALIBRATE:
-            out[lang] = threshold(low, high, toxic, n)
-    return out
+        return threshold(low, high, toxic, n) if min(toxic.sum(), (n - toxic).sum()) >= LEAST_TO_CALIBRATE else None
+
+    own = {lang: from_bins(rows) for lang, rows in bins.groupby("lang")}
+    together = from_bins(bins.groupby("bin", as_index=False).agg({"low": "min", "high": "max", "toxic": "sum", "n": "sum"}))
+    return Thresholds({lang: t for lang, t in own.items() if t is not None}, 0.5 if together is None else together)
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit a model for ``labels.toxic`` on at most ``per_class`` documents of
-    each class outside the held-out fold, and on their whole texts; thresholds
-    are calibrated on all labelled documents outside it. Without labels of both classes every text gets the share of toxic labels."""
+    each class outside the held-out fold, and on their whole texts. Without
+    labels of both classes every text gets the share of toxic labels."""
 
     @F.arrow_udf("array<int>")
     def flat_buckets(texts: pa.Array) -> pa.Array:
@@ -206,7 +231,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
     # embeddings know the texts they were trained on, so the output layer is fitted on others
     pooled = np.concatenate([model.pooled(t, np.array([0, len(t)])) for t in texts])
     model.weights, model.intercept = fit_output(pooled[calibrating], y[calibrating], share, model.weights, model.intercept)
-    model.thresholds = calibrated(docs, labels, model)
+    model.seen = [id_ for id_, c in zip(sample["labelled_id"].tolist(), calibrating) if not c]
     return model
 
 
@@ -223,17 +248,15 @@ def toxicity(text: Column, model: ToxicityModel, spark) -> Column:
     return scored.asNondeterministic()(text)  # so that Spark runs it once a row
 
 
-def threshold_for(lang: Column, model: ToxicityModel) -> Column:
-    """The calibrated threshold of each language; 0.5 for one without its own."""
-    own = [F.when(lang == name, F.lit(t)) for name, t in model.thresholds.items()]
-    return F.coalesce(*own, F.lit(0.5))
-
-
-def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents whose score is below their language's threshold."""
+def without_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents whose score is below their language's threshold. They are
+    stored with their scores, so that no text is scored twice. Null and empty
+    texts have a score like any other; repeated rows all stay or all go."""
     mark = "toxicity of " + " ".join(docs.columns)  # no column has this name
-    scored = docs.withColumn(mark, toxicity(F.col("text"), model, docs.sparkSession))
-    return scored.where(F.col(f"`{mark}`") < threshold_for(F.col("lang"), model)).drop(mark)
+    scored = stored(docs.withColumn(mark, toxicity(F.col("text"), model, docs.sparkSession)), "toxicity-scored")
+    score = F.col(f"`{mark}`")
+    thresholds = calibrated(scored.select("doc_id", "lang", score.alias("score")), labels, model)
+    return scored.where(score < thresholds.for_language(F.col("lang"))).drop(mark)
 
 
 def toxicity_scores(spark, tables: str) -> DataFrame:
@@ -241,6 +264,6 @@ def toxicity_scores(spark, tables: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
     model = fit(docs, labels)
     held_out = F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model, spark).alias("score"), "lang")
-    flagged = F.col("score") >= threshold_for(F.col("lang"), model)
+    scored = stored(docs.select("doc_id", "lang", held_out.alias("held_out"), toxicity(F.col("text"), model, spark).alias("score")), "toxicity-scores")
+    flagged = F.col("score") >= calibrated(scored, labels, model).for_language(F.col("lang"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), flagged.alias("flagged"))
