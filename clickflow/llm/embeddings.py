@@ -4,8 +4,9 @@ All pairs of vectors with a cosine of at least the threshold are links; linked
 vectors form groups. On the unit sphere a cosine is a distance, so a ball around
 a vector bounds how close its members can come to another ball's.
 
-The top of the tree are pivots; each has the vectors nearest to it, in pieces of
-bounded size. In each piece nested levels of balls with halving radii cover the
+The top of the tree are pivots, about one for each piece of bounded size, which
+themselves belong to wider ones: a vector descends to the nearest pivot below the
+nearest wide one. However many vectors there are, a piece holds close ones. In each piece nested levels of balls with halving radii cover the
 vectors. Two pieces are compared from their widest balls down: a pair of balls
 that lie too far apart for any link is dropped with all that is in them, and a
 pair so close that all of it is linked is counted as a whole. What remains is
@@ -18,8 +19,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +31,6 @@ from clickflow.sources.workspace import stored
 
 #: Vectors of a piece, about; two pieces meet in one task.
 PIECE = 8192
-#: Pivots at most. More vectors give more pieces for each pivot.
-PIVOTS = 256
 #: Radii of the levels of balls, from the finest up.
 RADII = (0.125, 0.25, 0.5, 1.0)
 
@@ -240,37 +240,74 @@ def _links(distinct: DataFrame, cosine: float, piece: int) -> DataFrame:
     return out
 
 
+class Pivots:
+    """Unit vectors that others gather around. The first few are wide ones, each
+    of which has the pivots nearest to it, and itself."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
+        self.wide = centres[: max(1, int(len(centres) ** 0.5))]
+        owner = (centres @ self.wide.T).argmax(axis=1)
+        owner[: len(self.wide)] = np.arange(len(self.wide))
+        self.below = np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner))[:-1])
+
+    def nearest(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit vector the pivot it belongs to, and the distance."""
+        wide = (x @ self.wide.T).argmax(axis=1)
+        pivot, product = np.zeros(len(x), dtype=np.int32), np.zeros(len(x))
+        for w in np.unique(wide):
+            own = np.flatnonzero(wide == w)
+            products = x[own] @ self.centres[self.below[w]].T
+            best = products.argmax(axis=1)
+            pivot[own], product[own] = self.below[w][best], products[np.arange(len(own)), best]
+        return pivot, np.sqrt(np.maximum(2 - 2 * product, 0))
+
+
+def _near_pieces(cells: pd.DataFrame, pivots, reach: float, spark: SparkSession) -> DataFrame:
+    """Every ``piece`` with each ``partner`` that may hold a link, itself too. Cells
+    are the pivots with vectors, their radius and their pieces."""
+    shared = spark.sparkContext.broadcast(cells)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot, radius, first, pieces = (shared.value[c].to_numpy() for c in ("pivot", "radius", "first_piece", "pieces"))
+        centres = pivots.value.centres[pivot]
+        for batch in batches:
+            for i in batch.column(0).to_numpy():
+                apart = np.sqrt(np.maximum(2 - 2 * centres @ centres[i], 0))
+                near = np.flatnonzero(apart <= radius + radius[i] + reach + SLACK)
+                _, a, b = all_pairs(np.full(len(near), pieces[i]), pieces[near])
+                b += np.repeat(first[near], pieces[i] * pieces[near])
+                yield pa.RecordBatch.from_arrays([pa.array(a + first[i]), pa.array(b)], ["piece", "partner"])
+
+    return spark.range(len(cells)).mapInArrow(pairs, "piece long, partner long")
+
+
 def _links_of_size(vectors: DataFrame, n: int, cosine: float, piece: int) -> DataFrame:
-    """Links between ``n`` vectors of one length."""
-    pivots = vectors.orderBy(F.xxhash64("v")).select("vector").limit(min(PIVOTS, -(-n // piece))).toArrow()
-    centres = unit_vectors(pivots["vector"].combine_chunks())
+    """Links between ``n`` vectors of one length. The driver holds one vector for
+    each piece."""
+    spark = vectors.sparkSession
+    pivots = vectors.orderBy(F.xxhash64("v")).select("vector").limit(-(-n // piece)).toArrow()
+    pivots = spark.sparkContext.broadcast(Pivots(unit_vectors(pivots["vector"].combine_chunks())))
 
     @F.arrow_udf("struct<pivot: int, away: double>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            products = unit_vectors(batch) @ centres.T if len(batch) else np.zeros((0, 1))
-            best = products.argmax(axis=1)
-            away = np.sqrt(np.maximum(2 - 2 * products[np.arange(len(best)), best], 0))
-            yield pa.StructArray.from_arrays([pa.array(best.astype(np.int32)), pa.array(away)], ["pivot", "away"])
+            found = pivots.value.nearest(unit_vectors(batch)) if len(batch) else (np.zeros(0, np.int32), np.zeros(0))
+            yield pa.StructArray.from_arrays([pa.array(c) for c in found], ["pivot", "away"])
 
     near = nearest.asNondeterministic()(F.col("vector"))
     vectors = stored(vectors.withColumn("near", near).select("v", "vector", "copies", "near.*"), "vectors-by-pivot")
-    cells = vectors.groupBy("pivot").agg(F.max("away").alias("radius"), F.count("*").alias("n")).orderBy("pivot").collect()
-    pieces = [-(-c.n // piece) for c in cells]
-    first = np.concatenate(([0], np.cumsum(pieces)))
-    reach = np.sqrt(2 - 2 * cosine)
-    apart = lambda a, b: np.linalg.norm(centres[a.pivot] - centres[b.pivot])
-    partners = [[j for j, b in enumerate(cells) if apart(a, b) <= a.radius + b.radius + reach + SLACK] for a in cells]
-    plan = [(c.pivot, int(first[i]), pieces[i], [k for j in partners[i] for k in range(first[j], first[j + 1])]) for i, c in enumerate(cells)]
-    plan = vectors.sparkSession.createDataFrame(plan, "pivot int, first_piece int, pieces int, partners array<int>")
-
-    own = F.col("first_piece") + F.pmod(F.xxhash64("v"), F.col("pieces")).cast("int")
-    covered = vectors.join(plan, "pivot").select("v", "vector", "copies", own.alias("piece"), "partners")
+    cells = vectors.groupBy("pivot").agg(F.max("away").alias("radius"), F.count("*").alias("n")).toArrow().to_pandas()
+    cells["pieces"] = -(-cells["n"] // piece)
+    cells["first_piece"] = cells["pieces"].cumsum() - cells["pieces"]
+    partners = stored(_near_pieces(cells, pivots, np.sqrt(2 - 2 * cosine), spark), "near-pieces")
+
+    own = F.col("first_piece") + F.pmod(F.xxhash64("v"), F.col("pieces"))
+    covered = vectors.join(spark.createDataFrame(cells[["pivot", "first_piece", "pieces"]]), "pivot").select("v", "vector", "copies", own.alias("piece"))
     balls, place = T.StructField("balls", T.ArrayType(T.IntegerType())), T.StructField("place", T.IntegerType())
     schema = T.StructType([*covered.schema, balls, place])
     covered = stored(covered.groupBy("piece").applyInArrow(_levels, schema), "cover-trees")
-    pairs = covered.withColumn("partner", F.explode("partners")).drop("partners")
-    pairs = pairs.select(
+    pairs = covered.join(partners, "piece").select(
         "v", "vector", "copies", "balls", "place",
         F.least("piece", "partner").alias("a"), F.greatest("piece", "partner").alias("b"),
         (F.col("piece") > F.col("partner")).cast("int").alias("side"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from clickflow.llm.embeddings import RADII, cover, similar_vectors
+from clickflow.llm.embeddings import RADII, Pivots, cover, similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, key string, copies int, v string"
 
@@ -27,7 +27,7 @@ def all_pairs(rows: list[tuple], cosine: float) -> list[tuple]:
     return [(r[0], len(js), least[g]) for r, js, g in zip(rows, links, group)]
 
 
-@pytest.mark.parametrize("piece", [40, 8192])
+@pytest.mark.parametrize("piece", [10, 40, 8192])
 def test_links_are_those_of_all_pairs(spark, piece):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 8))
@@ -40,6 +40,15 @@ def test_links_are_those_of_all_pairs(spark, piece):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, all_pairs(rows, 0.95)))
 
 
+def test_vectors_descend_to_a_pivot_nearby():
+    x = np.random.default_rng(5).normal(size=(2000, 3))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    pivots = Pivots(np.concatenate([x[:150], x[:1]]))  # one occurs twice
+    pivot, away = pivots.nearest(x)
+    assert np.allclose(np.linalg.norm(x - pivots.centres[pivot], axis=1), away, atol=1e-6)
+    assert sorted(np.concatenate(pivots.below)) == list(range(151)) and np.median(away) < 0.2
+
+
 def test_balls_cover_all_vectors():
     x = np.random.default_rng(0).normal(size=(3000, 3))
     x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
