@@ -38,7 +38,7 @@ from clickflow.sources.workspace import stored
 #: Words that tasks hold in memory, at most.
 LEXICON = 1 << 19
 #: Tokens whose pairs share a bucket, about, and those that a task packs at once.
-BUCKET, CHUNK = 1 << 21, 1 << 21
+BUCKET, CHUNK = 1 << 21, 1 << 20
 #: Sweeps over all customers, and the seatings in the last one that are averaged.
 SWEEPS, DRAWS = 3, 3
 STRENGTH = 1.0
@@ -60,18 +60,23 @@ def tokens_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield tokens, words.bounds + np.arange(n + 1)
 
 
-def _counted(keys: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
-    found, n = np.unique(np.concatenate(keys), return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names)
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``word``, a hash, and ``n`` for all tokens of the one column of ``texts``."""
 
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            if keys := [tokens for tokens, _ in tokens_of(batch.column(0))]:
-                yield from _counted(keys, ["word", "n"])
+            for tokens, _ in tokens_of(batch.column(0)):
+                held.append(tokens)
+                if sum(map(len, held)) >= 2 * CHUNK:
+                    yield counted(held)
+                    held = []
+        if held:
+            yield counted(held)
 
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -315,11 +320,11 @@ def seat_parent(customers: np.ndarray, words: np.ndarray, discount: float, rng:
 
 @dataclass
 class State:
-    """What customers are seated by: for each word of the lexicon the tables in
-    its own restaurant (``after``) and its probability in the parent; and the
-    average probability of all ``other`` words."""
+    """What customers are seated by: for each word of the lexicon its customers and
+    tables as a context (``count`` and ``after``) and its probability in the
+    parent; and the average probability of all ``other`` words."""
 
-    lexicon: Lexicon
+    count: np.ndarray
     after: np.ndarray
     known: np.ndarray
     other: float
@@ -365,7 +370,7 @@ class Restaurants:
         return self._each(context, self.state.after, np.diff(np.append(self.starts, len(self.n))))
 
     def customers(self, context: np.ndarray) -> np.ndarray:
-        return self._each(context, self.state.lexicon.count, np.add.reduceat(self.n, self.starts) if len(self.n) else self.n)
+        return self._each(context, self.state.count, np.add.reduceat(self.n, self.starts) if len(self.n) else self.n)
 
     def seated(self, draws: int) -> np.ndarray:
         """Seat all customers anew: each dish's tables, averaged over ``draws``."""
@@ -464,9 +469,11 @@ def fit(texts: DataFrame, lexicon: int = LEXICON, bucket: int = BUCKET, seed: in
     for sweep in range(SWEEPS + 1):
         parent = seat_parent(np.concatenate([before, others]), np.concatenate([np.ones(len(before), np.int64), n_others]), parent_discount, rng)
         other = np.average(parent.probability(others), weights=n_others) if len(others) else parent.probability(np.zeros(1))[0]
-        state = State(lexicon, after, parent.probability(before), float(other), parent, discount, seed + sweep)
+        state = State(lexicon.count, after.astype(np.float32), parent.probability(before).astype(np.float32), float(other), parent, discount, seed + sweep)
         if sweep < SWEEPS:
-            more_after, more_before = _in_lexicon(_tables(restaurants, spark.sparkContext.broadcast(state), first=False), len(lexicon.word))
+            shared = spark.sparkContext.broadcast(state)
+            more_after, more_before = _in_lexicon(_tables(restaurants, shared, first=False), len(lexicon.word))
+            shared.unpersist()
             after, before = first_after + more_after, first_before + more_before
 
     @F.arrow_udf("double")
