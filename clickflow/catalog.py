@@ -18,7 +18,7 @@ from clickflow.plans import attribution
 from clickflow.plans import click_reports as cr
 from clickflow.plans import jobs
 from clickflow.plans import procedure_reports as pr
-from clickflow.plans import service_report
+from clickflow.plans import service_report, session_reports
 from clickflow.plans import sessions as ss
 from clickflow.plans import visitors as people
 from clickflow.plans import weather as wx
@@ -476,3 +476,23 @@ def search_click_attribution(spark: SparkSession, root: str) -> DataFrame:
 def daily_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily service report over both feeds, built folder by folder."""
     return service_report.daily_report_refresh(spark, _clicks(spark, root), _procedures(spark, root), fresh_dir(spark, "service-report"))
+
+
+def repeat_visit_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital, the days between a visitor's sessions that viewed it."""
+    return session_reports.repeat_visit_intervals(_clicks(spark, root))
+
+
+def page_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long visitors stay on each page before their next event."""
+    return session_reports.page_dwell_times(_clicks(spark, root))
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per Korean calendar day, the most sessions open at once, and when."""
+    return session_reports.peak_concurrent_sessions(_clicks(spark, root))
+
+
+def user_journey_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of logged-in users over both feeds."""
+    return session_reports.user_journey_sessions(_clicks(spark, root), _procedures(spark, root))
