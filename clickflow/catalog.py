@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import audit as audit_ops
 from clickflow.operators import extremes as ex
 from clickflow.operators.landing import landing_inventory as _inventory
-from clickflow.plans import attribution
+from clickflow.plans import attribution, companions, erasure, event_store
 from clickflow.plans import click_reports as cr
 from clickflow.plans import jobs
 from clickflow.plans import procedure_reports as pr
@@ -496,3 +496,19 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
 def user_journey_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of logged-in users over both feeds."""
     return session_reports.user_journey_sessions(_clicks(spark, root), _procedures(spark, root))
+
+
+def hospital_companions(spark: SparkSession, root: str) -> DataFrame:
+    """For every hospital, the ten others that its viewers most typically viewed too."""
+    return companions.hospital_companions(_clicks(spark, root))
+
+
+def deduplicated_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """A click log that holds each event once, built folder by folder."""
+    return event_store.deduplicated_event_log(spark, _clicks(spark, root), fresh_dir(spark, "event-store"))
+
+
+def user_erasure_job(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the users of all identify calls from both feeds, and account for their rows."""
+    clicks, procedures = _clicks(spark, root), _procedures(spark, root)
+    return erasure.erase_users(spark, clicks, procedures, procedures.where("type = 'identify'"), fresh_dir(spark, "erasure"))

@@ -6,21 +6,20 @@ move that day, which takes the visitor from a later day's count. So the report
 keeps which days each visitor was seen on, and works out from a folder's new
 days which totals change, and by how much.
 
-A folder's changes form one run with tables of their own. It counts only once it
-is recorded, so a run that stopped half-way leaves nothing behind, and the next
-call goes on with the first folder that isn't recorded.
+A folder's changes form one run with tables of their own, which counts once the
+ledger has it.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.time import local_time, parse_instant
 from clickflow.schemas import BATCH_COLUMN
-from clickflow.sources.workspace import current_state, new_run, record_state
+from clickflow.sources.ledger import Ledger
 
 COUNTS = ("events", "visitors", "new_visitors", "searches", "promotion_views", "promotion_clicks")
 COUNTED_EVENTS = {"searches": "Products Searched", "promotion_views": "Promotion Viewed", "promotion_clicks": "Promotion Clicked"}
@@ -30,21 +29,9 @@ VISITS, REPORT = "visits", "report"
 VISIT_SCHEMA = "visitor string, days array<date>, first date"
 
 
-def _recorded(spark: SparkSession, root: str) -> dict[str, str]:
-    """The folders counted so far, each with its run's folder, in order."""
-    return json.loads(current_state(spark, f"{root}/runs") or "{}")
-
-
-def _tables(spark: SparkSession, root: str, runs: list[str], table: str, schema: str) -> DataFrame:
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{run}/{table}" for run in runs])
-
-
-def _report(spark: SparkSession, root: str, runs: list[str]) -> DataFrame:
+def _report(ledger: Ledger) -> DataFrame:
     """Each day as the newest run that changed it left it."""
-    rows = _tables(spark, root, runs, REPORT, f"{REPORT_SCHEMA}, run int")
-    newest = rows.groupBy("day").agg(F.max_by(F.struct(*COUNTS, "last_batch"), "run").alias("row"))
+    newest = ledger.read(REPORT, f"{REPORT_SCHEMA}, run int").groupBy("day").agg(F.max_by(F.struct(*COUNTS, "last_batch"), "run").alias("row"))
     return newest.select("day", "row.*")
 
 
@@ -74,24 +61,23 @@ def _visitor_changes(new_days: DataFrame) -> DataFrame:
 def refresh_folder(spark: SparkSession, clicks: DataFrame, procedures: DataFrame, batch: str, root: str) -> None:
     """Add one landing folder's rows to the report under ``root``. A folder that
     was counted before changes nothing."""
-    recorded = _recorded(spark, root)
-    if batch in recorded:
+    ledger = Ledger(spark, root)
+    if batch in ledger.runs:
         return
-    runs = list(recorded.values())
-    run = new_run(root)
-    _new_days(clicks, _tables(spark, root, runs, VISITS, VISIT_SCHEMA)).write.parquet(f"{run}/{VISITS}")
-    visitors = _visitor_changes(spark.read.schema(VISIT_SCHEMA).parquet(f"{run}/{VISITS}"))
+    run = uuid.uuid4().hex[:12]
+    _new_days(clicks, ledger.read(VISITS, VISIT_SCHEMA)).write.parquet(ledger.path(VISITS, run))
+    visitors = _visitor_changes(spark.read.schema(VISIT_SCHEMA).parquet(ledger.path(VISITS, run)))
 
     events = clicks.select(_day().alias("day"), F.lit(1).alias("events"))
     others = procedures.select(_day().alias("day"), *[(F.col("event") == e).cast("int").alias(c) for c, e in COUNTED_EVENTS.items()])
     rows = events.unionByName(others, allowMissingColumns=True).where("day is not null").withColumn("last_batch", F.lit(batch))
-    stored = _report(spark, root, runs)
+    stored = _report(ledger)
     changes = rows.unionByName(visitors, allowMissingColumns=True).groupBy("day").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS], F.max("last_batch").alias("last_batch"))
     changed = changes.where(F.col("last_batch").isNotNull() | (F.col("new_visitors") != 0)).select("day")
     both = stored.unionByName(changes, allowMissingColumns=True).join(changed, "day", "left_semi").groupBy("day")
     report = both.agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("last_batch").alias("last_batch"))
-    report.withColumn("run", F.lit(len(runs))).coalesce(1).write.parquet(f"{run}/{REPORT}")  # a row a day
-    record_state(spark, f"{root}/runs", json.dumps(recorded | {batch: run.rsplit("/", 1)[1]}))
+    report.withColumn("run", F.lit(len(ledger.runs))).coalesce(1).write.parquet(ledger.path(REPORT, run))  # a row a day
+    ledger.record(batch, run)
 
 
 def daily_report_refresh(spark: SparkSession, clicks: DataFrame, procedures: DataFrame, root: str) -> DataFrame:
@@ -99,9 +85,8 @@ def daily_report_refresh(spark: SparkSession, clicks: DataFrame, procedures: Dat
     their names, and return the report: per Korean day the click ``events``, their
     distinct ``visitors``, ``new_visitors`` first seen that day, ``searches``,
     ``promotion_views`` and ``promotion_clicks``, and the last folder with a row of it."""
-    root = root.rstrip("/")
     folders = clicks.select(BATCH_COLUMN).union(procedures.select(BATCH_COLUMN)).distinct().collect()
     for batch in sorted(r[0] for r in folders):
         own = F.col(BATCH_COLUMN) == batch
         refresh_folder(spark, clicks.where(own), procedures.where(own), batch, root)
-    return _report(spark, root, list(_recorded(spark, root).values()))
+    return _report(Ledger(spark, root))

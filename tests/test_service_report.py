@@ -7,8 +7,9 @@ from datetime import date
 
 import pytest
 
-from clickflow.plans import service_report
 from clickflow.plans.service_report import daily_report_refresh, refresh_folder
+from clickflow.sources import ledger
+from clickflow.sources.ledger import Ledger
 from tests.builders import click_rows, procedure_rows
 
 COLUMNS = ["day", "events", "visitors", "new_visitors", "searches", "promotion_views", "promotion_clicks", "last_batch"]
@@ -45,7 +46,7 @@ def test_a_folder_changes_only_its_days(spark, workdir):
     clicks, others = _feeds(spark)
     for batch in ("1", "2", "3"):
         refresh_folder(spark, clicks.where(f"partition_0 = '{batch}'"), others.where(f"partition_0 = '{batch}'"), batch, workdir)
-    runs = {batch: spark.read.parquet(f"{workdir}/{run}/report") for batch, run in service_report._recorded(spark, workdir).items()}
+    runs = {batch: spark.read.parquet(f"{workdir}/report/taken={run}") for batch, run in Ledger(spark, workdir).runs.items()}
     days = {batch: sorted(r.day.day for r in rows.collect()) for batch, rows in runs.items()}
     # folder 3 has no row of the 17th, but takes new visitor b from it
     assert days == {"1": [16, 17], "2": [17, 19], "3": [15, 17, 18]}
@@ -61,13 +62,13 @@ def test_goes_on_after_a_stop(spark, workdir, monkeypatch):
         recorded.append(text)
         original(spark_, root, text)
 
-    original = service_report.record_state
-    monkeypatch.setattr(service_report, "record_state", stop_at_second)
+    original = ledger.record_state
+    monkeypatch.setattr(ledger, "record_state", stop_at_second)
     with pytest.raises(RuntimeError):
         daily_report_refresh(spark, clicks, others, workdir)
     monkeypatch.undo()
-    first = {name for name in os.listdir(workdir) if name.startswith("run-")}
-    assert len(first) == 2  # the second folder's tables are complete but weren't recorded
+    runs = lambda: sum("=" in name for name in os.listdir(f"{workdir}/report"))
+    assert runs() == 2  # the second folder's tables are complete but weren't recorded
     assert sorted(map(tuple, daily_report_refresh(spark, clicks, others, workdir).collect())) == EXPECTED
     assert sorted(map(tuple, daily_report_refresh(spark, clicks, others, workdir).collect())) == EXPECTED
-    assert len({name for name in os.listdir(workdir) if name.startswith("run-")}) == 5
+    assert runs() == 5
