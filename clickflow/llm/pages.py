@@ -6,19 +6,17 @@ for each block of markup, and the lines are aligned by their longest common
 subsequence. Lines that both pages have in the same order belong to the frame
 and are deleted.
 
-Markup that states what a block is has the last word. Inside an article's own
-element nothing is deleted as shared, since sites also carry copies of an
-article and articles with a passage in common. So pages with such an element are
-done in one pass and don't move. And what is marked as a menu, advert, form and the like
-is left out even where no other page repeats it. For the pages without such an
-element, hashes of their lines are compared.
+Markup that states what a block is has the last word. Lines inside an article's
+own element are kept though other pages share them, since sites also carry copies
+of an article and articles with a passage in common. And what is marked as a menu,
+advert, form and the like is left out even where no other page repeats it. Only
+hashes of lines move to be compared.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -26,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.alignment import in_common
@@ -56,9 +54,6 @@ FRAME_WORDS = set(
 #: Last words of class names that only say how something is laid out.
 LAYOUT_WORDS = set("area bar block box button buttons container form icons items links list panel posts section signup slot stories wrap wrapper".split())
 
-#: Markup of an element around an article.
-MARKED = r"""(?i)<(article|main)[\s/>]|\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articlebody\b"""
-
 OPEN, ARTICLE, OUTSIDE = 0, 1, 2
 
 
@@ -165,8 +160,7 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
 
 @dataclass
 class _Page:
-    """A page without an element for its article. ``inside``: lines that no markup
-    puts outside of it."""
+    """``inside``: lines that may be part of the article by the page's markup."""
 
     path: str
     lines: list[int]
@@ -206,59 +200,30 @@ def _frame(pages: list[_Page], i: int) -> np.ndarray:
 
 
 def _shared_lines(rows: pd.DataFrame) -> pd.DataFrame:
+    """The lines to delete from each page that has any: those it shares, unless
+    they are in an article's own element."""
     rows = rows.sort_values("place", ignore_index=True)
     pages = [_Page(p, h.tolist(), np.asarray(i, dtype=bool)) for p, h, i in zip(rows["path"], rows["hashes"], rows["inside"])]
-    own = np.flatnonzero(rows["own"])
-    shared = pd.Series([_frame(pages, i) for i in own], dtype=object)  # empty for pages near the end of a host's last range
-    return pd.DataFrame({"row": rows["row"].to_numpy()[own], "shared": shared})
-
-
-def _udf(kind: str, convert: Callable[[str | None], object]) -> Callable[[str], Column]:
-    @F.arrow_udf(kind)
-    def each(html: pa.Array) -> pa.Array:
-        return pa.array([convert(h.as_py()) for h in html], TYPES[kind])
+    found = [(rows["row"][i], _frame(pages, i) & pages[i].inside & (not rows["marked"][i])) for i in np.flatnonzero(rows["own"])]
+    return pd.DataFrame([f for f in found if f[1].any()], columns=["row", "shared"])
 
-    return each.asNondeterministic()  # so that Spark runs it once a row
 
-
-TYPES = {
-    "string": pa.string(),
-    "struct<lines: array<string>, hashes: array<bigint>, inside: array<boolean>>": pa.struct(
-        [("lines", pa.list_(pa.string())), ("hashes", pa.list_(pa.int64())), ("inside", pa.list_(pa.bool_()))]
-    ),
-}
-
-
-def _marked_text(html: str | None) -> str:
-    """What is in an article if there is one, else what isn't outside."""
-    lines = page_lines(html)
-    part = ARTICLE if any(p == ARTICLE for _, p in lines) else OPEN
-    return "\n".join(line for line, p in lines if p == part)
+LINES = "struct<lines: array<string>, hashes: array<bigint>, inside: array<boolean>, marked: boolean>"
+ARROW_LINES = pa.struct([("lines", pa.list_(pa.string())), ("hashes", pa.list_(pa.int64())), ("inside", pa.list_(pa.bool_())), ("marked", pa.bool_())])
 
 
 def _hashed_lines(html: str | None) -> dict:
+    """A page's lines and their hashes. ``inside``: those in an article if there is
+    one (then the page is ``marked``), else those that aren't outside."""
     lines = page_lines(html)
+    marked = any(part == ARTICLE for _, part in lines)
     hashes = [xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63) for line, _ in lines]
-    return {"lines": [line for line, _ in lines], "hashes": hashes, "inside": [part == OPEN for _, part in lines]}
+    inside = [part == (ARTICLE if marked else OPEN) for _, part in lines]
+    return {"lines": [line for line, _ in lines], "hashes": hashes, "inside": inside, "marked": marked}
 
 
-def _compared(pages: DataFrame, group: int) -> DataFrame:
-    """The texts of pages without an element for their article."""
-    host = F.coalesce(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1), F.lit(""))
-    path = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[^/]*//[^/?#]*", "")
-    lines = _udf("struct<lines: array<string>, hashes: array<bigint>, inside: array<boolean>>", _hashed_lines)("html")
-    rows = pages.select("page_id", "url", host.alias("host"), path.alias("path"), lines.alias("found"), F.monotonically_increasing_id().alias("row"))
-    rows = stored(rows.select("page_id", "url", "host", "path", "found.*", "row"), "page-lines")
-
-    places = ranked(rows.select("host", "path", "row", "hashes", "inside"), "host", "path", "row", name="page-order")
-    number = lambda place: F.floor(place / group)
-    place = F.col("place")
-    dealt = F.explode(F.sequence(number(F.greatest(place - REACH, F.lit(0))), number(place + REACH)))
-    places = places.select("*", dealt.alias("dealt")).withColumn("own", F.col("dealt") == number(place))
-    shared = places.groupBy("host", "dealt").applyInPandas(_shared_lines, "row long, shared array<boolean>")
-    rows = rows.join(shared.where(F.exists("shared", lambda s: s)), "row", "left")
-    kept = F.filter("lines", lambda line, i: F.get("inside", i) & ~F.coalesce(F.get("shared", i), F.lit(False)))
-    return rows.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
+def _found_lines(html: pa.Array) -> pa.Array:
+    return pa.array([_hashed_lines(h.as_py()) for h in html], ARROW_LINES)
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", group: int = GROUP) -> DataFrame:
@@ -266,20 +231,30 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     a line for each block, and its length ``n_chars``.
 
     Character references are decoded and white space within a block becomes one
-    space. A null or empty page has an empty text. A page whose markup names an
-    article or main part has the text of that part. The others of a host are
+    space. A null or empty page has an empty text. The pages of a host are
     compared in the order of their paths, in ranges of ``group`` pages, each of
     which also gets the REACH pages before and after it, so that the nearest pages
     are always there. Pages without a host form one host. A page that is alone on its
-    host, or has only copies beside it, loses no shared lines.
+    host, or has only copies beside it, loses no shared lines. A page whose markup
+    names an article or main part has the whole text of that part.
     """
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    marked = F.col("html").isNull() | F.col("html").rlike(MARKED)
-    texts = rows.where(marked).select("page_id", "url", _udf("string", _marked_text)("html").alias("text"))
-    others = rows.where(~marked)
-    if not others.isEmpty():
-        texts = texts.unionByName(_compared(others, group))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    url = F.coalesce(F.col(url_col), F.lit(""))
+    host, path = F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1), F.regexp_replace(url, r"^[^/]*//[^/?#]*", "")
+    found = F.arrow_udf(_found_lines, LINES).asNondeterministic()(html_col)  # so that Spark runs it once a row
+    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"), found.alias("found"))
+    rows = stored(rows.select("page_id", "url", "host", "path", "found.*", F.monotonically_increasing_id().alias("row")), "page-lines", compression="zstd")
+
+    places = ranked(rows.select("host", "path", "row", "hashes", "inside", "marked"), "host", "path", "row", name="page-order")
+    number = lambda place: F.floor(place / group)
+    place = F.col("place")
+    dealt = F.explode(F.sequence(number(F.greatest(place - REACH, F.lit(0))), number(place + REACH)))
+    places = places.select("*", dealt.alias("dealt")).withColumn("own", F.col("dealt") == number(place))
+    shared = places.groupBy("host", "dealt").applyInPandas(_shared_lines, "row long, shared array<boolean>")
+    # once stored, their size is known, and if they are few the texts don't move
+    rows = rows.join(stored(shared, "shared-lines"), "row", "left")
+    kept = F.filter("lines", lambda line, i: F.get("inside", i) & ~F.coalesce(F.get("shared", i), F.lit(False)))
+    text = F.array_join(kept, "\n")
+    return rows.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
 def page_texts(spark, tables: str) -> DataFrame:

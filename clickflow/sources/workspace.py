@@ -34,15 +34,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table under the work root and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write a table under the work root, with the given options, and read it back.
 
     This cuts the lineage, so later jobs neither repeat the work nor depend on
     the executors that did it. The copy has no partitioning of its own: a join
     with it shuffles both sides, which lets adaptive execution split hot keys.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

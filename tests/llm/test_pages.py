@@ -113,5 +113,15 @@ def test_nearest_pages_are_compared_on_a_large_host(spark):
     assert len(got) == len(rows)
 
 
+def test_pages_with_an_article_element_are_compared_too(spark):
+    """Made-up pages with an article element that is empty or has their story."""
+    story = lambda i: f"<p>Story {i}</p><p>More of {i}</p>"
+    rows = [(i, f"http://empty.example/{i}", page(f"<article></article>{story(i)}")) for i in range(6)]
+    rows += [(10 + i, f"http://empty.example/a/{i}", page(f"<article><p>Our report</p>{story(i)}</article>")) for i in range(6)]
+    got = main_text(spark.createDataFrame([(*r, "clash", 1, "clash") for r in rows], SCHEMA)).collect()
+    own = {i: f"Story {i % 10}\nMore of {i % 10}" for i, *_ in rows}
+    assert {r.page_id: r.text for r in got} == {i: own[i] if i < 10 else f"Our report\n{own[i]}" for i in own}
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).collect() == []
