@@ -87,7 +87,7 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: s
         ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
         audit = reconcile_batch(narrow, log_back, sessions, ses_back, by=[BATCH_COLUMN])
         audit = audit.select(F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN)
-        write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt, only)
+        write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt, only, plain=True)
     finally:
         sessions.unpersist()
         narrow.unpersist()
@@ -131,7 +131,7 @@ def click_log_audit_job(
     write_batch(log, out_root, CONTEXT_LOG_TABLE, fmt, batch)
     back = read_back(spark, out_root, CONTEXT_LOG_TABLE, log.schema, [batch], fmt=fmt)
     audit = reconcile(log, back).select(F.lit(batch).alias("batch"), "table_name", "side", "metric", "value")
-    write_batch(audit.coalesce(1), out_root, CONTEXT_AUDIT_TABLE, fmt, batch)
+    write_batch(audit.coalesce(1), out_root, CONTEXT_AUDIT_TABLE, fmt, batch, plain=True)
     stored = read_back(spark, out_root, CONTEXT_AUDIT_TABLE, _audit_schema(), [batch], fmt=fmt)
     return stored.select(*AUDIT_COLUMNS)
 
