@@ -23,6 +23,13 @@ def clicks(spark):
     return spark.createDataFrame(rows, T.StructType([*CLICK_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())]))
 
 
+def test_logs_and_sessions_are_compressed_and_audits_are_plain(spark, workdir):
+    audit = run_click_batches(spark, clicks(spark), workdir).collect()
+    assert len(audit) == 20
+    assert files(f"{workdir}/{LOG_TABLE}") == files(f"{workdir}/{SESSION_TABLE}") == {".json.gz"}
+    assert files(f"{workdir}/{AUDIT_TABLE}") == {".json"}
+
+
 def test_stored_rows_come_back(spark, workdir):
     df = spark.createDataFrame([("é\n", "1"), (None, "2")], f"v string, {BATCH_COLUMN} string")
     write_batch(df, workdir, "t")
