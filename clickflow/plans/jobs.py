@@ -28,7 +28,7 @@ from clickflow.plans.logs import click_event_log, procedure_log
 from clickflow.plans.sessions import session_table
 from clickflow.schemas import AUDIT_SCHEMA, BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 from clickflow.sources.feeds import read_click_events, read_procedure_events
-from clickflow.sources.storage import JSON_OPTIONS, read_back, write_batch
+from clickflow.sources.storage import COMPRESSED, JSON_OPTIONS, read_back, write_batch
 from clickflow.sources.workspace import current_state, path_exists, record_state
 
 AUDIT_COLUMNS = ["batch", "table_name", "side", "metric", "value"]
@@ -235,7 +235,7 @@ def log_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFra
     its known schema, and audited in six rows."""
     log = click_event_log(raw, keep_context=True)
     path = _new_output(out_root, CONTEXT_LOG_TABLE)
-    log.write.options(**JSON_OPTIONS).json(path)
+    log.write.options(**COMPRESSED).json(path)
     back = spark.read.options(**JSON_OPTIONS).schema(log.schema).json(path)
     return reconcile(log, back)
 

@@ -30,6 +30,11 @@ def test_logs_and_sessions_are_compressed_and_audits_are_plain(spark, workdir):
     assert files(f"{workdir}/{AUDIT_TABLE}") == {".json"}
 
 
+def test_a_whole_log_is_compressed(spark, workdir):
+    assert {r.value for r in log_reconcile(spark, clicks(spark), workdir).collect()} == {20}
+    assert files(workdir) == {".json.gz"}
+
+
 def test_stored_rows_come_back(spark, workdir):
     df = spark.createDataFrame([("é\n", "1"), (None, "2")], f"v string, {BATCH_COLUMN} string")
     write_batch(df, workdir, "t")
