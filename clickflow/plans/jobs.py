@@ -250,7 +250,7 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     sessions = session_table(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         path = _new_output(out_root, SESSION_TABLE)
-        sessions.write.options(**JSON_OPTIONS).json(path)
+        sessions.write.options(**COMPRESSED).json(path)
         log_back = read_back(spark, out_root, LOG_TABLE, log.schema)
         ses_back = spark.read.options(**JSON_OPTIONS).schema(sessions.schema).json(path)
         audit_path = _new_output(out_root, AUDIT_TABLE)
