@@ -14,8 +14,9 @@ DIFFERENCES = "differences"
 
 def row_digest(df: DataFrame) -> Column:
     """A digest of all columns by name and value. Nulls differ from empty
-    texts, also within structs and arrays."""
-    return F.md5(F.to_json(F.struct(*sorted(df.columns)), JSON_OPTIONS))
+    texts, also within structs and arrays. It is never null, and says so: else a
+    join would compute it twice, once to leave nulls out."""
+    return F.coalesce(F.md5(F.to_json(F.struct(*sorted(df.columns)), JSON_OPTIONS)), F.lit(""))
 
 
 def compare_copies(new: DataFrame, old: DataFrame, out_root: str) -> DataFrame:
@@ -26,15 +27,17 @@ def compare_copies(new: DataFrame, old: DataFrame, out_root: str) -> DataFrame:
     one copy and m in the other the smaller number match. Rows without a match
     are stored with their side and how often each occurs, below ``out_root``, where
     ``published_run`` finds those of the newest comparison.
-    Only digests are shuffled to find them, and only they are then read in full.
+    Only digests are shuffled to find them, and only their folders are then read in full.
     """
     sides = [df.select(BATCH_COLUMN, row_digest(df).alias("digest"), F.lit(n).alias("n"), F.lit(1 - n).alias("o")) for df, n in ((new, 1), (old, 0))]
     counts = sides[0].union(sides[1]).groupBy(BATCH_COLUMN, "digest").agg(F.sum("n").alias("n"), F.sum("o").alias("o"))
     counts = stored(counts, "copy-digests")
     run = new_run(out_root)
     for side, df, times in (("missing", new, F.col("n") - F.col("o")), ("extra", old, F.col("o") - F.col("n"))):
-        without_match = counts.select("digest", times.alias("times")).where("times > 0")
-        rows = df.withColumn("digest", row_digest(df)).join(without_match, "digest").dropDuplicates(["digest"])
+        without_match = counts.select(BATCH_COLUMN, "digest", times.alias("times")).where("times > 0")
+        folders = F.broadcast(without_match.select(F.col(BATCH_COLUMN).alias("folder")).distinct())
+        rows = df.join(folders, df[BATCH_COLUMN].eqNullSafe(folders["folder"]), "left_semi")
+        rows = rows.withColumn("digest", row_digest(df)).join(without_match.drop(BATCH_COLUMN), "digest").dropDuplicates(["digest"])
         rows.drop("digest").write.parquet(f"{run}/{DIFFERENCES}/side={side}")
     publish_run(new.sparkSession, run)
     matched = F.sum(F.least("n", "o")).alias("matched")

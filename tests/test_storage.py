@@ -40,3 +40,8 @@ def test_stored_rows_come_back(spark, workdir):
     write_batch(df, workdir, "t")
     assert files(workdir) == {".json.gz"}
     assert {tuple(r) for r in read_back(spark, workdir, "t", df.schema).collect()} == {("é\n", "1"), (None, "2")}
+
+
+def test_digests_are_never_null(spark):
+    df = spark.createDataFrame([(None, None)], "a string, b int")
+    assert not df.select(row_digest(df).alias("d")).schema["d"].nullable
