@@ -32,6 +32,5 @@ def tag_batch(df: DataFrame, batch: str | None = None) -> DataFrame:
         return df.withColumn(BATCH_COLUMN, F.lit(str(batch)))
     if BATCH_COLUMN in df.columns:
         return df
-    return df.withColumn(
-        BATCH_COLUMN, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
-    )
+    # plain cuts, since a pattern would search the long path anew for every row
+    return df.withColumn(BATCH_COLUMN, F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))

@@ -45,3 +45,11 @@ def test_stored_rows_come_back(spark, workdir):
 def test_digests_are_never_null(spark):
     df = spark.createDataFrame([(None, None)], "a string, b int")
     assert not df.select(row_digest(df).alias("d")).schema["d"].nullable
+
+
+def test_folder_names_are_cut_without_a_pattern(spark, workdir, capsys):
+    spark.range(1).write.json(f"{workdir}/1704067200000")
+    df = tag_batch(spark.read.schema("id long").json(f"{workdir}/*/"))
+    assert [tuple(r) for r in df.collect()] == [(0, "1704067200000")]
+    df.explain()
+    assert "regexp" not in capsys.readouterr().out
