@@ -11,6 +11,7 @@ from clickflow.functions.time import parse_instant, utc_wall_time
 from clickflow.plans.migration import row_digest
 from clickflow.schemas import BATCH_COLUMN, CLICK_SCHEMA
 from clickflow.sources.ledger import Ledger
+from clickflow.sources.storage import split_by_folder
 
 EVENTS = "events"
 #: The day that events without a valid time are filed under.
@@ -49,8 +50,10 @@ def deduplicated_event_log(spark: SparkSession, clicks: DataFrame, root: str) ->
     """Take in every folder that isn't in the log yet, in the order of their names,
     and return the log: each event's ids, type and name, its instant and UTC day, and
     the first folder that delivered it."""
-    for batch in sorted(r[0] for r in clicks.select(BATCH_COLUMN).distinct().collect()):
-        add_folder(spark, clicks.where(F.col(BATCH_COLUMN) == batch), batch, root)
+    done = Ledger(spark, root).runs
+    new = [b for b in sorted(r[0] for r in clicks.select(BATCH_COLUMN).distinct().collect()) if b not in done]
+    for batch, rows in split_by_folder(clicks, new).items():
+        add_folder(spark, rows, batch, root)
     log = Ledger(spark, root).read(EVENTS, _schema())
     day = F.when(F.col("event_day") != NO_DAY, F.col("event_day")).cast("date")
     return log.select("messageId", "anonymousId", "type", "event", parse_instant("timestamp").alias("event_at"), day.alias("event_day"), "first_batch")

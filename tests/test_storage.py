@@ -42,6 +42,14 @@ def test_stored_rows_come_back(spark, workdir):
     assert {tuple(r) for r in read_back(spark, workdir, "t", df.schema).collect()} == {("é\n", "1"), (None, "2")}
 
 
+def test_each_folder_is_read_alone(spark):
+    rows = spark.createDataFrame([(1, "b"), (2, ""), (3, "a/=%"), (4, "b"), (5, None), (6, "c")], f"n int, {BATCH_COLUMN} string")
+    found = split_by_folder(rows, ["", "a/=%", "b"])
+    assert {f: sorted(map(tuple, df.collect())) for f, df in found.items()} == {"": [(2, "")], "a/=%": [(3, "a/=%")], "b": [(1, "b"), (4, "b")]}
+    assert not set(found["b"].inputFiles()) & set(found[""].inputFiles())
+    assert split_by_folder(rows, []) == {}
+
+
 def test_digests_are_never_null(spark):
     df = spark.createDataFrame([(None, None)], "a string, b int")
     assert not df.select(row_digest(df).alias("d")).schema["d"].nullable
