@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import sessions as op
 from clickflow.plans.sessions import EVENT_AT, TIEBREAK, VISITOR, session_events, session_table_from_events
 from clickflow.schemas import BATCH_COLUMN
+from clickflow.sources.storage import split_by_folder
 from clickflow.sources.workspace import current_state, record_state
 
 _DAY = "__sess_day"
@@ -231,13 +232,10 @@ def incremental_sessions(
     processed one. With ``compact_every``, the state is compacted
     after that many folders."""
     marks, done = folder_marks(raw), _stored_marks(spark, state_dir)
-    added = 0
-    for folder in sorted(marks, key=lambda b: (len(b), b)):
-        if done.get(folder) == marks[folder]:
-            continue
-        rows = raw.where(F.col(BATCH_COLUMN) == F.lit(folder))
+    changed = [f for f in sorted(marks, key=lambda b: (len(b), b)) if done.get(f) != marks[f]]
+    needed = raw.select(VISITOR, "timestamp", TIEBREAK, BATCH_COLUMN)
+    for added, (folder, rows) in enumerate(split_by_folder(needed, changed).items(), 1):
         add_folder(spark, rows, folder, state_dir, gap_seconds, bucket_seconds, marks[folder])
-        added += 1
         if compact_every and added % compact_every == 0:
             compact(spark, state_dir)
     result = current_sessions(spark, state_dir)
