@@ -24,7 +24,7 @@ from clickflow.operators.audit import (
     reconcile_batch,
 )
 from clickflow.operators.landing import batch_readiness, inventory_columns, landing_inventory
-from clickflow.plans.logs import click_event_log, procedure_log
+from clickflow.plans.logs import CLICK_LOG_SOURCE, click_event_log, procedure_log
 from clickflow.plans.sessions import session_table
 from clickflow.schemas import AUDIT_SCHEMA, BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 from clickflow.sources.feeds import read_click_events, read_procedure_events
@@ -244,7 +244,7 @@ def batch_reconcile(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     """Raw input against the stored event log, and the continuous session
     table against its stored copy: ten audit rows."""
     log = click_event_log(raw)
-    write_batch(log, out_root, LOG_TABLE)
+    write_batch(raw.select(*CLICK_LOG_SOURCE), out_root, LOG_TABLE, build=click_event_log)
     # Sessions are written and then counted; keep them rather than
     # sessionizing the input twice, and store the ten rows before releasing.
     sessions = session_table(raw).persist(StorageLevel.MEMORY_AND_DISK)
@@ -265,7 +265,7 @@ def batch_write_readback(spark: SparkSession, raw: DataFrame, out_root: str, fmt
     """Store the event log partitioned by folder, read it back with its known
     schema, and count rows and distinct message ids per folder."""
     log = click_event_log(raw)
-    write_batch(log, out_root, LOG_TABLE, fmt=fmt)
+    write_batch(raw.select(*CLICK_LOG_SOURCE), out_root, LOG_TABLE, fmt=fmt, build=click_event_log)
     back = read_back(spark, out_root, LOG_TABLE, log.schema, fmt=fmt)
     return back.groupBy(BATCH_COLUMN).agg(
         F.count(F.lit(1)).alias("row_count"), distinct_key_count("messageId").alias("distinct_message_ids")

@@ -59,6 +59,10 @@ CLICK_LOG_COLUMNS = [
 ]
 
 
+#: The raw columns that the event log is made from.
+CLICK_LOG_SOURCE = ["anonymousId", "context", "messageId", "properties", "event", "timestamp", "type", "userId", BATCH_COLUMN]
+
+
 def click_event_log(
     raw: DataFrame,
     keep_context: bool = False,

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the work root for files that are needed only within
+    this. It is removed at the end."""
+    path = fresh_dir(spark, name)
+    try:
+        yield path
+    finally:
+        p, fs = hadoop_path(spark, path)
+        fs.delete(p, True)
+
+
 def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a table under the work root, with the given options, and read it back.
 
@@ -75,6 +89,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolder_sizes(spark: SparkSession, root: str) -> dict[str, int]:
+    """Path and bytes of each folder directly below ``root``."""
+    p, fs = hadoop_path(spark, root)
+    found = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return {f.toString(): fs.getContentSummary(f).getLength() for f in found}
+
+
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     p, fs = hadoop_path(spark, folder)
     if not fs.exists(p):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators.flatten import tag_batch
-from clickflow.plans.jobs import AUDIT_TABLE, LOG_TABLE, SESSION_TABLE, log_reconcile, run_click_batches
+from clickflow.plans.jobs import AUDIT_TABLE, LOG_TABLE, SESSION_TABLE, batch_write_readback, log_reconcile, run_click_batches
 from clickflow.plans.migration import row_digest
 from clickflow.schemas import BATCH_COLUMN, CLICK_SCHEMA
 from clickflow.sources.storage import read_back, split_by_folder, write_batch
+from clickflow.sources.workspace import work_root
 
 
 def files(root: str) -> set[str]:
@@ -61,3 +64,39 @@ def test_folder_names_are_cut_without_a_pattern(spark, workdir, capsys):
     assert [tuple(r) for r in df.collect()] == [(0, "1704067200000")]
     df.explain()
     assert "regexp" not in capsys.readouterr().out
+
+
+LONG = 384
+
+
+def clicks_with_long(spark, column: str, folders: int):
+    """Made-up events with a text of ``LONG`` characters that can't be compressed well in one column."""
+    text = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(k)), 512) for k in "abc"])
+    values = {f.name: F.lit(None).cast(f.dataType) for f in CLICK_SCHEMA.fields}
+    values |= {"anonymousId": F.concat(F.lit("v"), (F.col("id") % 50).cast("string")), "messageId": F.concat(F.lit("m"), F.col("id").cast("string"))}
+    values |= {"timestamp": F.lit("2024-12-17T10:00:00Z"), column: text, BATCH_COLUMN: (F.col("id") % folders).cast("string")}
+    return spark.range(5000).select(*[v.alias(k) for k, v in values.items()])
+
+
+def shuffled_bytes(spark) -> int:
+    sc = spark.sparkContext._jsc.sc()
+    sc.listenerBus().waitUntilEmpty(30_000)
+    return sc.statusStore().executorList(False).head().totalShuffleWrite()
+
+
+@pytest.mark.parametrize("job", [batch_write_readback])
+def test_whole_events_are_not_shuffled(spark, workdir, job):
+    raw, before = clicks_with_long(spark, "event", 3), shuffled_bytes(spark)
+    assert job(spark, raw, workdir).count() in (3, 30)
+    assert shuffled_bytes(spark) - before < 5000 * LONG
+
+
+def test_built_rows_get_few_files_in_any_folder(spark, workdir):
+    names = ["a/=%", "b c", "", None]
+    rows = spark.range(0, 400, 1, 40).select("id", F.get(F.array(*map(F.lit, names)), (F.col("id") % 4).cast("int")).alias(BATCH_COLUMN))
+    write_batch(rows, workdir, "t", build=lambda df: df.withColumn("twice", F.col("id") * 2))
+    write_batch(rows.limit(0), workdir, "t", build=lambda df: df.withColumn("twice", F.col("id") * 2))
+    back = read_back(spark, workdir, "t", T.StructType.fromDDL(f"id long, twice long, {BATCH_COLUMN} string")).collect()
+    assert sorted(map(tuple, back), key=lambda r: r[0]) == [(i, 2 * i, names[i % 4] or None) for i in range(400)]
+    assert all(len(list(f.glob("part-*"))) <= 4 for f in Path(workdir, "t").iterdir() if f.is_dir())
+    assert not list(Path(work_root(spark).removeprefix("file:")).glob("together-*"))
