@@ -29,7 +29,7 @@ from clickflow.plans.sessions import session_table
 from clickflow.schemas import AUDIT_SCHEMA, BATCH_COLUMN, CLICK_SCHEMA, PROCEDURE_SCHEMA
 from clickflow.sources.feeds import read_click_events, read_procedure_events
 from clickflow.sources.storage import COMPRESSED, JSON_OPTIONS, read_back, write_batch
-from clickflow.sources.workspace import current_state, path_exists, record_state
+from clickflow.sources.workspace import current_state, passing_dir, path_exists, record_state
 
 AUDIT_COLUMNS = ["batch", "table_name", "side", "metric", "value"]
 LOG_TABLE = "log"
@@ -71,26 +71,29 @@ def run_click_batches(spark: SparkSession, raw: DataFrame, out_root: str, fmt: s
     Tables are stored as JSON lines unless ``fmt`` names another format.
     """
     # The input is read once for the log, and once for the few columns that
-    # sessions and counts need; only these are kept. Sessions are written and
-    # then counted for the audit, so they are kept, too.
-    narrow = raw.select("anonymousId", "timestamp", "messageId", BATCH_COLUMN).persist(StorageLevel.MEMORY_AND_DISK)
-    sessions = session_table(narrow, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    # sessions and counts need; only these are kept, as files, since Spark shuffles
+    # a table in memory anew for each branch of the session plan. Sessions are
+    # written and then counted for the audit, so they are kept, too.
+    with passing_dir(spark, "click-keys") as path:
+        keys = raw.select("anonymousId", "timestamp", "messageId", BATCH_COLUMN)
+        keys.write.option("compression", "zstd").parquet(path)
+        narrow = spark.read.schema(keys.schema).parquet(path)
         present = sorted(r[0] for r in narrow.select(BATCH_COLUMN).distinct().collect())
         if not present:
             return _empty(spark, _audit_schema())
         only = present[0] if len(present) == 1 else None
         log = click_event_log(raw)
-        write_batch(log, out_root, LOG_TABLE, fmt, only)
-        write_batch(sessions, out_root, SESSION_TABLE, fmt, only)
-        log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present, fmt=fmt)
-        ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
-        audit = reconcile_batch(narrow, log_back, sessions, ses_back, by=[BATCH_COLUMN])
-        audit = audit.select(F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN)
-        write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt, only, plain=True)
-    finally:
-        sessions.unpersist()
-        narrow.unpersist()
+        write_batch(log, out_root, LOG_TABLE, fmt, only, scattered=False)
+        sessions = session_table(narrow, scope=(BATCH_COLUMN,)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(sessions, out_root, SESSION_TABLE, fmt, only)
+            log_back = read_back(spark, out_root, LOG_TABLE, log.schema, present, fmt=fmt)
+            ses_back = read_back(spark, out_root, SESSION_TABLE, sessions.schema, present, fmt=fmt)
+            audit = reconcile_batch(narrow, log_back, sessions, ses_back, by=[BATCH_COLUMN])
+            audit = audit.select(F.col(BATCH_COLUMN).alias("batch"), "table_name", "side", "metric", "value", BATCH_COLUMN)
+            write_batch(audit.coalesce(1), out_root, AUDIT_TABLE, fmt, only, plain=True, scattered=False)
+        finally:
+            sessions.unpersist()
     return read_back(spark, out_root, AUDIT_TABLE, _audit_schema(), present, fmt=fmt).select(*AUDIT_COLUMNS)
 
 

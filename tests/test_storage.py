@@ -84,7 +84,7 @@ def shuffled_bytes(spark) -> int:
     return sc.statusStore().executorList(False).head().totalShuffleWrite()
 
 
-@pytest.mark.parametrize("job", [batch_write_readback])
+@pytest.mark.parametrize("job", [batch_write_readback, run_click_batches])
 def test_whole_events_are_not_shuffled(spark, workdir, job):
     raw, before = clicks_with_long(spark, "event", 3), shuffled_bytes(spark)
     assert job(spark, raw, workdir).count() in (3, 30)
