@@ -91,6 +91,13 @@ def test_whole_events_are_not_shuffled(spark, workdir, job):
     assert shuffled_bytes(spark) - before < 5000 * LONG
 
 
+def test_sessions_shuffle_no_message_ids(spark, workdir):
+    """Only the distinct counts of both sides do."""
+    raw, before = clicks_with_long(spark, "messageId", 1), shuffled_bytes(spark)
+    assert {r.value for r in run_click_batches(spark, raw, workdir).collect()} == {5000, 50}
+    assert shuffled_bytes(spark) - before < 3 * 5000 * LONG
+
+
 def test_built_rows_get_few_files_in_any_folder(spark, workdir):
     names = ["a/=%", "b c", "", None]
     rows = spark.range(0, 400, 1, 40).select("id", F.get(F.array(*map(F.lit, names)), (F.col("id") % 4).cast("int")).alias(BATCH_COLUMN))
