@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from clickflow.operators.medians import medians
+from clickflow.plans import event_store
 from clickflow.plans import session_reports as sr
 from clickflow.plans.companions import hospital_companions
 from clickflow.plans.erasure import erase_users
@@ -80,6 +81,16 @@ def test_each_event_is_kept_once(spark, workdir):
     assert rows(deduplicated_event_log(spark, table.unionByName(click_rows(spark, [one | {"partition_0": "4"}])), workdir)) == expected
 
 
+def test_the_days_of_all_waiting_folders_are_found_together(spark, workdir, monkeypatch):
+    times = [("1", "2024-12-16T10:00:00Z"), ("2", "2024-12-16T23:59:59-01:00"), ("2", "2024-12-16T10:00:00Z"), ("2", "2024-12-16T11:00:00Z"), ("3", None), ("3", "soon")]
+    table = click_rows(spark, [{"messageId": "m", "timestamp": time, "partition_0": folder} for folder, time in times])
+    add_folder(spark, table.where("partition_0 = '1'"), "1", workdir)
+    found = {}
+    monkeypatch.setattr(event_store, "add_folder", lambda spark, clicks, batch, root, days: found.update({batch: sorted(days)}))
+    deduplicated_event_log(spark, table, workdir)
+    assert found == {"2": ["2024-12-16", "2024-12-17"], "3": [event_store.NO_DAY]}
+
+
 def test_requested_users_are_erased(spark, workdir):
     """Ids are made up. User 1 is to be erased and shares device d with user 2."""
     events = [("1", "d", "1"), (None, "d", "2"), ("2", "d", "1"), (None, "e", "1"), (None, None, "1"), ("1", None, "2"), ("2", "e", "2")]
