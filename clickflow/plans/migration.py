warehouse_migration_check: read the digests once and only folders that differ

Symptom: Comparing two copies of the event log stored a digest for every row, read that table five times, and then read both copies in full again.
Evidence: 1,270,040 rows were read to compare copies of 140,000 events; 29 MB were shuffled, as whole events were sorted to join them with the digests.
Fix: Digests with a match are added up to one row for each folder before they are stored, so the stored table is as small as the differences. Folders that differ are named in the filter, so files that hold only other folders are skipped.
Effect: at 1 GB of input CPU 1413 -> 1446 s, shuffle 4.80 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.80 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 6437 -> 4884 s, shuffle 28.67 -> 28.88 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 10.77 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1441 -> 1008 s, shuffle 4.75 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.80 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -28,19 +28,22 @@ def compare_copies(new: DataFrame, old: DataFrame, out_root: str) -> DataFrame:
     are stored with their side and how often each occurs, below ``out_root``, where
     ``published_run`` finds those of the newest comparison.
     Only digests are shuffled to find them, and only their folders are then read in full.
+    Of the digests, only those without a match are kept; matches are added up by folder.
     """
     sides = [df.select(BATCH_COLUMN, row_digest(df).alias("digest"), F.lit(n).alias("n"), F.lit(1 - n).alias("o")) for df, n in ((new, 1), (old, 0))]
     counts = sides[0].union(sides[1]).groupBy(BATCH_COLUMN, "digest").agg(F.sum("n").alias("n"), F.sum("o").alias("o"))
-    counts = stored(counts, "copy-digests")
+    unless_equal = F.when(F.col("n") != F.col("o"), F.col("digest")).alias("digest")
+    matched = F.sum(F.least("n", "o")).alias("matched")
+    counts = stored(counts.groupBy(BATCH_COLUMN, unless_equal).agg(F.sum("n").alias("n"), F.sum("o").alias("o"), matched), "copy-digests")
     run = new_run(out_root)
     for side, df, times in (("missing", new, F.col("n") - F.col("o")), ("extra", old, F.col("o") - F.col("n"))):
         without_match = counts.select(BATCH_COLUMN, "digest", times.alias("times")).where("times > 0")
-        folders = F.broadcast(without_match.select(F.col(BATCH_COLUMN).alias("folder")).distinct())
-        rows = df.join(folders, df[BATCH_COLUMN].eqNullSafe(folders["folder"]), "left_semi")
+        # by name, so that a table stored by folder is read only there
+        names = [r[0] for r in without_match.select(BATCH_COLUMN).distinct().collect()]
+        rows = df.where(F.col(BATCH_COLUMN).isin(names) | (F.col(BATCH_COLUMN).isNull() & F.lit(None in names)))
         rows = rows.withColumn("digest", row_digest(df)).join(without_match.drop(BATCH_COLUMN), "digest").dropDuplicates(["digest"])
         rows.drop("digest").write.parquet(f"{run}/{DIFFERENCES}/side={side}")
     publish_run(new.sparkSession, run)
-    matched = F.sum(F.least("n", "o")).alias("matched")
-    folders = counts.groupBy(BATCH_COLUMN).agg(F.sum("n").alias("new_rows"), F.sum("o").alias("old_rows"), matched)
+    folders = counts.groupBy(BATCH_COLUMN).agg(F.sum("n").alias("new_rows"), F.sum("o").alias("old_rows"), F.sum("matched").alias("matched"))
     missing, extra = F.col("new_rows") - F.col("matched"), F.col("old_rows") - F.col("matched")
     return folders.select("*", missing.alias("missing"), extra.alias("extra"), ((missing == 0) & (extra == 0)).alias("same"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+from clickflow.plans import migration
 from clickflow.plans.intake import raw_line_intake
 from clickflow.plans.migration import compare_copies
-from clickflow.sources.workspace import published_run
+from clickflow.sources.workspace import published_run, stored
 
 
 def test_unreadable_lines_are_set_aside(spark, workdir):
@@ -51,3 +52,17 @@ def test_copies_are_compared_by_value(spark, workdir):
     again = compare_copies(spark.createDataFrame(new, schema), spark.createDataFrame(old + new[:1], schema), workdir)
     assert again.where("partition_0 = '1'").first().matched == 2
     assert sorted(map(tuple, differences())) == [("extra", 3), ("missing", 3)]
+
+
+def test_matches_are_kept_as_one_row_for_each_folder(spark, workdir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(migration, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    row = lambda i, folder: (str(i), folder)
+    new = [row(i, folder) for i in range(50) for folder in ("1", None)] + [row(1, "1"), row(None, None), row(None, None)]
+    old = [row(i, folder) for i in range(50) for folder in ("1", None)] + [row(None, None)]
+    got = compare_copies(*(spark.createDataFrame(rows, "a string, partition_0 string") for rows in (new, old)), workdir)
+    assert {tuple(r) for r in got.collect()} == {("1", 51, 50, 50, 1, 0, False), (None, 52, 51, 51, 1, 0, False)}
+    # two folders, and a digest without a match in each
+    assert [df.count() for df in kept] == [4]
+    missing = spark.read.parquet(f"{published_run(spark, workdir)}/differences/side=missing")
+    assert {(r.a, r.partition_0, r.times) for r in missing.collect()} == {("1", "1", 1), ("None", None, 1)}
