op9: look pairs up in order, and sum up a bucket's restaurants once

Symptom: Scoring texts took the most CPU where word pairs are looked up in the language model's buckets.
Evidence: In a profile, binary searches in random order took about two thirds of the lookups' time. Each message to a bucket also went over all its customers and copied the lexicon's values, so that cost grew faster than the corpus.
Fix: The pairs of a message are sorted before they are looked up, only words outside the lexicon are searched for among the bucket's contexts, and sums over the bucket are made once.
Effect: at 0.6 GB of input CPU 870 -> 786 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 130 -> 130 MB; at 6 GB of input CPU 10566 -> 7721 s, shuffle 39.10 -> 39.10 GB, spill 0.00 -> 0.00 GB, read 30.45 -> 30.45 GB, longest task 65 -> 40 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 410 -> 426 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 194 -> 194 MB.

@@ -333,7 +333,9 @@ class State:
     sweep: int
 
     def from_parent(self, word: np.ndarray) -> np.ndarray:
-        return np.append(self.known, self.other)[np.where(word >= 0, word, -1)]
+        known, p = np.flatnonzero(word >= 0), np.full(len(word), self.other)
+        p[known] = self.known[word[known]]
+        return p
 
 
 class Restaurants:
@@ -358,19 +360,28 @@ class Restaurants:
     def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
         return mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
 
+    @cached_property
+    def _here(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts of the bucket with the numbers of their dishes and customers."""
+        customers = np.add.reduceat(self.n, self.starts) if len(self.n) else self.n
+        return self.context[self.starts], np.diff(np.append(self.starts, len(self.n))), customers
+
     def _each(self, context: np.ndarray, in_lexicon: np.ndarray, here: np.ndarray) -> np.ndarray:
         """A value for each context, from the lexicon's or those of the bucket."""
-        own = self.context[self.starts]
-        at = np.minimum(np.searchsorted(own, context), len(own) - 1)
-        here = np.where(own[at] == context, here[at], 0) if len(own) else np.zeros(len(context))
-        return np.where(context >= 0, np.append(in_lexicon, 0)[np.where(context >= 0, context, -1)], here)
+        known, values = context >= 0, np.zeros(len(context))
+        values[known] = in_lexicon[context[known]]
+        own, others = self._here[0], context[~known]
+        if len(own):
+            at = np.minimum(np.searchsorted(own, others), len(own) - 1)
+            values[~known] = np.where(own[at] == others, here[at], 0)
+        return values
 
     def tables_after(self, context: np.ndarray) -> np.ndarray:
         """The tables of a restaurant; one for each dish where it isn't in the lexicon."""
-        return self._each(context, self.state.after, np.diff(np.append(self.starts, len(self.n))))
+        return self._each(context, self.state.after, self._here[1])
 
     def customers(self, context: np.ndarray) -> np.ndarray:
-        return self._each(context, self.state.count, np.add.reduceat(self.n, self.starts) if len(self.n) else self.n)
+        return self._each(context, self.state.count, self._here[2])
 
     def seated(self, draws: int) -> np.ndarray:
         """Seat all customers anew: each dish's tables, averaged over ``draws``."""
@@ -386,13 +397,14 @@ class Restaurants:
         share that goes to the parent, and whether the restaurant has the word."""
         keys, rest = self._own
         wanted = self._key(context, word)
-        has = np.zeros(len(wanted), dtype=bool)
-        at = np.full(len(wanted), -1)
+        has, own = np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted))
         if len(keys):
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            has = keys[at] == wanted
+            order = np.argsort(wanted)  # neighbours are then found close together, in the processor's cache
+            at = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
+            has[order] = keys[at] == wanted[order]
+            own[order] = rest[at]
         total = STRENGTH + self.customers(context)
-        return np.where(has, np.append(rest, 0)[at], 0) / total, (STRENGTH + self.state.discount * self.tables_after(context)) / total, has
+        return np.where(has, own, 0) / total, (STRENGTH + self.state.discount * self.tables_after(context)) / total, has
 
 
 TABLES = "id long, after double, before double, n long"

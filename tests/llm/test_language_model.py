@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm.language_model import Restaurants, fit, pack, score, seat, unpack
+from clickflow.llm.language_model import DRAWS, Restaurants, State, fit, pack, score, seat, seat_parent, unpack
 
 SCHEMA = "doc_id long, text string, row string, word string, n string"
 
@@ -91,3 +91,25 @@ def test_empty_table(spark, docs):
     assert score(none, fit(table.select("text"))).collect() == []
     blank = score(table.where(F.col("doc_id") < 5), fit(none.select("text"))).collect()
     assert all(r.n_known == 0 and r.base_score == 0 for r in blank)
+
+
+def test_pairs_are_looked_up_in_any_order_without_going_over_the_bucket_again():
+    """Words 0 and 1 are in the lexicon, negative ones aren't."""
+    customers = {(-9, -7): 2, (-9, 1): 1, (0, -7): 4, (0, 0): 1, (1, 1): 3}
+    context, word = map(np.array, zip(*customers))
+    columns = {"context": context, "word": word, "n": np.array(list(customers.values()))}
+    row = {"bucket": 0, "size": len(word)} | {name: pack(column) for name, column in columns.items()}
+    parent = seat_parent(np.array([1, 2]), np.array([3, 1]), 0.5, np.random.default_rng(0))
+    state = State(np.array([50, 30]), np.array([20, 10], np.float32), np.array([0.1, 0.2], np.float32), 0.01, parent, 0.5, 0)
+    own = Restaurants([row], state)
+    wanted = [(1, 1), (-9, 1), (-8, 1), (0, -7), (1, 0), (1, 1), (-9, -7)]
+    first = own.probabilities(*map(np.array, zip(*wanted)))
+    tables = dict(zip(customers, own.seated(DRAWS)))
+    for pair, *got in zip(wanted, *first):
+        total = 1 + {0: 50, 1: 30, -9: 3}.get(pair[0], 0)
+        after = {0: 20, 1: 10, -9: 2}.get(pair[0], 0)
+        held = customers[pair] - 0.5 * tables[pair] if pair in customers else 0
+        assert got == [held / total, (1 + 0.5 * after) / total, pair in customers]
+    own.n = own.word = None  # each message of a bucket only looks up its own pairs
+    again = own.probabilities(*map(np.array, zip(*wanted[::-1])))
+    assert all(np.array_equal(a[::-1], b) for a, b in zip(first, again))
